@@ -9,7 +9,10 @@ undecodable.
 
 Decoding goes through Spark's VARIANT type: ``try_parse_json`` keeps the JSON
 type of every value, so ``"200"`` and ``200.0`` are told apart from ``200``.
-Everything stays in JVM expressions.
+The parsed value is cast once to a struct of seven VARIANT fields (field
+names match exactly; other keys are ignored; anything but an object gives
+null), and each field is then typed on its own. Everything stays in JVM
+expressions.
 """
 
 from pyspark.sql import Column
@@ -36,6 +39,15 @@ def utf8_json_variant(data) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
+# A JSON object read as the seven record fields, each still a VARIANT.
+RECORD_VARIANTS = "struct<" + ", ".join(f"{name}: variant" for name in LOG_FIELDS) + ">"
+
+
+def record_struct(v) -> Column:
+    """The seven record fields of a JSON object, as VARIANTs; null for any other value."""
+    return F.try_variant_get(_col(v), "$", RECORD_VARIANTS)
+
+
 def variant_kind(v) -> Column:
     """The JSON type name of a variant: OBJECT<...>, ARRAY<...>, STRING, BIGINT, ..."""
     return F.schema_of_variant(_col(v))
@@ -43,40 +55,47 @@ def variant_kind(v) -> Column:
 
 def is_object(v) -> Column:
     """True when the variant is a JSON object; false when it is another value or null."""
-    return F.coalesce(variant_kind(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(record_struct(v).isNotNull(), F.lit(False))
+
+
+def text_value(field) -> Column:
+    """A VARIANT holding a JSON string, as text; null for any other JSON type."""
+    field = _col(field)
+    return F.when(variant_kind(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def integer_value(field) -> Column:
+    """A VARIANT holding a JSON integer, as BIGINT; null for any other JSON type."""
+    field = _col(field)
+    return F.when(variant_kind(field).isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
 
 
 def text_field(v, name: str) -> Column:
-    """A JSON string field as text; null for any other JSON type."""
-    field = _field(_col(v), name)
-    return F.when(variant_kind(field) == "STRING", F.try_variant_get(field, "$", "string"))
+    """A string field of a JSON object variant; null when missing or of another type."""
+    return text_value(F.try_variant_get(_col(v), f"$.{name}", "variant"))
 
 
 def integer_field(v, name: str) -> Column:
-    """A JSON integer field as BIGINT; null for any other JSON type."""
-    field = _field(_col(v), name)
-    return F.when(
-        variant_kind(field).isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint")
-    )
+    """An integer field of a JSON object variant; null when missing or of another type."""
+    return integer_value(F.try_variant_get(_col(v), f"$.{name}", "variant"))
 
 
-def record_columns(v) -> list[Column]:
-    """The seven record fields of a decoded JSON object, in field order."""
-    v = _col(v)
+def struct_columns(record) -> list[Column]:
+    """The seven typed record fields from a :func:`record_struct` column, in field order."""
+    record = _col(record)
     out = []
     for name in LOG_FIELDS:
-        if name in TEXT_FIELDS:
-            out.append(text_field(v, name).alias(name))
-        else:
-            assert name in INTEGER_FIELDS
-            out.append(integer_field(v, name).alias(name))
+        typed = text_value if name in TEXT_FIELDS else integer_value
+        assert name in TEXT_FIELDS or name in INTEGER_FIELDS
+        out.append(typed(record[name]).alias(name))
     return out
 
 
+def record_columns(v) -> list[Column]:
+    """The seven record fields of a decoded JSON object variant, in field order."""
+    return struct_columns(record_struct(v))
+
+
 def record_json(*, keep_nulls: bool = True) -> Column:
     """One JSON object text per row, with the seven raw record fields.
 

@@ -8,7 +8,8 @@ keeps repeated values under other offsets, and sets undecodable values apart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.functions import is_object, record_columns, record_message_value, utf8_json_variant
+from reqlens.functions import record_message_value, utf8_json_variant
+from reqlens.functions.records import record_struct, struct_columns
 from reqlens.schema import LOG_FIELDS
 
 TOPIC = "api-logs"
@@ -28,27 +29,28 @@ def publishable_messages(raw: DataFrame, topic: str = TOPIC) -> DataFrame:
     )
 
 
-def _with_variant(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_record", utf8_json_variant("value"))
+def _with_record(messages: DataFrame) -> DataFrame:
+    # ``_record`` is null exactly when the value is not one UTF-8 JSON object.
+    return messages.withColumn("_record", record_struct(utf8_json_variant("value")))
 
 
 def decode_messages(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
     """Decodable messages as records, timestamp kept as text, with the ``keep`` columns."""
-    parsed = _with_variant(messages)
-    return parsed.filter(is_object("_record")).select(*keep, *record_columns("_record"))
+    parsed = _with_record(messages)
+    return parsed.filter(F.col("_record").isNotNull()).select(*keep, *struct_columns("_record"))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is not one UTF-8 JSON object: partition, offset and value."""
-    parsed = _with_variant(messages)
-    return parsed.filter(~is_object("_record")).select("partition", "offset", "value")
+    parsed = _with_record(messages)
+    return parsed.filter(F.col("_record").isNull()).select("partition", "offset", "value")
 
 
 def split_messages(messages: DataFrame, keep: tuple = ("partition", "offset")):
     """Decoded records and the quarantine of undecodable messages, from one parse."""
-    parsed = _with_variant(messages).withColumn("_ok", is_object("_record"))
-    good = parsed.filter("_ok").select(*keep, *record_columns("_record"))
-    bad = parsed.filter(~F.col("_ok")).select("partition", "offset", "value")
+    parsed = _with_record(messages)
+    good = parsed.filter(F.col("_record").isNotNull()).select(*keep, *struct_columns("_record"))
+    bad = parsed.filter(F.col("_record").isNull()).select("partition", "offset", "value")
     return good, bad
 
 

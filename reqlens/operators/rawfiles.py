@@ -18,7 +18,8 @@ zone needs no shuffle beyond picking current versions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.functions import is_object, json_variant, record_columns
+from reqlens.functions import json_variant
+from reqlens.functions.records import record_struct, struct_columns
 from reqlens.schema import LOG_FIELDS
 
 # A raw batch path and the batch name inside it.
@@ -71,28 +72,27 @@ def _lines(content: Column) -> Column:
 
 
 def with_file_records(files: DataFrame) -> DataFrame:
-    """Add ``readable`` and ``records`` (an array of JSON-object variants) to each file.
+    """Add ``readable`` and ``records`` (an array of record structs) to each file.
 
     A whole-text JSON array whose elements are all objects is read as such;
     otherwise every non-empty line must be one JSON object.
     """
     whole = json_variant("content")
-    elements = F.try_variant_get(whole, "$", "array<variant>")
-    array_ok = elements.isNotNull() & F.forall(elements, is_object)
-    lines = F.transform(_lines(F.col("content")), json_variant)
+    as_array = F.transform(
+        F.try_variant_get(whole, "$", "array<variant>"), lambda e: record_struct(e)
+    )
+    as_lines = F.transform(_lines(F.col("content")), lambda line: record_struct(json_variant(line)))
+    staged = files.withColumn("_array", as_array)
+    array_ok = F.col("_array").isNotNull() & F.forall("_array", lambda r: r.isNotNull())
     lines_ok = (
         F.col("content").isNotNull()
-        & elements.isNull()
-        & F.forall(lines, is_object)
+        & F.col("_array").isNull()
+        & F.forall(as_lines, lambda r: r.isNotNull())
     )
     return (
-        files.withColumn("_elements", elements)
-        .withColumn("readable", F.coalesce(array_ok | lines_ok, F.lit(False)))
-        .withColumn(
-            "records",
-            F.when(array_ok, F.col("_elements")).when(lines_ok, lines),
-        )
-        .drop("_elements")
+        staged.withColumn("readable", F.coalesce(array_ok | lines_ok, F.lit(False)))
+        .withColumn("records", F.when(array_ok, F.col("_array")).when(lines_ok, as_lines))
+        .drop("_array")
     )
 
 
@@ -102,7 +102,7 @@ def file_records(files: DataFrame, keep: tuple = ("batch_id",)) -> DataFrame:
     exploded = parsed.filter("readable").select(
         *keep, F.explode("records").alias("_record")
     )
-    return exploded.select(*keep, *record_columns("_record"))
+    return exploded.select(*keep, *struct_columns("_record"))
 
 
 def read_raw_files(files: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from reqlens.functions import (
     is_error,
     mean_binary2,
     parse_iso_utc,
-    parse_iso_utc_strict,
     rate_binary2,
     ratio_half_up,
     utc_date,
@@ -44,8 +43,17 @@ def parse_timestamps(raw: DataFrame, strict: bool = False) -> DataFrame:
     Lenient parsing gives null for an unreadable time. Strict parsing fails
     the query on the first non-null text that cannot be read.
     """
-    parse = parse_iso_utc_strict if strict else parse_iso_utc
-    return raw.withColumn("timestamp", parse("timestamp"))
+    if not strict:
+        return raw.withColumn("timestamp", parse_iso_utc("timestamp"))
+    # The check is a filter that keeps every row or raises, so it runs even
+    # when no later step reads the time.
+    text = F.col("timestamp")
+    unreadable = text.isNotNull() & parse_iso_utc(text).isNull()
+    checked = raw.filter(
+        F.when(unreadable, F.raise_error(F.concat(F.lit("unreadable request time: "), text)))
+        .otherwise(F.lit(True))
+    )
+    return checked.withColumn("timestamp", parse_iso_utc("timestamp"))
 
 
 def api_logs(raw: DataFrame) -> DataFrame:

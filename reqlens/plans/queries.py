@@ -28,6 +28,10 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
     return R.api_logs(T.request_logs(spark, root))
 
 
+def _spread_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return T.spread(T.read_table(spark, root, name))
+
+
 def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
     return message_stream(spark, path=root, file_name="log_messages.parquet")
 
@@ -207,17 +211,17 @@ def current_raw_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Records of the current raw batch files."""
-    return RF.read_raw_files(T.raw_log_files(spark, root))
+    return RF.read_raw_files(_spread_table(spark, root, "raw_log_files"))
 
 
 def raw_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current raw batch files that cannot be read."""
-    return RF.raw_file_quarantine(T.raw_log_files(spark, root))
+    return RF.raw_file_quarantine(_spread_table(spark, root, "raw_log_files"))
 
 
 def raw_files_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and endpoint summary of the current raw batch files."""
-    return R.endpoint_batch_summary(RF.read_raw_files(T.raw_log_files(spark, root)))
+    return R.endpoint_batch_summary(RF.read_raw_files(_spread_table(spark, root, "raw_log_files")))
 
 
 # --- messages -----------------------------------------------------------------------
@@ -225,28 +229,28 @@ def raw_files_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     """One JSON message value per request record."""
-    return M.encode_messages(T.request_logs(spark, root))
+    return M.encode_messages(_spread_table(spark, root, "request_logs"))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decodable topic messages as records with partition and offset."""
-    return M.decode_messages(T.log_messages(spark, root))
+    return M.decode_messages(_spread_table(spark, root, "log_messages"))
 
 
 def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
     """Topic messages that are not one JSON object."""
-    return M.undecodable_messages(T.log_messages(spark, root))
+    return M.undecodable_messages(_spread_table(spark, root, "log_messages"))
 
 
 def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Request records encoded as messages and decoded again."""
-    return M.message_roundtrip(T.request_logs(spark, root))
+    return M.message_roundtrip(_spread_table(spark, root, "request_logs"))
 
 
 def log_publish_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish every request record to a topic folder and read back what was stored."""
     topic_dir = zone(new_run_dir(spark, "log_publish_job"), "topic")
-    publish_logs(T.request_logs(spark, root), path=topic_dir)
+    publish_logs(_spread_table(spark, root, "request_logs"), path=topic_dir)
     return read_topic(spark, path=topic_dir).select("key", "value", "topic")
 
 

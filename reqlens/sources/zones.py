@@ -6,10 +6,12 @@
 * ``analytics/`` Parquet reports, one folder per report.
 
 Writes partitioned by batch id use dynamic partition overwrite: writing a
-batch again replaces exactly that batch's folder and leaves the others. Files
-are written by the tasks that hold the rows, without a shuffle into one task
-per batch, so a batch holding a large share of the rows is still written in
-parallel. JSON Lines (not one array per file) keeps the files splittable.
+batch again replaces exactly that batch's folder and leaves the others. Rows
+are first rebalanced on the partition column (the ``rebalance`` hint): adaptive
+execution hashes rows by batch, so each batch is written by few tasks as few
+files, and it splits a batch that holds a large share of the rows over several
+tasks instead of one. JSON Lines (not one array per file) keeps the files
+splittable.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +33,16 @@ def _with_batch(df: DataFrame, batch_id) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id))
 
 
-def write_partitioned_json(df: DataFrame, path: str, by: str = "batch_id") -> None:
-    """Write JSON Lines partitioned by ``by``, replacing only the partitions written."""
+def write_partitioned_json(
+    df: DataFrame, path: str, by: str = "batch_id", rebalance: bool = True
+) -> None:
+    """Write JSON Lines partitioned by ``by``, replacing only the partitions written.
+
+    ``rebalance=False`` skips the shuffle, for input already clustered by ``by``.
+    """
+    out = df.hint("rebalance", by) if rebalance else df
     (
-        df.write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .json(path)
@@ -71,9 +79,13 @@ def write_summaries(summaries: DataFrame, root: str, batch_id: str | None = None
 
 
 def record_batches(batch_ids: DataFrame, root: str) -> None:
-    """Record stored batch ids under ``processed/_batches/``, one folder per id."""
+    """Append stored batch ids to ``processed/_batches/``.
+
+    The record only grows: storing a batch again appends its id again, and
+    readers take distinct ids.
+    """
     marked = batch_ids.select("batch_id").distinct().withColumn("stored", F.lit(True))
-    write_partitioned_json(marked, zone(root, "processed/_batches"))
+    marked.write.mode("append").json(zone(root, "processed/_batches"))
 
 
 def read_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +101,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("stored", T.BooleanType()), T.StructField("batch_id", T.StringType())]
     )
-    return spark.read.schema(schema).json(zone(root, "processed/_batches")).select("batch_id")
+    return spark.read.schema(schema).json(zone(root, "processed/_batches")).select("batch_id").distinct()
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
