@@ -58,6 +58,11 @@ def _read_or_empty(spark, path: str, schema: T.StructType, fmt: str = "parquet")
         raise
 
 
+def _read_sink(spark, out: str, schema: T.StructType) -> DataFrame:
+    """Rows committed by a file sink; empty with the stream's schema before any commit."""
+    return _read_or_empty(spark, out, schema)
+
+
 # --- topic to raw zone --------------------------------------------------------------
 
 LANDED = T.StructType(
@@ -154,7 +159,7 @@ def hourly_stream_summary(
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", out)
     _run(writer, checkpoint, **trigger)
-    return stream.sparkSession.read.parquet(out)
+    return _read_sink(stream.sparkSession, out, rows.schema)
 
 
 def hourly_window_alerts(
@@ -233,7 +238,7 @@ def slow_requests_stream(
         "response_time_ms",
     )
     _run(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
-    return stream.sparkSession.read.parquet(out)
+    return _read_sink(stream.sparkSession, out, rows.schema)
 
 
 # --- raw zone -----------------------------------------------------------------------
@@ -243,7 +248,7 @@ def stream_raw_files(stream: DataFrame, out: str, checkpoint: str, **trigger) ->
     """Records of every newly landed raw batch file version, with batch and version id."""
     records = file_records(batch_files(stream), keep=("batch_id", "version_id"))
     _run(records.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
-    return stream.sparkSession.read.parquet(out)
+    return _read_sink(stream.sparkSession, out, records.schema)
 
 
 _VERSIONS = T.StructType(
