@@ -22,6 +22,7 @@ from reqlens.functions.text import python_float_text
 from reqlens.functions.timestamps import (
     batch_name,
     hour_start,
+    iso_text,
     parse_iso_utc,
     parse_iso_utc_strict,
     utc_date,
@@ -50,6 +51,7 @@ __all__ = [
     "hour_start",
     "integer_field",
     "is_error",
+    "iso_text",
     "is_object",
     "json_variant",
     "mean_binary2",

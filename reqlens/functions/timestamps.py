@@ -70,3 +70,8 @@ def utc_wall_clock(ts) -> Column:
 def batch_name(ts) -> Column:
     """Minute-resolution batch name ``yyyy-MM-dd-HH-mm`` of a time, in UTC."""
     return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd-HH-mm")
+
+
+def iso_text(ts) -> Column:
+    """A timestamp as ISO-8601 UTC text with microseconds, ``yyyy-MM-ddTHH:mm:ss.SSSSSS``."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

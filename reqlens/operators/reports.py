@@ -221,9 +221,11 @@ def status_distribution(logs: DataFrame) -> DataFrame:
 
 def _status_distribution(counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("count")).scalar()
-    return counts.select(
-        "status_code", "count", ratio_half_up("count", total, 100).alias("percentage")
-    ).orderBy(F.asc_nulls_first("status_code"))
+    return (
+        counts.withColumn("_total", total)
+        .select("status_code", "count", ratio_half_up("count", "_total", 100).alias("percentage"))
+        .orderBy(F.asc_nulls_first("status_code"))
+    )
 
 
 def overall_error_rate(logs: DataFrame) -> DataFrame:
@@ -342,9 +344,10 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
             F.greatest("bucket_prior", "buckets_prior") - F.expr(f"INTERVAL {delay_minutes} MINUTES")
         ).alias("watermark"),
     )
+    # A null time gives a null window end, which the comparison rejects.
     window_end = hour_start(ts) + F.expr("INTERVAL 1 HOUR")
     return (
         raw.join(watermarks, "batch_id")
-        .filter(ts.isNotNull() & (window_end <= F.col("watermark")))
+        .filter(window_end <= F.col("watermark"))
         .select(*raw.columns)
     )

@@ -25,7 +25,7 @@ from reqlens.streaming.sources import message_stream, raw_file_version_stream
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return R.api_logs(T.request_logs(spark, root))
+    return R.api_logs(_spread_table(spark, root, "request_logs"))
 
 
 def _spread_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _files_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_timestamps_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Request records with the time parsed as UTC; null where it cannot be read."""
-    return R.parse_timestamps(T.request_logs(spark, root))
+    return R.parse_timestamps(_spread_table(spark, root, "request_logs"))
 
 
 def parse_timestamps_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def slow_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Request records without a readable time, as stored."""
-    return R.invalid_timestamps(T.request_logs(spark, root))
+    return R.invalid_timestamps(_spread_table(spark, root, "request_logs"))
 
 
 def overall_error_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def endpoint_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landing check per batch: rows, unreadable times, time range."""
-    return R.batch_row_counts(T.request_logs(spark, root))
+    return R.batch_row_counts(_spread_table(spark, root, "request_logs"))
 
 
 def hourly_endpoint_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def hourly_endpoint_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Rows an hourly event-time summary with a 10-minute watermark drops as late."""
-    return R.late_rows(T.request_logs(spark, root))
+    return R.late_rows(_spread_table(spark, root, "request_logs"))
 
 
 # --- stored summaries and alerts ----------------------------------------------------
@@ -283,7 +283,9 @@ def log_reports_job(spark: SparkSession, root: str) -> DataFrame:
 
 def analytics_export(spark: SparkSession, root: str) -> DataFrame:
     """The SQL analytics job over the request table."""
-    return J.analytics_export(T.request_logs(spark, root), new_run_dir(spark, "analytics_export"))
+    return J.analytics_export(
+        _spread_table(spark, root, "request_logs"), new_run_dir(spark, "analytics_export")
+    )
 
 
 def hourly_batch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +296,7 @@ def hourly_batch_job(spark: SparkSession, root: str) -> DataFrame:
 def daily_summary_export(spark: SparkSession, root: str) -> DataFrame:
     """Per day and endpoint summary, stored partitioned by day."""
     run = new_run_dir(spark, "daily_summary_export")
-    return J.daily_summary_export(T.request_logs(spark, root), zone(run, "daily"))
+    return J.daily_summary_export(_spread_table(spark, root, "request_logs"), zone(run, "daily"))
 
 
 # --- streaming ----------------------------------------------------------------------

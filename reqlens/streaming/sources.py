@@ -9,9 +9,21 @@ it has taken in its checkpoint, so a restart takes no file twice.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reqlens.operators.messages import TOPIC
-from reqlens.schema import MESSAGES, RAW_FILES
+from reqlens.schema import MESSAGES, RAW_FILES, RAW_LOG
+
+
+# The fixed layout of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
 
 
 def message_stream(
@@ -57,6 +69,7 @@ def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     """
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
         .option("pathGlobFilter", "logs_*.json")
         .option("recursiveFileLookup", "true")
         .load(raw_root)
@@ -68,3 +81,16 @@ def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
         "length",
         F.col("content").cast("string").alias("content"),
     )
+
+
+def stream_raw_logs(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records landed under ``<root>/raw/`` (JSON by batch id folder), each new file once.
+
+    The batch id comes from the folder name. The schema is declared, so a new
+    batch folder never changes what the stream reads.
+    """
+    schema = T.StructType(RAW_LOG.fields + [T.StructField("batch_id", T.StringType())])
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(f"{root.rstrip('/')}/raw").select("batch_id", *RAW_LOG.fieldNames())

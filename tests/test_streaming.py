@@ -10,7 +10,15 @@ from reqlens.operators import reports as R
 from reqlens.operators.rawfiles import read_raw_files
 from reqlens.schema import MESSAGES, RAW_FILES
 from reqlens.streaming import jobs as SJ
-from reqlens.streaming.sources import message_stream, raw_file_version_stream
+from reqlens.schema import REQUEST_LOGS
+from reqlens.sources.zones import write_raw_logs
+from reqlens.streaming.sources import (
+    message_stream,
+    raw_file_version_stream,
+    raw_zone_stream,
+    stream_raw_logs,
+)
+from sample import ten_rows, with_batch
 
 
 def _record(ts, endpoint="/a", status=200, latency=100):
@@ -132,3 +140,21 @@ def test_raw_file_stream_takes_each_version_once(spark, scratch):
     got = SJ.stream_raw_files(raw_file_version_stream(spark, src), out, ck)
     assert sorted(r.version_id for r in got.collect()) == ["v1", "v2"]
     assert got.filter(F.col("batch_id") != "x").count() == 0
+
+
+def test_streams_over_a_raw_zone_folder(spark, scratch):
+    zone_root = os.path.join(scratch, "zone")
+    write_raw_logs(spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
+    landed = stream_raw_logs(spark, zone_root)
+    query = landed.writeStream.format("memory").queryName("landed_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_rows").count() == 10
+    # Files written by the report job's JSON writer are JSON Lines; a raw-zone
+    # folder of original batch files (one JSON array each) streams the same way.
+    raw_dir = os.path.join(scratch, "bucket", "raw")
+    os.makedirs(raw_dir)
+    with open(os.path.join(raw_dir, "logs_2026-03-08-10-00.json"), "w", encoding="utf-8") as fh:
+        json.dump([_record("2026-03-08T10:00:00")] * 3, fh)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    got = SJ.stream_raw_files(raw_zone_stream(spark, raw_dir), out, ck)
+    assert [(r.batch_id, r.endpoint) for r in got.collect()] == [("2026-03-08-10-00", "/a")] * 3
