@@ -6,13 +6,13 @@ WITH s AS (WITH r AS (WITH f AS (
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY last_modified DESC, version_id DESC) = 1
 ), parsed AS (
     SELECT *,
-           json_valid(content) AND json_type(content) = 'ARRAY' AS is_array,
+           coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' END, false) AS is_array,
            list_filter(string_split_regex(content, '\r?\n'), lambda l: trim(l) <> '') AS lines
     FROM cur
 ), judged AS (
     SELECT *,
            CASE WHEN is_array THEN coalesce(list_bool_and(list_transform(json_extract(content, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
-                ELSE coalesce(list_bool_and(list_transform(lines, lambda l: json_valid(l) AND json_type(l) = 'OBJECT')), true) END AS readable,
+                ELSE coalesce(list_bool_and(list_transform(lines, lambda l: CASE WHEN json_valid(l) THEN json_type(l) = 'OBJECT' ELSE false END)), true) END AS readable,
            CASE WHEN is_array THEN list_transform(json_extract(content, '$[*]'), lambda e: e::VARCHAR) ELSE lines END AS recs
     FROM parsed
 ), recs AS (
