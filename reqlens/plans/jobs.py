@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from reqlens.functions import is_error, utc_hour
 from reqlens.operators import reports as R
-from reqlens.operators.alerts import threshold_alerts
+from reqlens.operators.alerts import health_status, threshold_alerts
 from reqlens.session import ensure_checkpoint_dir
 from reqlens.sources.zones import (
     read_batches,
@@ -152,6 +152,15 @@ def hourly_batch_job(raw: DataFrame, root: str, **thresholds) -> DataFrame:
     return threshold_alerts(stored, **thresholds)
 
 
+def zone_health(spark: SparkSession, root: str, **thresholds) -> DataFrame:
+    """The health verdict of the latest batch stored under ``root``.
+
+    The stored batch ids are the listing, so a batch recorded with no summary
+    rows is still the latest; an empty processed zone gives ``no_data``.
+    """
+    return health_status(read_summaries(spark, root), read_batches(spark, root), **thresholds)
+
+
 def raw_json_roundtrip(raw: DataFrame, root: str) -> DataFrame:
     """Land records as JSON partitioned by batch id and read the raw zone back."""
     write_raw_logs(raw, root)

@@ -14,6 +14,7 @@ tasks instead of one. JSON Lines (not one array per file) keeps the files
 splittable.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,16 @@ def zone(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON under ``path`` with ``schema``; no rows when nothing was stored there yet."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def _with_batch(df: DataFrame, batch_id) -> DataFrame:
     if batch_id is None:
         if "batch_id" not in df.columns:
@@ -62,7 +73,7 @@ def read_raw_logs(spark: SparkSession, root: str) -> DataFrame:
     one-line array into its elements.
     """
     schema = T.StructType(RAW_LOG.fields + [T.StructField("batch_id", T.StringType())])
-    df = spark.read.schema(schema).json(zone(root, "raw"))
+    df = _read_json(spark, zone(root, "raw"), schema)
     return df.select("batch_id", *RAW_LOG.fieldNames())
 
 
@@ -92,7 +103,7 @@ def read_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Summaries stored under ``processed/``, with their batch id."""
     schema = T.StructType(SUMMARY.fields + [T.StructField("batch_id", T.StringType())])
     # Spark skips folders whose name starts with "_", so _batches is not read here.
-    df = spark.read.schema(schema).json(zone(root, "processed"))
+    df = _read_json(spark, zone(root, "processed"), schema)
     return df.select("batch_id", *SUMMARY.fieldNames())
 
 
@@ -101,7 +112,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("stored", T.BooleanType()), T.StructField("batch_id", T.StringType())]
     )
-    return spark.read.schema(schema).json(zone(root, "processed/_batches")).select("batch_id").distinct()
+    return _read_json(spark, zone(root, "processed/_batches"), schema).select("batch_id").distinct()
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:

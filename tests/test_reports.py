@@ -168,3 +168,20 @@ def test_approximate_reports_are_close(spark, data_root):
             last = n - values[::-1].index(got)
             distance = 0 if first <= level * n <= last else min(abs(first - level * n), abs(last - level * n))
             assert distance <= max(1.0, 0.01 * n)
+
+
+def test_totals_add_up_and_ignore_partitioning(spark, data_root):
+    import os
+
+    from reqlens.sources.tables import request_logs
+
+    raw = request_logs(spark, os.path.join(data_root, "sf0.001"))
+    overall = R.overall_error_rate(raw).first()
+    stats = R.endpoint_stats(raw).collect()
+    assert sum(r.total_requests for r in stats) == overall.total_requests
+    assert sum(r.error_count for r in stats) == overall.total_errors
+    assert sum(r["count"] for r in R.status_counts(raw).collect()) == overall.total_requests
+    for report in (R.endpoint_error_rates, R.endpoint_latency, R.traffic_by_hour, R.top_error_clients):
+        one = [tuple(r) for r in report(R.api_logs(raw.coalesce(1))).collect()]
+        many = [tuple(r) for r in report(R.api_logs(raw.repartition(7))).collect()]
+        assert one == many

@@ -105,3 +105,13 @@ def test_hourly_batch_job_alerts_latest_batch(spark, scratch):
     stored = Z.read_summaries(spark, scratch)
     assert stored.select("batch_id").distinct().count() == 2
     assert R.endpoint_batch_summary(older).count() == stored.filter("batch_id = '2026-03-08-09-00'").count()
+
+
+def test_zone_health_follows_recorded_batches(spark, scratch):
+    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [(None, "no_data", 0)]
+    alerting = spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS)
+    J.hourly_batch_job(alerting, scratch)
+    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-10-00", "alerting", 4)]
+    # A newer batch recorded with no summary rows is the latest and reads as healthy.
+    Z.record_batches(spark.createDataFrame([("2026-03-08-11-00",)], "batch_id string"), scratch)
+    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-11-00", "healthy", 0)]
