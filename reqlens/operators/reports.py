@@ -126,10 +126,11 @@ def summarise(totals: DataFrame, *keys: str) -> DataFrame:
 
 def endpoint_stats(logs: DataFrame) -> DataFrame:
     """Per endpoint: requests, errors and the unrounded mean latency (null without latency)."""
-    return _endpoint_stats(totals_by(logs, "endpoint"))
+    return endpoint_stats_of(totals_by(logs, "endpoint"))
 
 
-def _endpoint_stats(totals: DataFrame) -> DataFrame:
+def endpoint_stats_of(totals: DataFrame) -> DataFrame:
+    """:func:`endpoint_stats` from totals already grouped by endpoint."""
     mean = F.when(F.col("rt_count") > 0, F.col("rt_sum") / F.col("rt_count"))
     return totals.select(
         "endpoint",
@@ -145,10 +146,11 @@ def endpoint_error_rates(logs: DataFrame) -> DataFrame:
     Both ratios are rounded half up to two decimals from their exact value.
     Ties in the percentage are broken by endpoint.
     """
-    return _endpoint_error_rates(totals_by(logs, "endpoint"))
+    return endpoint_error_rates_of(totals_by(logs, "endpoint"))
 
 
-def _endpoint_error_rates(totals: DataFrame) -> DataFrame:
+def endpoint_error_rates_of(totals: DataFrame) -> DataFrame:
+    """:func:`endpoint_error_rates` from totals already grouped by endpoint."""
     return totals.select(
         "endpoint",
         F.col("n").alias("total_requests"),
@@ -160,10 +162,11 @@ def _endpoint_error_rates(totals: DataFrame) -> DataFrame:
 
 def endpoint_latency(logs: DataFrame) -> DataFrame:
     """Per endpoint: rounded mean, max and min latency, slowest mean first; no limit."""
-    return _endpoint_latency(totals_by(logs, "endpoint"))
+    return endpoint_latency_of(totals_by(logs, "endpoint"))
 
 
-def _endpoint_latency(totals: DataFrame) -> DataFrame:
+def endpoint_latency_of(totals: DataFrame) -> DataFrame:
+    """:func:`endpoint_latency` from totals already grouped by endpoint."""
     return totals.select(
         "endpoint",
         ratio_half_up("rt_sum", "rt_count").alias("avg_response_time_ms"),
@@ -201,10 +204,11 @@ def daily_endpoint_summary(logs: DataFrame) -> DataFrame:
 
 def status_counts(logs: DataFrame) -> DataFrame:
     """Requests per status code (null its own row), ascending by code."""
-    return _status_counts(logs.groupBy("status_code").agg(F.count(F.lit(1)).alias("count")))
+    return status_counts_of(logs.groupBy("status_code").agg(F.count(F.lit(1)).alias("count")))
 
 
-def _status_counts(counts: DataFrame) -> DataFrame:
+def status_counts_of(counts: DataFrame) -> DataFrame:
+    """:func:`status_counts` from counts already grouped by status code."""
     return counts.select("status_code", "count").orderBy(F.asc_nulls_first("status_code"))
 
 
@@ -216,10 +220,11 @@ def status_distribution(logs: DataFrame) -> DataFrame:
     used as a constant: no single-partition window, no join.
     """
     counts = logs.groupBy("status_code").agg(F.count(F.lit(1)).alias("count"))
-    return _status_distribution(counts)
+    return status_distribution_of(counts)
 
 
-def _status_distribution(counts: DataFrame) -> DataFrame:
+def status_distribution_of(counts: DataFrame) -> DataFrame:
+    """:func:`status_distribution` from counts already grouped by status code."""
     total = counts.agg(F.sum("count")).scalar()
     return (
         counts.withColumn("_total", total)
@@ -230,7 +235,7 @@ def _status_distribution(counts: DataFrame) -> DataFrame:
 
 def overall_error_rate(logs: DataFrame) -> DataFrame:
     """One row: requests, errors and the error percentage; (0, null, null) on empty input."""
-    return _overall_error_rate(
+    return overall_error_rate_of(
         logs.agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(error_flag("status_code").cast("long")).alias("errors"),
@@ -238,7 +243,8 @@ def overall_error_rate(logs: DataFrame) -> DataFrame:
     )
 
 
-def _overall_error_rate(totals: DataFrame) -> DataFrame:
+def overall_error_rate_of(totals: DataFrame) -> DataFrame:
+    """:func:`overall_error_rate` from one row of totals ``n`` and ``errors``."""
     return totals.select(
         F.col("n").alias("total_requests"),
         F.col("errors").alias("total_errors"),
@@ -256,10 +262,11 @@ def traffic_by_hour(logs: DataFrame) -> DataFrame:
         F.sum("response_time_ms").alias("rt_sum"),
         F.count("response_time_ms").alias("rt_count"),
     )
-    return _traffic_by_hour(hourly)
+    return traffic_by_hour_of(hourly)
 
 
-def _traffic_by_hour(hourly: DataFrame) -> DataFrame:
+def traffic_by_hour_of(hourly: DataFrame) -> DataFrame:
+    """:func:`traffic_by_hour` from totals already grouped by hour."""
     return hourly.select(
         F.col("hour").cast("int").alias("hour"),
         F.col("n").alias("request_count"),
@@ -269,14 +276,15 @@ def _traffic_by_hour(hourly: DataFrame) -> DataFrame:
 
 def client_error_counts(logs: DataFrame) -> DataFrame:
     """Every client address with at least one error: its requests and errors; no order."""
-    return _client_error_counts(
+    return client_error_counts_of(
         logs.groupBy("client_ip").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(is_error("status_code")).alias("errors")
         )
     )
 
 
-def _client_error_counts(totals: DataFrame) -> DataFrame:
+def client_error_counts_of(totals: DataFrame) -> DataFrame:
+    """:func:`client_error_counts` from totals already grouped by client."""
     return totals.filter(F.col("errors") > 0).select(
         "client_ip", F.col("n").alias("total_requests"), F.col("errors").alias("error_count")
     )
@@ -289,10 +297,11 @@ def top_error_clients(logs: DataFrame, k: int = TOP_CLIENTS) -> DataFrame:
     Sort and limit together plan as a top-k (``TakeOrderedAndProject``): each
     task keeps ``k`` rows, so no full sort runs.
     """
-    return _top_error_clients(client_error_counts(logs), k)
+    return top_error_clients_of(client_error_counts(logs), k)
 
 
-def _top_error_clients(clients: DataFrame, k: int) -> DataFrame:
+def top_error_clients_of(clients: DataFrame, k: int) -> DataFrame:
+    """:func:`top_error_clients` from the client error counts."""
     return clients.orderBy(F.desc("error_count"), F.asc_nulls_first("client_ip")).limit(k)
 
 

@@ -88,12 +88,12 @@ def analytics_reports(logs: DataFrame) -> dict:
     )
     clients = _part(totals, BY_CLIENT).select("client_ip", "n", "errors")
     return {
-        "overall_error_rate": R._overall_error_rate(overall),
-        "endpoint_error_rates": R._endpoint_error_rates(endpoints),
-        "endpoint_latency": R._endpoint_latency(endpoints),
-        "status_distribution": R._status_distribution(statuses),
-        "traffic_by_hour": R._traffic_by_hour(_part(totals, BY_HOUR)),
-        "top_error_clients": R._top_error_clients(R._client_error_counts(clients), R.TOP_CLIENTS),
+        "overall_error_rate": R.overall_error_rate_of(overall),
+        "endpoint_error_rates": R.endpoint_error_rates_of(endpoints),
+        "endpoint_latency": R.endpoint_latency_of(endpoints),
+        "status_distribution": R.status_distribution_of(statuses),
+        "traffic_by_hour": R.traffic_by_hour_of(_part(totals, BY_HOUR)),
+        "top_error_clients": R.top_error_clients_of(R.client_error_counts_of(clients), R.TOP_CLIENTS),
     }
 
 
@@ -119,8 +119,8 @@ def log_reports_job(raw: DataFrame, root: str) -> DataFrame:
     logs = R.parse_timestamps(raw)
     totals = _checkpointed(grouped_totals(logs, sets=("endpoint", "status_code")))
     reports = {
-        "error_rates": R._endpoint_stats(_part(totals, BY_ENDPOINT)),
-        "status_codes": R._status_counts(
+        "error_rates": R.endpoint_stats_of(_part(totals, BY_ENDPOINT)),
+        "status_codes": R.status_counts_of(
             _part(totals, BY_STATUS).select("status_code", F.col("n").alias("count"))
         ),
         "slow_requests": R.slow_requests(logs),
