@@ -21,7 +21,8 @@ from reqlens.sources import tables as T
 from reqlens.sources.topic import publish_logs, read_topic
 from reqlens.sources.zones import zone
 from reqlens.streaming import jobs as SJ
-from reqlens.streaming.sources import message_stream, raw_file_version_stream
+from reqlens.sources.zones import write_raw_logs
+from reqlens.streaming.sources import message_stream, raw_file_version_stream, stream_raw_logs
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -347,3 +348,10 @@ def incremental_batch_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Summaries of new raw batch files and alerts over all stored summaries."""
     run, _, checkpoint = _stream_dirs(spark, "incremental_batch_alerts")
     return SJ.incremental_batch_alerts(_files_stream(spark, root), run, checkpoint)
+
+
+def incremental_raw_zone_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Land every request batch in a raw zone, summarise it incrementally, alert over the store."""
+    run, _, checkpoint = _stream_dirs(spark, "incremental_raw_zone_alerts")
+    write_raw_logs(T.request_logs(spark, root), run)
+    return SJ.run_incremental(stream_raw_logs(spark, run), run, checkpoint)

@@ -7,7 +7,7 @@ pruning and filter pushdown reach the scan and nothing is inferred.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqlens.schema import TABLES
+from reqlens.schema import RAW_LOG, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,8 +64,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def records_from_rows(spark: SparkSession, rows) -> DataFrame:
-    """A raw log table from in-memory records (dicts or tuples in field order)."""
-    from reqlens.schema import RAW_LOG
-
-    return spark.createDataFrame(list(rows), RAW_LOG)
+def logs_from_records(spark: SparkSession, records) -> DataFrame:
+    """A raw log table from in-memory records: dicts keyed by field, or tuples in field order."""
+    rows = [
+        tuple(r.get(name) for name in RAW_LOG.fieldNames()) if isinstance(r, dict) else tuple(r)
+        for r in records
+    ]
+    return spark.createDataFrame(rows, RAW_LOG)

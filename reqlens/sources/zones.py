@@ -66,14 +66,19 @@ def write_raw_logs(logs: DataFrame, root: str, batch_id: str | None = None) -> N
     write_partitioned_json(df, zone(root, "raw"))
 
 
-def read_raw_logs(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_logs(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
     """Records landed under ``raw/`` with their batch id (from the folder name).
 
     JSON arrays and JSON Lines both read: Spark's JSON reader flattens a
-    one-line array into its elements.
+    one-line array into its elements. ``batch_id`` (one id or several) keeps
+    only those batches; the filter is on the partition column, so only their
+    folders are read.
     """
     schema = T.StructType(RAW_LOG.fields + [T.StructField("batch_id", T.StringType())])
     df = _read_json(spark, zone(root, "raw"), schema)
+    if batch_id is not None:
+        ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+        df = df.filter(F.col("batch_id").isin(ids))
     return df.select("batch_id", *RAW_LOG.fieldNames())
 
 

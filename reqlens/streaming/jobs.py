@@ -24,7 +24,7 @@ from reqlens.operators.messages import decode_messages, split_messages
 from reqlens.operators.rawfiles import batch_files, current_raw_versions, file_records, with_file_records
 from reqlens.operators.reports import endpoint_batch_summary, stored_summary_columns
 from reqlens.schema import LOG_FIELDS, RAW_LOG
-from reqlens.sources.zones import write_partitioned_json, zone
+from reqlens.sources.zones import read_raw_logs, read_summaries, write_partitioned_json, write_summaries, zone
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -352,3 +352,41 @@ def incremental_batch_alerts(stream: DataFrame, root: str, checkpoint: str, **th
     """Summarise new raw batch files, then alert over every stored current summary."""
     incremental_batch_summaries(stream, root, checkpoint)
     return threshold_alerts(incremental_summaries(stream.sparkSession, root), **thresholds)
+
+
+# --- the scheduled flow on the JSON raw zone ----------------------------------------
+
+
+def run_incremental(stream: DataFrame, root: str, checkpoint: str, **thresholds) -> DataFrame:
+    """Summarise every raw batch that received new files, store it, alert over the store.
+
+    ``stream`` is :func:`reqlens.streaming.sources.stream_raw_logs` over
+    ``root``. A micro-batch only tells which batch ids changed: their raw
+    folders are read again in full (so a batch spread over several triggers
+    is summarised whole) and their summaries replace the stored ones. A
+    replayed micro-batch writes the same summaries again. Alerts are derived
+    from the stored summaries on every run, so nothing stored goes stale.
+    """
+    spark = stream.sparkSession
+
+    def summarise(batch: DataFrame, epoch_id: int) -> None:
+        changed = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
+        if not changed:
+            return
+        summaries = endpoint_batch_summary(read_raw_logs(spark, root, batch_id=changed))
+        write_summaries(summaries.persist(), root)
+        summaries.unpersist()
+
+    _run(stream.writeStream.foreachBatch(summarise), checkpoint)
+    return threshold_alerts(read_summaries(spark, root), **thresholds)
+
+
+def ingest_topic(
+    spark, root: str, checkpoint: str, servers: str | None = None, topic: str = "api-logs",
+    path: str | None = None, file_name: str | None = None,
+) -> DataFrame:
+    """Stream the topic (Kafka ``servers`` or a Parquet topic folder) into ``root``'s raw zone."""
+    from reqlens.streaming.sources import message_stream
+
+    stream = message_stream(spark, servers=servers, topic=topic, path=path, file_name=file_name)
+    return topic_ingest(stream, root, checkpoint)

@@ -158,3 +158,18 @@ def test_streams_over_a_raw_zone_folder(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     got = SJ.stream_raw_files(raw_zone_stream(spark, raw_dir), out, ck)
     assert [(r.batch_id, r.endpoint) for r in got.collect()] == [("2026-03-08-10-00", "/a")] * 3
+
+
+def test_incremental_run_over_the_raw_zone(spark, scratch):
+    zone_root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
+    first = spark.createDataFrame(with_batch(ten_rows()[:5], "2026-03-08-10-00"), REQUEST_LOGS)
+    write_raw_logs(first, zone_root)
+    alerts = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
+    assert sorted(r.endpoint for r in alerts.collect()) == ["/api/v1/auth/login", "/api/v1/payments", "/api/v1/payments"]
+    # More rows for the same batch arrive later: the batch is summarised whole again.
+    more = spark.createDataFrame(with_batch(ten_rows()[5:], "2026-03-08-10-00"), REQUEST_LOGS)
+    more.write.mode("append").json(os.path.join(zone_root, "raw", "batch_id=2026-03-08-10-00"))
+    again = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
+    assert len(again.collect()) == 4
+    rerun = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
+    assert sorted(map(tuple, rerun.collect())) == sorted(map(tuple, again.collect()))
