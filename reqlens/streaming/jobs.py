@@ -370,6 +370,9 @@ def run_incremental(stream: DataFrame, root: str, checkpoint: str, **thresholds)
     spark = stream.sparkSession
 
     def summarise(batch: DataFrame, epoch_id: int) -> None:
+        # The ids touched by one trigger are a short list (at most one per new
+        # file). Passed as a literal list they prune the raw zone to those
+        # folders; a join with the micro-batch would scan every batch folder.
         changed = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
         if not changed:
             return
