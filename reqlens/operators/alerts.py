@@ -100,11 +100,13 @@ def latest_batch_summary(summaries: DataFrame, listing: DataFrame) -> DataFrame:
     """The stored summary rows of the latest listed batch, repeats counted once.
 
     An empty latest batch gives no rows; an older batch is never used instead.
-    The single-row batch id is broadcast, so the semi join shuffles nothing,
-    and de-duplication runs only over the selected batch.
+    The latest id is a scalar subquery, computed once and compared as a
+    constant: no join, and when the summaries are stored partitioned by batch
+    id the comparison prunes the read to that batch's folder. De-duplication
+    runs only over the selected batch.
     """
-    latest = latest_batch(listing).filter(F.col("batch_id").isNotNull())
-    return distinct_summaries(summaries.join(F.broadcast(latest), "batch_id", "left_semi"))
+    latest = latest_batch(listing).scalar()
+    return distinct_summaries(summaries.filter(F.col("batch_id") == latest))
 
 
 def endpoint_alerts(summaries: DataFrame, listing: DataFrame, **thresholds) -> DataFrame:

@@ -147,8 +147,9 @@ def hourly_batch_job(raw: DataFrame, root: str, **thresholds) -> DataFrame:
     write_raw_logs(raw, root)
     summaries = _checkpointed(R.endpoint_batch_summary(raw))
     write_summaries(summaries, root)
-    latest = read_batches(spark, root).agg(F.max("batch_id").alias("batch_id"))
-    stored = read_summaries(spark, root).join(F.broadcast(latest), "batch_id", "left_semi")
+    # The latest id is a scalar subquery, so only its batch folder is read back.
+    latest = read_batches(spark, root).agg(F.max("batch_id")).scalar()
+    stored = read_summaries(spark, root).filter(F.col("batch_id") == latest)
     return threshold_alerts(stored, **thresholds)
 
 

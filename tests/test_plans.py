@@ -56,9 +56,9 @@ def test_aggregates_are_partial_then_final(spark, root):
     assert "partial_count" in plan and "HashAggregate" in plan
 
 
-def test_latest_batch_is_broadcast(spark, root):
+def test_latest_batch_is_a_scalar_filter(spark, root):
     plan = _plan(Q.latest_batch_summary(spark, root))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Subquery" in plan and "Join" not in plan
 
 
 def test_status_total_is_a_subquery_not_a_window(spark, root):
