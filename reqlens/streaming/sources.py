@@ -33,17 +33,29 @@ def message_stream(
     path: str | None = None,
     file_name: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream from the earliest offset."""
+    """The topic as a stream from the earliest offset.
+
+    For Kafka, ``min_partitions`` splits the offset ranges of a trigger over
+    at least that many tasks, so a topic with few partitions still decodes
+    on the whole cluster, and ``max_offsets_per_trigger`` bounds a trigger's
+    size when a backlog is replayed.
+    """
     if servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "true")
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(MESSAGES)
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
