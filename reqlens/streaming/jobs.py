@@ -187,9 +187,12 @@ _TOTALS = T.StructType(
 def streaming_endpoint_totals(stream: DataFrame, out: str, checkpoint: str, **trigger) -> DataFrame:
     """Running per-endpoint totals over the topic, updated as messages arrive.
 
-    The aggregation runs in update mode: each micro-batch emits the new totals
-    of the endpoints it touched, stored under ``epoch=<micro-batch>``. The
-    current totals are, per endpoint, the row of the latest micro-batch.
+    The state store keeps one running total per endpoint. Each micro-batch
+    writes the full set of totals (complete output mode, one row per
+    endpoint) under ``snapshots/epoch=<micro-batch>`` and then records that
+    micro-batch in ``latest/``. Readers take only the recorded snapshot, so
+    reading stays one snapshot's size however long the stream has run, and a
+    replayed micro-batch rewrites the same snapshot.
     """
     decoded = decode_messages(stream)
     rt = F.col("response_time_ms")
@@ -199,25 +202,30 @@ def streaming_endpoint_totals(stream: DataFrame, out: str, checkpoint: str, **tr
         F.sum(rt).alias("rt_sum"),
         F.count(rt).alias("rt_count"),
     )
+    spark = stream.sparkSession
 
     def store(batch: DataFrame, epoch_id: int) -> None:
-        _overwrite_partition(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), out, "epoch")
+        snapshot = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        _overwrite_partition(snapshot, zone(out, "snapshots"), "epoch")
+        marker = spark.createDataFrame([(epoch_id,)], _LATEST)
+        marker.write.mode("overwrite").json(zone(out, "latest"))
+
+    _run(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint, **trigger)
+    return current_endpoint_totals(spark, out)
+
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, **trigger)
-    return current_endpoint_totals(stream.sparkSession, out)
+_LATEST = T.StructType([T.StructField("epoch", T.LongType())])
 
 
 def current_endpoint_totals(spark, out: str) -> DataFrame:
-    """The latest stored totals per endpoint, as the endpoint stats report."""
-    stored = _read_or_empty(spark, out, _TOTALS)
-    latest = stored.groupBy("endpoint").agg(
-        F.max_by(F.struct("n", "errors", "rt_sum", "rt_count"), "epoch").alias("t")
-    )
-    return latest.select(
+    """The latest recorded totals per endpoint, as the endpoint stats report."""
+    latest = _read_or_empty(spark, zone(out, "latest"), _LATEST, "json").agg(F.max("epoch")).scalar()
+    snapshot = _read_or_empty(spark, zone(out, "snapshots"), _TOTALS).filter(F.col("epoch") == latest)
+    return snapshot.select(
         "endpoint",
-        F.col("t.n").alias("total_requests"),
-        F.col("t.errors").alias("error_count"),
-        F.when(F.col("t.rt_count") > 0, F.col("t.rt_sum") / F.col("t.rt_count"))
+        F.col("n").alias("total_requests"),
+        F.col("errors").alias("error_count"),
+        F.when(F.col("rt_count") > 0, F.col("rt_sum") / F.col("rt_count"))
         .cast("double")
         .alias("avg_response_time_ms"),
     )
