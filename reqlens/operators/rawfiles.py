@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions import json_variant
 from reqlens.functions.records import record_struct, struct_columns
+from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
 
 # A raw batch path and the batch name inside it.
@@ -82,17 +83,18 @@ def with_file_records(files: DataFrame) -> DataFrame:
         F.try_variant_get(whole, "$", "array<variant>"), lambda e: record_struct(e)
     )
     as_lines = F.transform(_lines(F.col("content")), lambda line: record_struct(json_variant(line)))
-    staged = files.withColumn("_array", as_array)
+    staged = with_bound(files, "_array", as_array)
+    staged = with_bound(staged, "_lines", F.when(F.col("_array").isNull(), as_lines))
     array_ok = F.col("_array").isNotNull() & F.forall("_array", lambda r: r.isNotNull())
     lines_ok = (
         F.col("content").isNotNull()
-        & F.col("_array").isNull()
-        & F.forall(as_lines, lambda r: r.isNotNull())
+        & F.col("_lines").isNotNull()
+        & F.forall("_lines", lambda r: r.isNotNull())
     )
     return (
         staged.withColumn("readable", F.coalesce(array_ok | lines_ok, F.lit(False)))
-        .withColumn("records", F.when(array_ok, F.col("_array")).when(lines_ok, as_lines))
-        .drop("_array")
+        .withColumn("records", F.when(array_ok, F.col("_array")).when(lines_ok, F.col("_lines")))
+        .drop("_array", "_lines")
     )
 
 

@@ -26,6 +26,7 @@ from reqlens.functions import (
     utc_date,
     utc_hour,
 )
+from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
 
 # A request above this latency is slow.
@@ -187,16 +188,14 @@ def endpoint_batch_summary(logs: DataFrame, by: tuple = ("batch_id",)) -> DataFr
 
 def hourly_endpoint_summary(logs: DataFrame) -> DataFrame:
     """The stored summary per UTC hour window and endpoint; rows without time are left out."""
-    timed = logs.filter(F.col("timestamp").isNotNull()).withColumn(
-        "window_start", hour_start("timestamp")
-    )
-    return endpoint_batch_summary(timed, by=("window_start",))
+    timed = with_bound(logs, "window_start", hour_start("timestamp"))
+    return endpoint_batch_summary(timed.filter(F.col("window_start").isNotNull()), by=("window_start",))
 
 
 def daily_endpoint_summary(logs: DataFrame) -> DataFrame:
     """The stored summary per UTC day and endpoint; rows without time are left out."""
-    timed = logs.filter(F.col("timestamp").isNotNull()).withColumn("day", utc_date("timestamp"))
-    return endpoint_batch_summary(timed, by=("day",))
+    timed = with_bound(logs, "day", utc_date("timestamp"))
+    return endpoint_batch_summary(timed.filter(F.col("day").isNotNull()), by=("day",))
 
 
 # --- status, time and client reports ------------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reqlens.functions import batch_name, is_error, parse_iso_utc
 from reqlens.operators.alerts import threshold_alerts
+from reqlens.operators.binding import with_bound
 from reqlens.operators.messages import decode_messages, split_messages
 from reqlens.operators.rawfiles import batch_files, current_raw_versions, file_records, with_file_records
 from reqlens.operators.reports import endpoint_batch_summary, stored_summary_columns
@@ -145,7 +146,7 @@ def hourly_stream_summary(
     passes its end; a row for a window already closed is late and dropped.
     State holds only the open windows.
     """
-    decoded = decode_messages(stream).withColumn("event_time", parse_iso_utc("timestamp"))
+    decoded = with_bound(decode_messages(stream), "event_time", parse_iso_utc("timestamp"))
     timed = decoded.filter(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
     rt = F.col("response_time_ms")
     windows = timed.groupBy(F.window("event_time", "1 hour"), "endpoint").agg(
