@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions import is_error
+from reqlens.operators.reports import top_error_clients
+from reqlens.session import ensure_checkpoint_dir
 
 QUANTILES = (0.50, 0.95, 0.99)
 # Rank accuracy of the latency quantiles: rank error at most n / 1000.
@@ -55,6 +57,12 @@ def approx_top_error_clients(
     With ``tracked`` items the sketch's count error is a small fraction of the
     errors (about 3.5 / tracked), so any client left out has at most that many
     more errors than the ``k``-th returned one.
+
+    When very many clients have nearly equal counts the sketch may keep fewer
+    than ``k`` items. The candidate counts (at most ``candidates + 1`` rows)
+    are checkpointed and counted; with fewer than ``k`` failing clients among
+    them the exact top-k is returned instead, so the result always has
+    ``min(k, clients with an error)`` rows.
     """
     sketch = logs.filter(is_error("status_code")).agg(
         F.expr(f"approx_top_k(client_ip, {int(candidates)}, {int(tracked)})").alias("top")
@@ -74,8 +82,8 @@ def approx_top_error_clients(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(is_error("status_code")).alias("error_count"),
     )
-    return (
-        exact.filter(F.col("error_count") > 0)
-        .orderBy(F.desc("error_count"), F.asc_nulls_first("client_ip"))
-        .limit(k)
-    )
+    ensure_checkpoint_dir(logs.sparkSession)
+    failing = exact.filter(F.col("error_count") > 0).checkpoint(eager=True)
+    if failing.count() < k:
+        return top_error_clients(logs, k)
+    return failing.orderBy(F.desc("error_count"), F.asc_nulls_first("client_ip")).limit(k)

@@ -185,3 +185,13 @@ def test_totals_add_up_and_ignore_partitioning(spark, data_root):
         one = [tuple(r) for r in report(R.api_logs(raw.coalesce(1))).collect()]
         many = [tuple(r) for r in report(R.api_logs(raw.repartition(7))).collect()]
         assert one == many
+
+
+def test_sketch_top_k_keeps_k_rows_when_counts_are_flat(spark):
+    # 300 clients with one error each, tracked by a sketch of only 8 items.
+    data = [("2026-03-01T00:00:00", "/a", "GET", 500, 10, f"10.0.{i // 256}.{i % 256}", "r") for i in range(300)]
+    raw = spark.createDataFrame(data, RAW_LOG)
+    got = S.approx_top_error_clients(raw, k=10, candidates=4, tracked=8).collect()
+    assert len(got) == 10 and all(r.error_count == 1 for r in got)
+    few = S.approx_top_error_clients(raw.limit(3), k=10).collect()
+    assert len(few) == 3
