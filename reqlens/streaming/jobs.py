@@ -8,9 +8,11 @@ folders and it continues where it stopped: the checkpoint holds the source
 positions, the state and the sink's commit log, so nothing is lost or taken
 twice.
 
-Sinks are exactly-once: the file sink commits each micro-batch through its
-metadata log, and every ``foreachBatch`` writer replaces the partition named
-after its micro-batch, so a replayed micro-batch rewrites the same files.
+Sinks are exactly-once in effect: the file sink commits each micro-batch
+through its metadata log, and every ``foreachBatch`` writer overwrites only
+the partitions it derives from its input (named after the micro-batch or
+after the batch ids it summarises), so a replayed micro-batch rewrites the
+same files instead of adding to them.
 """
 
 from pyspark.sql import DataFrame
