@@ -199,6 +199,9 @@ def daily_summary_export(raw: DataFrame, path: str) -> DataFrame:
     stored table read back.
     """
     daily = R.daily_endpoint_summary(R.parse_timestamps(raw))
+    # A day has one row per endpoint, so hashing by day spreads the folders
+    # over all task slots without a heavy task.
+    daily = daily.repartition(raw.sparkSession.sparkContext.defaultParallelism, "day")
     (
         daily.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -45,13 +45,23 @@ def _with_batch(df: DataFrame, batch_id) -> DataFrame:
 
 
 def write_partitioned_json(
-    df: DataFrame, path: str, by: str = "batch_id", rebalance: bool = True
+    df: DataFrame, path: str, by: str = "batch_id", rebalance: bool = True, small_groups: bool = False
 ) -> None:
     """Write JSON Lines partitioned by ``by``, replacing only the partitions written.
 
-    ``rebalance=False`` skips the shuffle, for input already clustered by ``by``.
+    ``small_groups`` is for rows that are few per key (a summary has one row
+    per endpoint of a batch): they are hashed by key over all task slots, so
+    each key is one file and the many small folders are written in parallel.
+    Otherwise rows are rebalanced, which splits a heavy key over several
+    tasks. ``rebalance=False`` skips the shuffle, for input already clustered
+    by ``by``.
     """
-    out = df.hint("rebalance", by) if rebalance else df
+    if small_groups:
+        out = df.repartition(df.sparkSession.sparkContext.defaultParallelism, by)
+    elif rebalance:
+        out = df.hint("rebalance", by)
+    else:
+        out = df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,7 +100,7 @@ def write_summaries(summaries: DataFrame, root: str, batch_id: str | None = None
     :func:`record_batches`.
     """
     df = _with_batch(summaries, batch_id).select("batch_id", *SUMMARY.fieldNames())
-    write_partitioned_json(df, zone(root, "processed"))
+    write_partitioned_json(df, zone(root, "processed"), small_groups=True)
     record_batches(df.select("batch_id").distinct(), root)
 
 
