@@ -334,10 +334,13 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
     groups sees one row per group, not one per batch or per request.
     """
     ts = parse_iso_utc("timestamp")
+    # One row per batch, used by both levels of the scan: kept so the log is
+    # aggregated once rather than once per level.
     per_batch = (
         raw.groupBy("batch_id")
         .agg(F.max(ts).alias("batch_max"))
         .withColumn("bucket", F.substring("batch_id", 1, prefix_length))
+        .persist()
     )
     earlier_in_bucket = Window.partitionBy("bucket").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1
