@@ -100,6 +100,7 @@ def test_incremental_alerts_replace_rewritten_batches(spark, scratch):
     src = os.path.join(scratch, "files")
     root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
     t0 = dt.datetime(2026, 4, 1, 10)
+    # Made-up batch files; the third is deliberately cut short.
     bad = json.dumps([_record("2026-04-01T10:00:00", "/a", 500, 900)] * 2)
     good = "\n".join(json.dumps(_record("2026-04-01T10:00:00", "/b", 200, 10)) for _ in range(3))
     _files(spark, src, "part1", [
