@@ -22,7 +22,7 @@ from reqlens.sources.topic import publish_logs, read_topic
 from reqlens.sources.zones import zone
 from reqlens.streaming import jobs as SJ
 from reqlens.sources.zones import write_raw_logs
-from reqlens.streaming.sources import message_stream, raw_file_version_stream, stream_raw_logs
+from reqlens.streaming.sources import message_stream, raw_file_version_stream, raw_zone_changes
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -354,4 +354,4 @@ def incremental_raw_zone_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Land every request batch in a raw zone, summarise it incrementally, alert over the store."""
     run, _, checkpoint = _stream_dirs(spark, "incremental_raw_zone_alerts")
     write_raw_logs(T.request_logs(spark, root), run)
-    return SJ.run_incremental(stream_raw_logs(spark, run), run, checkpoint)
+    return SJ.run_incremental(raw_zone_changes(spark, run), run, checkpoint)

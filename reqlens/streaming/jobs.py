@@ -371,8 +371,10 @@ def incremental_batch_alerts(stream: DataFrame, root: str, checkpoint: str, **th
 def run_incremental(stream: DataFrame, root: str, checkpoint: str, **thresholds) -> DataFrame:
     """Summarise every raw batch that received new files, store it, alert over the store.
 
-    ``stream`` is :func:`reqlens.streaming.sources.stream_raw_logs` over
-    ``root``. A micro-batch only tells which batch ids changed: their raw
+    ``stream`` is any stream over ``root``'s raw zone with a ``batch_id``
+    column: :func:`reqlens.streaming.sources.raw_zone_changes` (file names
+    only) or :func:`reqlens.streaming.sources.stream_raw_logs` (records). A
+    micro-batch only tells which batch ids changed: their raw
     folders are read again in full (so a batch spread over several triggers
     is summarised whole) and their summaries replace the stored ones. A
     replayed micro-batch writes the same summaries again. Alerts are derived

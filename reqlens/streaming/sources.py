@@ -106,3 +106,17 @@ def stream_raw_logs(spark: SparkSession, root: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(f"{root.rstrip('/')}/raw").select("batch_id", *RAW_LOG.fieldNames())
+
+
+def raw_zone_changes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The batch id of every new file under ``<root>/raw/``, without reading the files.
+
+    The ``binaryFile`` source lists new files and, since only the batch id
+    (the partition folder name) is selected, never opens them. A consumer
+    that re-reads whole batches therefore reads each new file once.
+    """
+    schema = T.StructType(BINARY_FILE.fields + [T.StructField("batch_id", T.StringType())])
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(f"{root.rstrip('/')}/raw").select("batch_id")

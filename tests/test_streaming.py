@@ -15,6 +15,7 @@ from reqlens.sources.zones import write_raw_logs
 from reqlens.streaming.sources import (
     message_stream,
     raw_file_version_stream,
+    raw_zone_changes,
     raw_zone_stream,
     stream_raw_logs,
 )
@@ -174,3 +175,12 @@ def test_incremental_run_over_the_raw_zone(spark, scratch):
     assert len(again.collect()) == 4
     rerun = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
     assert sorted(map(tuple, rerun.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_incremental_run_from_file_names(spark, scratch):
+    zone_root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
+    write_raw_logs(spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
+    alerts = SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck)
+    assert len(alerts.collect()) == 4
+    rerun = SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck)
+    assert len(rerun.collect()) == 4
