@@ -195,3 +195,29 @@ def test_sketch_top_k_keeps_k_rows_when_counts_are_flat(spark):
     assert len(got) == 10 and all(r.error_count == 1 for r in got)
     few = S.approx_top_error_clients(raw.limit(3), k=10).collect()
     assert len(few) == 3
+
+
+def test_reports_ignore_session_zone_and_ansi(spark, data_root):
+    import os
+
+    from reqlens.sources.tables import request_logs
+
+    raw = request_logs(spark, os.path.join(data_root, "sf0.001"))
+
+    def run():
+        logs = R.api_logs(raw)
+        return (
+            [tuple(r) for r in R.traffic_by_hour(logs).collect()],
+            sorted(map(tuple, R.daily_endpoint_summary(logs).collect()), key=repr),
+            sorted(map(tuple, R.late_rows(raw).collect()), key=repr),
+        )
+
+    expected = run()
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert run() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
