@@ -50,9 +50,8 @@ def approx_top_error_clients(
     Phase one feeds the client of every error row into ``approx_top_k`` and
     keeps its ``candidates`` heaviest items. Phase two counts requests and
     errors exactly for those candidates only: the candidate list (at most
-    ``candidates`` rows) is broadcast and semi-joined to the log, so the
-    aggregate has at most ``candidates`` groups. The null client is counted as
-    a candidate too. The ``k`` candidates with most exact errors are returned.
+    ``candidates + 1`` rows, the null client always among them) is broadcast
+    and semi-joined to the log, so the aggregate has at most that many groups. The ``k`` candidates with most exact errors are returned.
 
     With ``tracked`` items the sketch's count error is a small fraction of the
     errors (about 3.5 / tracked), so any client left out has at most that many
@@ -76,7 +75,7 @@ def approx_top_error_clients(
         F.coalesce("client_ip", F.lit("")).alias("_ck"),
         F.col("client_ip").isNull().alias("_cn"),
     )
-    # The candidate list holds at most ``candidates`` rows, so broadcasting it is bounded.
+    # The candidate list holds at most ``candidates + 1`` rows, so broadcasting it is bounded.
     matched = rows.join(F.broadcast(keyed.distinct()), ["_ck", "_cn"], "left_semi")
     exact = matched.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("total_requests"),
