@@ -1,6 +1,10 @@
 """Reports on the ten sample requests (hand-derived results) and on edge-case rows."""
 
+import datetime as dt
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reqlens.operators import reports as R
 from reqlens.operators import sketches as S
@@ -221,3 +225,36 @@ def test_reports_ignore_session_zone_and_ansi(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def _late_by_simulation(rows, delay=dt.timedelta(minutes=10)):
+    """Replay batches in id order, tracking the watermark as a stream would."""
+    late, seen_max = [], None
+    for batch in sorted({r[0] for r in rows}):
+        watermark = seen_max - delay if seen_max is not None else None
+        for r in rows:
+            if r[0] != batch or r[1] is None:
+                continue
+            t = dt.datetime.fromisoformat(r[1])
+            end = t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+            if watermark is not None and end <= watermark:
+                late.append(r)
+        times = [dt.datetime.fromisoformat(r[1]) for r in rows if r[0] == batch and r[1] is not None]
+        if times:
+            seen_max = max([seen_max, *times]) if seen_max else max(times)
+    return late
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(
+    st.tuples(
+        st.sampled_from(["2026-03-01-00-00", "2026-03-01-00-05", "2026-03-02-10-00", "2026-03-02-11-30"]),
+        st.one_of(st.none(), st.integers(0, 3 * 24 * 60).map(
+            lambda m: (dt.datetime(2026, 3, 1) + dt.timedelta(minutes=m)).isoformat())),
+    ),
+    min_size=1, max_size=40,
+))
+def test_late_rows_match_a_replay(spark, pairs):
+    rows = [(b, t, "/a", "GET", 200, 1, "h", f"r{i}") for i, (b, t) in enumerate(pairs)]
+    got = sorted(tuple(r) for r in R.late_rows(spark.createDataFrame(rows, REQUEST_LOGS)).collect())
+    assert got == sorted(_late_by_simulation(rows))
