@@ -331,7 +331,9 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
     minute names); since string order keeps prefixes in order, the maximum of
     all earlier batches is the larger of the maximum of earlier groups and the
     running maximum inside the batch's own group. The window that runs over
-    groups sees one row per group, not one per batch or per request.
+    groups sees one row per group, not one per batch or per request. The
+    per-batch maxima (one row per batch) are cached, so both levels share one
+    aggregation of the log.
     """
     ts = parse_iso_utc("timestamp")
     # One row per batch, used by both levels of the scan: kept so the log is
