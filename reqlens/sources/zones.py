@@ -6,12 +6,14 @@
 * ``analytics/`` Parquet reports, one folder per report.
 
 Writes partitioned by batch id use dynamic partition overwrite: writing a
-batch again replaces exactly that batch's folder and leaves the others. Rows
-are first rebalanced on the partition column (the ``rebalance`` hint): adaptive
-execution hashes rows by batch, so each batch is written by few tasks as few
-files, and it splits a batch that holds a large share of the rows over several
-tasks instead of one. JSON Lines (not one array per file) keeps the files
-splittable.
+batch again replaces exactly that batch's folder and leaves the others. Raw
+records are first rebalanced on the partition column (the ``rebalance``
+hint): adaptive execution hashes rows by batch, so each batch is written by
+few tasks as few files, and it splits a batch that holds a large share of the
+rows over several tasks instead of one. Summaries, which have few rows per
+batch, are hashed by batch over all task slots instead, so their many small
+folders are written in parallel. JSON Lines (not one array per file) keeps the
+files splittable.
 """
 
 from pyspark.errors import AnalysisException
