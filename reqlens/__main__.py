@@ -38,7 +38,12 @@ def main(argv=None) -> None:
         parser.error("give a query name from --list and a table folder")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"reqlens-{args.query}").getOrCreate()
+    # A one-shot batch run needs no web UI.
+    spark = (
+        SparkSession.builder.appName(f"reqlens-{args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = table[args.query](spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
