@@ -9,14 +9,14 @@ WITH s AS (WITH r AS (WITH f AS (
            coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' END, false) AS is_array,
            list_filter(string_split_regex(content, '\r?\n'), lambda l: trim(l) <> '') AS lines
     FROM cur
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN is_array THEN coalesce(list_bool_and(list_transform(json_extract(content, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
                 ELSE coalesce(list_bool_and(list_transform(lines, lambda l: CASE WHEN json_valid(l) THEN json_type(l) = 'OBJECT' ELSE false END)), true) END AS readable,
            CASE WHEN is_array THEN list_transform(json_extract(content, '$[*]'), lambda e: e::VARCHAR) ELSE lines END AS recs
     FROM parsed
 ), recs AS (
-    SELECT path, version_id, batch_id, unnest(recs)::JSON AS rec FROM judged WHERE readable
+    SELECT path, version_id, batch_id, unnest(recs)::JSON AS rec FROM checked WHERE readable
 )
 SELECT batch_id,
        CASE WHEN json_type(rec, '$.timestamp') = 'VARCHAR' THEN json_extract_string(rec, '$.timestamp') END AS timestamp,
