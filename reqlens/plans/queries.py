@@ -33,12 +33,27 @@ def _spread_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return T.spread(T.read_table(spark, root, name))
 
 
+def _stream_location(spark: SparkSession, root: str, name: str):
+    """Where a file stream finds a table: (folder, file-name filter or None).
+
+    A table stored as one Parquet file is streamed from the folder with a
+    filter on its file name; a table stored as a directory is streamed from
+    the directory itself.
+    """
+    files = T.read_table(spark, root, name).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return root, f"{name}.parquet"
+    return T.table_path(root, name), None
+
+
 def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
-    return message_stream(spark, path=root, file_name="log_messages.parquet")
+    path, file_name = _stream_location(spark, root, "log_messages")
+    return message_stream(spark, path=path, file_name=file_name)
 
 
 def _files_stream(spark: SparkSession, root: str) -> DataFrame:
-    return raw_file_version_stream(spark, root, file_name="raw_log_files.parquet")
+    path, file_name = _stream_location(spark, root, "raw_log_files")
+    return raw_file_version_stream(spark, path, file_name=file_name)
 
 
 # --- request-log reports ------------------------------------------------------------
