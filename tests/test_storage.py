@@ -2,6 +2,9 @@
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from reqlens.operators import messages as M
 from reqlens.operators import reports as R
 from reqlens.plans import jobs as J
@@ -115,3 +118,16 @@ def test_zone_health_follows_recorded_batches(spark, scratch):
     # A newer batch recorded with no summary rows is the latest and reads as healthy.
     Z.record_batches(spark.createDataFrame([("2026-03-08-11-00",)], "batch_id string"), scratch)
     assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-11-00", "healthy", 0)]
+
+
+_text = st.one_of(st.none(), st.text(max_size=30))
+_long = st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(_text, _text, _text, _long, _long, _text, _text), min_size=1, max_size=30))
+def test_encode_then_decode_is_identity(spark, records):
+    # Made-up records: arbitrary Unicode text, quotes, control characters and nulls.
+    raw = spark.createDataFrame(records, RAW_LOG)
+    back = M.message_roundtrip(raw)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
