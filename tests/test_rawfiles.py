@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from reqlens.operators import rawfiles as RF
 from reqlens.schema import RAW_FILES
 
@@ -66,3 +69,39 @@ def test_typed_fields_and_repeats(spark):
     got = [tuple(r)[1:] for r in RF.read_raw_files(files).collect()]
     assert got.count(("2026-04-01T10:00:00", "/a", "GET", 200, 5, "h", "r")) == 2
     assert (None,) * 7 in got
+
+
+_FIELDS = ("timestamp", "endpoint", "method", "status_code", "response_time_ms", "client_ip", "request_id")
+_INTS = ("status_code", "response_time_ms")
+_value = st.one_of(
+    st.none(), st.text(max_size=12), st.integers(-(2**63), 2**63 - 1), st.booleans(),
+    st.floats(allow_nan=False, allow_infinity=False), st.lists(st.integers(), max_size=2),
+)
+_record = st.dictionaries(st.sampled_from(_FIELDS + ("extra",)), _value, max_size=8)
+
+
+def _expected(rec):
+    """The reader's field typing rules, written out in plain Python."""
+    out = []
+    for name in _FIELDS:
+        v = rec.get(name)
+        if name in _INTS:
+            out.append(v if isinstance(v, int) and not isinstance(v, bool) else None)
+        else:
+            out.append(v if isinstance(v, str) else None)
+    return tuple(out)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_record, max_size=12))
+def test_reader_matches_a_plain_decoder(spark, records):
+    # Made-up records with values of every JSON type in every field.
+    as_array = json.dumps(records)
+    as_lines = "\n".join(json.dumps(r) for r in records)
+    files = _files(spark, [_row("array", "v1", as_array), _row("lines", "v1", as_lines)])
+    got = {"array": [], "lines": []}
+    for r in RF.read_raw_files(files).collect():
+        got[r.batch_id].append(tuple(r)[1:])
+    expected = sorted(map(_expected, records), key=repr)
+    assert sorted(got["array"], key=repr) == expected
+    assert sorted(got["lines"], key=repr) == expected
