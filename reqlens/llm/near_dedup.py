@@ -1,19 +1,19 @@
 """Near-duplicate detection with MinHash signatures and connected components.
 
 Each document is the set of its distinct five-word shingles. Documents with
-equal sets form one node. A node's signature holds the minima of many
-universal hash functions over its set; bands of three minima put similar nodes
-into common buckets. The nodes of a bucket are compared with one pivot, on
-their full sets, and links are joined into components.
-
-A bucket can then still hold nodes of several components. Pairs across these
-components whose signatures agree well enough are compared on their full sets
-too, best first, until no such pair is left. So groups of thousands of copies
-need about one comparison per copy, and no link is given up for its group's size.
+equal sets form one node. A node's signature holds the minima of many universal
+hash functions over its set; bands of three minima put similar nodes into common
+buckets. The nodes of a bucket are compared with two pivots, on their full sets,
+and links are joined into components.
+
+A bucket can then still hold nodes outside its main component. These strays visit
+all other nodes of the bucket, in blocks of bounded size, and are compared with
+them on full sets too. So groups of thousands of copies need about two comparisons
+a copy, and no link is given up for the size of a group.
 """
 
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ _random = np.random.default_rng(7)
 _MIXERS = _random.integers(0, 2**63, WORDS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)
-_SKETCH = "doc_id long, row_key long, n_shingles long, node binary, bands array<long>, minima binary"
+_SKETCH = "doc_id long, row_key long, n_shingles long, node binary, bands array<long>"
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -85,13 +85,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(texts):
             sets = shingle_sets(split_words(texts[block]))
             full = [s for s in sets if len(s)]
-            nodes, bands, minima = iter(()), iter(()), iter(())
+            nodes, bands = iter(()), iter(())
             if full:
                 signatures = _signatures(full)
                 keys = signatures.reshape(-1, BANDS, ROWS) * _MIXERS[:ROWS]
                 keys = mix(keys.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 nodes, bands = iter(_nodes(full)), iter(keys.view(np.int64))
-                minima = (row.tobytes() for row in (signatures >> np.uint64(48)).astype(np.uint16))
             has = [bool(len(s)) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -100,9 +99,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([next(nodes) if x else None for x in has], pa.binary()),
                     pa.array([next(bands) if x else None for x in has], pa.list_(pa.int64())),
-                    pa.array([next(minima) if x else None for x in has], pa.binary()),
                 ],
-                ["doc_id", "row_key", "n_shingles", "node", "bands", "minima"],
+                ["doc_id", "row_key", "n_shingles", "node", "bands"],
             )
 
 
@@ -126,55 +124,59 @@ def _id_slot(column: str):
     return filter_slot(F.coalesce(F.col(column), F.lit(-(2**63))))
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` with ``linked``: whether the full sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    slots = nodes.join(ends, "node", "left_semi").select(_id_slot("doc_id").alias("slot"))
-    wanted = shared(rows, membership_filter(slots))
-    sets = (
-        rows.select("text", _id_slot("doc_id").alias("slot"))
-        .mapInArrow(_wanted_sets(wanted), "node binary, shingles array<long>")
-        .join(ends, "node", "left_semi")
-        .dropDuplicates(["node"])
-    )
-    sets = stored(sets, "near-dedup-sets")
-    common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("both"))
-        .select("a", "b", (100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).alias("linked"))
-    )
+def _similar(common, both, percent: int):
+    return 100 * common >= percent * (both - common)
 
 
-def _best_across(width: int, least: int):
-    """Pairs of a bucket's nodes in different components whose minima agree, the best ``width`` of each node.
+def _visit(percent: int):
+    """Links between strays and the nodes of a block, at most one for two components.
 
-    Reads rows (bucket, low, high, node, component, minima) sorted by the first four.
+    Reads rows (bucket, block, visits, node, component, shingles) sorted by the
+    first three: a block's own nodes come first, then the strays, one by one.
     """
 
-    def of_group(rows: list[tuple]) -> Iterator[tuple[bytes, bytes]]:
-        nodes, components = [r[3] for r in rows], [r[4] for r in rows]
-        if len(set(components)) < 2:
-            return
-        minima = np.frombuffer(b"".join(r[5] for r in rows), np.uint16).reshape(-1, MINIMA)
-        for i, node in enumerate(nodes[:-1]):
-            agree = (minima[i + 1 :] == minima[i]).sum(axis=1)
-            likely = (j for j in np.argsort(-agree, kind="stable") if agree[j] >= least)
-            across = (nodes[i + 1 + j] for j in likely if components[i + 1 + j] != components[i])
-            yield from ((node, other) for other in islice(across, width))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            if found := list(of_group(list(group))):
+    def links(own: list[tuple], visitors: Iterator[tuple]) -> Iterator[tuple[bytes, bytes]]:
+        sizes = np.array([len(row[5]) for row in own])
+        shingles, owners = np.concatenate([row[5] for row in own]), np.repeat(np.arange(len(own)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], owners[order]
+        joined: dict[bytes, bytes] = {}
+
+        def root(component: bytes) -> bytes:
+            while component in joined:
+                component = joined[component]
+            return component
+
+        for _, _, _, node, component, visitor in visitors:
+            low, high = np.searchsorted(shingles, visitor), np.searchsorted(shingles, visitor, "right")
+            counts = high - low
+            hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            common = np.bincount(owners[hits], minlength=len(own))
+            for at in np.flatnonzero(_similar(common, sizes + len(visitor), percent)):
+                one, other = root(component), root(own[at][4])
+                if one != other:
+                    joined[one] = other
+                    yield node, own[at][3]
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                flat, edges = batch.column(5).values.to_numpy(), batch.column(5).offsets.to_numpy()
+                named = zip(*(c.to_pylist() for c in batch.columns[:5]), strict=True)
+                yield from ((*row, flat[a:b]) for row, a, b in zip(named, edges[:-1], edges[1:], strict=True))
+
+        own, at = [], None
+        for (bucket, block, visits), group in groupby(rows(), key=lambda row: row[:3]):
+            if not visits:
+                own, at = list(group), (bucket, block)
+            elif at == (bucket, block) and (found := list(links(own, group))):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
 
-    return pairs
+    return visit
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, slack: int = 15
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75
 ) -> DataFrame:
     """Link documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -184,64 +186,66 @@ def near_duplicates(
     space, with A-Z in lower case. A text of fewer than five words is one
     shingle; a null text or one without words has none and links with nothing.
     Rows without an id never lend a component their id.
-
-    Two nodes that share a bucket with a common pivot are compared whatever
-    their signatures say. Of the other pairs, those are compared whose
-    estimated overlap is at most ``slack`` percent below the limit.
     """
     id_, text = F.col(id_col).cast("long"), F.col(text_col)
     rows = docs.select(id_.alias("doc_id"), row_key(id_, text).alias("row_key"), text.alias("text"))
     sketches = stored(rows.mapInArrow(_sketches, _SKETCH), "near-dedup-sketches")
     nodes = sketches.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sketch = sketches.filter("node is not null").select("node", "bands", "minima").dropDuplicates(["node"])
+    sketch = sketches.filter("node is not null").select("node", "bands").dropDuplicates(["node"])
     members = stored(sketch.select("node", F.explode("bands").alias("bucket")), "near-dedup-buckets")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a <> last")
-    members = stored(members.join(buckets.select("bucket", "a"), "bucket"), "near-dedup-members")
-    pairs = members.filter("a <> node").select("a", F.col("node").alias("b")).distinct()
-    compared = stored(_confirm(stored(pairs, "near-dedup-pairs"), nodes, rows, percent), "near-dedup-compared")
-    minima = stored(sketch.join(members, "node", "left_semi").select("node", "minima"), "near-dedup-minima")
-    width = 1
-    while True:
-        parts = connected_components(compared.filter("linked").select("a", "b"))
-        placed = members.join(parts, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        )
-        mixed = (
-            placed.groupBy("bucket")
-            .agg(
-                F.min("component").alias("low"),
-                F.max("component").alias("high"),
-                F.count("*").alias("size"),
-                F.bit_xor(F.xxhash64("node")).alias("nodes"),
-            )
-            .filter("low <> high and size > 2")
-            .dropDuplicates(["size", "nodes"])
-            .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-        )
-        own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        spread = (
-            placed.join(mixed, "bucket")
-            .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-            .join(minima, "node")
-            .select("bucket", "low", "high", "node", "component", "minima")
-        )
-        least = MINIMA * (percent - slack) // 100
-        found = (
-            spread.repartition("bucket", "low", "high")
-            .sortWithinPartitions("bucket", "low", "high", "node")
-            .mapInArrow(_best_across(width, least), "a binary, b binary")
-            .distinct()
-            .join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    members = stored(members.join(pivots, "bucket"), "near-dedup-members")
+    pairs = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("node").alias("b")).filter("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    met = stored(members.select("node").distinct().join(nodes, "node"), "near-dedup-met")
+    wanted = shared(docs, membership_filter(met.select(_id_slot("doc_id").alias("slot"))))
+    sets = rows.select("text", _id_slot("doc_id").alias("slot")).mapInArrow(
+        _wanted_sets(wanted), "node binary, shingles array<long>"
+    )
+    sets = stored(sets.dropDuplicates(["node"]).join(met.select("node"), "node", "left_semi"), "near-dedup-sets")
+
+    common = F.size(F.array_intersect("left", "right"))
+    links = (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("both"))
+        .filter(_similar(F.col("common"), F.col("both"), percent))
+        .select("a", "b")
+    )
+    links = stored(links, "near-dedup-links")
+    parts = connected_components(links)
+    placed = members.join(parts, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
+    )
+    mixed = (
+        placed.groupBy("bucket")
+        .agg(
+            F.mode("component", True).alias("main"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("nodes"),
         )
-        found = stored(found, "near-dedup-pairs")
-        if found.isEmpty():
-            if width >= 2 * BLOCK:
-                break
-            width = 2 * BLOCK
-            continue
-        compared = compared.unionByName(stored(_confirm(found, nodes, rows, percent), "near-dedup-compared"))
-        width *= 32
+        .filter("low <> high and size > 2")
+        .dropDuplicates(["size", "nodes"])
+        .select("bucket", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    )
+    placed = placed.join(mixed, "bucket")
+    own = placed.withColumns({"block": F.pmod(F.xxhash64("node"), "blocks").cast("int"), "visits": F.lit(False)})
+    strays = placed.filter("component <> main").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits")
+    )
+    more = (
+        own.unionByName(strays)
+        .join(sets, "node")
+        .select("bucket", "block", "visits", "node", "component", "shingles")
+        .repartition("bucket", "block")
+        .sortWithinPartitions("bucket", "block", "visits")
+        .mapInArrow(_visit(percent), "a binary, b binary")
+    )
+    more = stored(more, "near-dedup-links")
+    parts = connected_components(links.unionByName(more))
     named = (
         nodes.join(parts, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("component"))
