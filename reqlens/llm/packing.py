@@ -7,50 +7,88 @@ stays as it is. The others exchange the documents of their sequences that still
 have room: these are dealt anew and packed again, for a few rounds.
 """
 
+import json
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import registry
 
 from reqlens.llm.storage import row_key, stored
-from reqlens.llm.words import blocks
 
 SEQUENCE = 2048
 PER_PARTITION = 50_000
 ROUNDS = 3
-KNOWN_CHUNKS = 400_000
+KNOWN_WORDS = 500_000
 _PIECE = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = _PIECE + ", sequence_id long, offset long, room long, gap long"
-# White_Space of Unicode. The vocabulary's own split never joins text across the start of a run of it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+# How the vocabulary splits text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_near_space = re.compile(r"\s | \s").search
 
 
-class TokenIds:
-    """Token ids of texts as little-endian 32-bit integers, remembering the ids of words seen before."""
+def read_vocabulary(tokenizer: str) -> dict[bytes, int]:
+    """Byte strings and ids of a byte-level BPE tokenizer file, whose ids are in the order of its merges.
 
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.chunks = re.compile(_CHUNK).findall
-        self.known: dict[str, bytes] = {}
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        split = [self.chunks(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_CHUNKS:
-            self.known.clear()
-            new = list(set().union(*split))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+    The file writes printable bytes of Latin-1 as themselves and the others, in
+    order, as the letters from U+0100 on.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in shown}
+    letters |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
+    content = json.loads(tokenizer)
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(map(letters.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+
+
+class SpacedWords(dict):
+    """Ids of words with a space before them, as little-endian 32-bit integers, filled in as they are asked for."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encode = encoding.encode_ordinary
+
+    def ids(self, text: str) -> bytes:
+        ids = array("I", self.encode(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        ids = self.ids(f" {word}")
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """Ids of a text. A token never spans the start of a single space, so words can be looked up one by one."""
+        if _near_space(text):
+            return self.ids(text)
+        first, *words = text.split(" ")
+        return self.ids(first) + b"".join(map(self.__getitem__, words))
+
+
+def token_ids(tokenizer: str) -> SpacedWords:
+    """The words known to this process for a tokenizer file's content; later tasks go on with them."""
+    name = f"{__name__}-{zlib.crc32(tokenizer.encode())}"
+    encoding = registry.ENCODINGS.get(name)
+    if encoding is None:
+        encoding = tiktoken.Encoding(
+            name, pat_str=_SPLIT, mergeable_ranks=read_vocabulary(tokenizer), special_tokens={}
+        )
+        encoding.spaced_words = SpacedWords(encoding)
+        registry.ENCODINGS[name] = encoding
+    return encoding.spaced_words
 
 
 def cut(ids: bytes, longest: int = SEQUENCE) -> Iterator[tuple[int, int, int, int]]:
@@ -64,15 +102,12 @@ def cut(ids: bytes, longest: int = SEQUENCE) -> Iterator[tuple[int, int, int, in
 
 def _read_pieces(vocabulary, longest: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        tokens = TokenIds(vocabulary.value)
+        tokens = token_ids(vocabulary.value)
         for batch in batches:
             keys, docs, texts = (c.to_pylist() for c in batch.columns)
-            texts = [t or "" for t in texts]
             rows = []
-            for block in blocks(texts):
-                for key, doc, ids in zip(keys[block], docs[block], tokens.of(texts[block]), strict=True):
-                    rows += [(key, doc, *piece) for piece in cut(ids + b"\0\0\0\0", longest)]
+            for key, doc, text in zip(keys, docs, texts, strict=True):
+                rows += [(key, doc, *piece) for piece in cut(tokens.of(text or "") + b"\0\0\0\0", longest)]
             yield _batch(rows, _PIECE)
 
     return read

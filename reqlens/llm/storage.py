@@ -17,7 +17,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before it. The cluster's retention of the checkpoint folder removes it.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

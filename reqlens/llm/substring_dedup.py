@@ -16,6 +16,7 @@ passage that a third of all documents share stays small for its owner.
 """
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,7 +131,8 @@ def _read_suffixes(repeated):
                     starts = np.flatnonzero(passes(repeated.value, _slots(anchors)))
                     nodes = runs_of(hashes, DEPTH)[starts] if len(starts) else hashes[:0]
                     digest = None if len(starts) else _digest(text.split())
-                    held.append((*row, int(end - start), digest, text if len(starts) else None, nodes, starts))
+                    packed = zlib.compress(text, 1) if len(starts) else None
+                    held.append((*row, int(end - start), digest, packed, nodes, starts))
                     size += len(starts) + len(text) // 16 * bool(len(starts)) + 1
                 if size > HELD:
                     yield flush()
@@ -167,7 +169,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, starts, 1)
             np.add.at(change, starts + DEPTH, -1)
             covered = np.cumsum(change)[:-1] > 0
-            kept = [word for word, gone in zip(text.split(), covered.tolist(), strict=True) if not gone]
+            kept = [word for word, gone in zip(zlib.decompress(text).split(), covered.tolist(), strict=True) if not gone]
             done.append((doc, key, total, int(covered.sum()), _digest(kept), b" ".join(kept).decode()))
         kinds = [pa.int64()] * 4 + [pa.string()] * 2
         columns = zip(*done, strict=True) if done else [[]] * 6
