@@ -8,13 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reqlens.functions.records import (
-    integer_field,
     is_object,
     json_variant,
     record_columns,
     record_json,
     record_message_value,
-    text_field,
     utf8_json_variant,
 )
 from reqlens.functions.rounding import mean_binary2, rate_binary2, ratio_half_up, round2_binary
@@ -49,7 +47,6 @@ __all__ = [
     "batch_name",
     "error_flag",
     "hour_start",
-    "integer_field",
     "is_error",
     "iso_text",
     "is_object",
@@ -64,7 +61,6 @@ __all__ = [
     "record_json",
     "record_message_value",
     "round2_binary",
-    "text_field",
     "utc_date",
     "utc_hour",
     "utf8_json_variant",

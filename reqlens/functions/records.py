@@ -3,19 +3,22 @@
 A record decodes from one UTF-8 JSON object. The five text fields must be JSON
 strings and the two integer fields JSON integers; a missing field, a JSON
 null or a value of another JSON type reads as null, and extra fields are
-ignored. Anything else (null bytes, invalid UTF-8, malformed or cut-short
-JSON, a JSON value that is not an object, an object with repeated keys) is
-undecodable.
-
-Decoding goes through Spark's VARIANT type: ``try_parse_json`` keeps the JSON
-type of every value, so ``"200"`` and ``200.0`` are told apart from ``200``.
+ignored; of a repeated key the last value counts. Anything else (null bytes,
+invalid UTF-8, malformed or cut-short JSON, text after the object, a JSON value
+that is not an object) is undecodable.
+
+Decoding goes through Spark's VARIANT type, which keeps the JSON type of every
+value, so ``"200"`` and ``200.0`` are told apart from ``200``. Text is read as an
+array of VARIANTs with a mark put after its last element: each element is parsed
+alone, so a file may be larger than one VARIANT, and a missing mark shows that
+the text goes on after its value ends.
 The parsed value is cast once to a struct of seven VARIANT fields (field
 names match exactly; other keys are ignored; anything but an object gives
 null), and each field is then typed on its own. Everything stays in JVM
 expressions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.schema import INTEGER_FIELDS, LOG_FIELDS, TEXT_FIELDS
@@ -28,15 +31,43 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+END_MARK = "\u241cend of the records\u241c"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key in this session; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _marked_elements(text: Column) -> Column:
+    """Elements of a JSON array whose last one is the end mark, without it; null for any other text."""
+    parsed = F.from_json(text, "array<variant>")
+    last = lambda elements: F.try_variant_get(F.element_at(elements, -1), "$", "string")
+    # The one-element array binds the parsed value, so the text is parsed once.
+    return F.transform(
+        F.array(parsed),
+        lambda found: F.when((F.size(found) > 0) & (last(found) == END_MARK), F.slice(found, 1, F.size(found) - 1)),
+    )[0]
+
+
 def json_variant(text) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is null or not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Text that is wholly one JSON value, as a VARIANT; null for null and any other text."""
+    found = _marked_elements(F.concat(F.lit("["), _col(text), F.lit(f',"{END_MARK}"]')))
+    return F.transform(F.array(found), lambda elements: F.when(F.size(elements) == 1, elements[0]))[0]
+
+
+def json_array(text) -> Column:
+    """Text that is wholly one JSON array, as an array of VARIANTs; null for null and any other text."""
+    text = _col(text)
+    marked = F.regexp_replace(text, r"\]\s*$", f',"{END_MARK}"]')
+    nothing = F.array().cast("array<variant>")
+    return F.when(text.rlike(r"^\s*\[\s*\]\s*$"), nothing).otherwise(_marked_elements(marked))
 
 
 def utf8_json_variant(data) -> Column:
-    """Parse UTF-8 JSON bytes to a VARIANT; null for null, invalid UTF-8 or invalid JSON."""
+    """UTF-8 bytes that are wholly one JSON value, as a VARIANT; null for anything else."""
     text = _col(data).cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(text), json_variant(text))
 
 
 # A JSON object read as the seven record fields, each still a VARIANT.
@@ -70,16 +101,6 @@ def integer_value(field) -> Column:
     return F.when(variant_kind(field).isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
 
 
-def text_field(v, name: str) -> Column:
-    """A string field of a JSON object variant; null when missing or of another type."""
-    return text_value(F.try_variant_get(_col(v), f"$.{name}", "variant"))
-
-
-def integer_field(v, name: str) -> Column:
-    """An integer field of a JSON object variant; null when missing or of another type."""
-    return integer_value(F.try_variant_get(_col(v), f"$.{name}", "variant"))
-
-
 def struct_columns(record) -> list[Column]:
     """The seven typed record fields from a :func:`record_struct` column, in field order."""
     record = _col(record)

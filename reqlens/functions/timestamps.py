@@ -62,9 +62,14 @@ def utc_date(ts) -> Column:
 
 
 def utc_wall_clock(ts) -> Column:
-    """The UTC wall-clock time of a timestamp, as a zone-free timestamp."""
-    local = _col(ts).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    """The UTC wall-clock time of a timestamp, as a zone-free timestamp.
+
+    It is counted from the epoch, so an hour that a session's zone repeats at
+    the end of daylight-saving time stays two hours.
+    """
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + since
 
 
 def batch_name(ts) -> Column:

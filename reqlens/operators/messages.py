@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions import record_message_value, utf8_json_variant
-from reqlens.functions.records import record_struct, struct_columns
+from reqlens.functions.records import allow_repeated_keys, record_struct, struct_columns
 from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
 
@@ -31,6 +31,7 @@ def publishable_messages(raw: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 
 def _with_record(messages: DataFrame) -> DataFrame:
+    allow_repeated_keys(messages.sparkSession)
     # ``_record`` is null exactly when the value is not one UTF-8 JSON object.
     return with_bound(messages, "_record", record_struct(utf8_json_variant("value")))
 

@@ -11,7 +11,7 @@ Any other file, such as one cut short, is undecodable: it yields nothing and
 goes to a quarantine. Records decode field by field as messages do.
 
 Validation and splitting are row-local expressions over the file text
-(``try_parse_json``, ``split``, ``forall``, ``explode``), so reading the raw
+(``from_json``, ``split``, ``forall``, ``explode``), so reading the raw
 zone needs no shuffle beyond picking current versions.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions import json_variant
-from reqlens.functions.records import record_struct, struct_columns
+from reqlens.functions.records import allow_repeated_keys, json_array, record_struct, struct_columns
 from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
 
@@ -60,12 +60,14 @@ def current_raw_versions(files: DataFrame) -> DataFrame:
 def current_files(files: DataFrame) -> DataFrame:
     """The current version of every raw batch file, content included.
 
-    The version choice runs on metadata only; the semi join then keeps the
-    chosen ``(path, version_id)`` rows. Adaptive execution broadcasts the
-    chosen-version side when it is small and shuffles both sides otherwise.
+    The version choice runs on metadata only. The superseded versions, which are
+    few, are then left out by an anti join, so the file texts need no shuffle
+    unless very many files were written again.
     """
-    chosen = current_raw_versions(files).select("path", "version_id")
-    return batch_files(files).join(chosen, ["path", "version_id"], "left_semi")
+    versions = batch_files(files.select("path", "version_id", "last_modified", "length"))
+    latest = current_raw_versions(files).filter("version_count > 1").select("path", F.col("version_id").alias("current"))
+    superseded = versions.join(latest, "path").filter("version_id <> current").select("path", "version_id")
+    return batch_files(files).join(superseded, ["path", "version_id"], "left_anti")
 
 
 def _lines(content: Column) -> Column:
@@ -78,10 +80,8 @@ def with_file_records(files: DataFrame) -> DataFrame:
     A whole-text JSON array whose elements are all objects is read as such;
     otherwise every non-empty line must be one JSON object.
     """
-    whole = json_variant("content")
-    as_array = F.transform(
-        F.try_variant_get(whole, "$", "array<variant>"), lambda e: record_struct(e)
-    )
+    allow_repeated_keys(files.sparkSession)
+    as_array = F.transform(json_array("content"), lambda e: record_struct(e))
     as_lines = F.transform(_lines(F.col("content")), lambda line: record_struct(json_variant(line)))
     staged = with_bound(files, "_array", as_array)
     staged = with_bound(staged, "_lines", F.when(F.col("_array").isNull(), as_lines))

@@ -28,6 +28,7 @@ from reqlens.functions import (
 )
 from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
+from reqlens.session import ensure_checkpoint_dir
 
 # A request above this latency is slow.
 SLOW_REQUEST_MS = 500
@@ -332,8 +333,8 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
     all earlier batches is the larger of the maximum of earlier groups and the
     running maximum inside the batch's own group. The window that runs over
     groups sees one row per group, not one per batch or per request. The
-    per-batch maxima (one row per batch) are cached, so both levels share one
-    aggregation of the log.
+    per-batch maxima (one row per batch) are checkpointed, so both levels share one
+    aggregation of the log, and every call reads the log anew.
     """
     ts = parse_iso_utc("timestamp")
     # One row per batch, used by both levels of the scan: kept so the log is
@@ -342,8 +343,9 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
         raw.groupBy("batch_id")
         .agg(F.max(ts).alias("batch_max"))
         .withColumn("bucket", F.substring("batch_id", 1, prefix_length))
-        .persist()
     )
+    ensure_checkpoint_dir(raw.sparkSession)
+    per_batch = per_batch.checkpoint()
     earlier_in_bucket = Window.partitionBy("bucket").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1
     )

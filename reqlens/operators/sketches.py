@@ -5,15 +5,13 @@
 * The failing-clients top-k uses ``approx_top_k`` (a frequent-items sketch of
   bounded size per task) to pick a bounded candidate set, then counts the
   candidates exactly. The shuffle carries sketches and at most
-  ``candidates + 1`` groups, not one row per distinct client.
+  ``candidates + spares + 1`` groups, not one row per distinct client.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions import is_error
-from reqlens.operators.reports import top_error_clients
-from reqlens.session import ensure_checkpoint_dir
 
 QUANTILES = (0.50, 0.95, 0.99)
 # Rank accuracy of the latency quantiles: rank error at most n / 1000.
@@ -21,6 +19,8 @@ QUANTILE_ACCURACY = 1000
 # Candidates taken from the sketch and the sketch's tracked items.
 TOP_K_CANDIDATES = 100
 TOP_K_TRACKED = 10000
+# Hash buckets of failing clients that each give one more candidate.
+SPARE_CANDIDATES = 1000
 
 
 def endpoint_latency_quantiles(
@@ -44,30 +44,36 @@ def approx_top_error_clients(
     k: int = 10,
     candidates: int = TOP_K_CANDIDATES,
     tracked: int = TOP_K_TRACKED,
+    spares: int = SPARE_CANDIDATES,
 ) -> DataFrame:
     """About the ``k`` clients with most errors, with counts exact for the returned clients.
 
     Phase one feeds the client of every error row into ``approx_top_k`` and
     keeps its ``candidates`` heaviest items. Phase two counts requests and
     errors exactly for those candidates only: the candidate list (at most
-    ``candidates + 1`` rows, the null client always among them) is broadcast
+    ``candidates + spares + 1`` rows, the null client always among them) is broadcast
     and semi-joined to the log, so the aggregate has at most that many groups. The ``k`` candidates with most exact errors are returned.
 
     With ``tracked`` items the sketch's count error is a small fraction of the
     errors (about 3.5 / tracked), so any client left out has at most that many
     more errors than the ``k``-th returned one.
 
-    When very many clients have nearly equal counts the sketch may keep fewer
-    than ``k`` items. The candidate counts (at most ``candidates + 1`` rows)
-    are checkpointed and counted; with fewer than ``k`` failing clients among
-    them the exact top-k is returned instead, so the result always has
-    ``min(k, clients with an error)`` rows.
+    When very many clients have nearly equal counts the sketch may keep few
+    items. The smallest failing client of each of ``spares`` hash buckets is
+    therefore always a candidate too, so that ``k`` failing clients are found
+    unless fewer exist or, improbably, they share buckets.
     """
     sketch = logs.filter(is_error("status_code")).agg(
         F.expr(f"approx_top_k(client_ip, {int(candidates)}, {int(tracked)})").alias("top")
     )
     picked = sketch.select(F.explode("top").alias("c")).select(F.col("c.item").alias("client_ip"))
-    picked = picked.unionByName(sketch.select(F.lit(None).cast("string").alias("client_ip")))
+    spare = (
+        logs.filter(is_error("status_code"))
+        .groupBy(F.pmod(F.xxhash64("client_ip"), F.lit(spares)))
+        .agg(F.min("client_ip").alias("client_ip"))
+        .select("client_ip")
+    )
+    picked = picked.unionByName(spare).unionByName(sketch.select(F.lit(None).cast("string").alias("client_ip")))
     keyed = picked.select(F.coalesce("client_ip", F.lit("")).alias("_ck"), F.col("client_ip").isNull().alias("_cn"))
     rows = logs.select(
         "client_ip",
@@ -75,14 +81,11 @@ def approx_top_error_clients(
         F.coalesce("client_ip", F.lit("")).alias("_ck"),
         F.col("client_ip").isNull().alias("_cn"),
     )
-    # The candidate list holds at most ``candidates + 1`` rows, so broadcasting it is bounded.
+    # The candidate list holds at most ``candidates + spares + 1`` rows, so broadcasting it is bounded.
     matched = rows.join(F.broadcast(keyed.distinct()), ["_ck", "_cn"], "left_semi")
     exact = matched.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(is_error("status_code")).alias("error_count"),
     )
-    ensure_checkpoint_dir(logs.sparkSession)
-    failing = exact.filter(F.col("error_count") > 0).checkpoint(eager=True)
-    if failing.count() < k:
-        return top_error_clients(logs, k)
+    failing = exact.filter(F.col("error_count") > 0)
     return failing.orderBy(F.desc("error_count"), F.asc_nulls_first("client_ip")).limit(k)

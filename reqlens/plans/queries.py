@@ -11,6 +11,7 @@ reports and stream checkpoints.
 from pyspark.sql import DataFrame, SparkSession
 
 from reqlens.operators import alerts as A
+from reqlens.operators import breakdowns as B
 from reqlens.operators import messages as M
 from reqlens.operators import rawfiles as RF
 from reqlens.operators import reports as R
@@ -26,11 +27,7 @@ from reqlens.streaming.sources import message_stream, raw_file_version_stream, r
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return R.api_logs(_spread_table(spark, root, "request_logs"))
-
-
-def _spread_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return T.spread(T.read_table(spark, root, name))
+    return R.api_logs(T.read_table(spark, root, "request_logs"))
 
 
 def _stream_location(spark: SparkSession, root: str, name: str):
@@ -61,7 +58,7 @@ def _files_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_timestamps_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Request records with the time parsed as UTC; null where it cannot be read."""
-    return R.parse_timestamps(_spread_table(spark, root, "request_logs"))
+    return R.parse_timestamps(T.read_table(spark, root, "request_logs"))
 
 
 def parse_timestamps_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +84,7 @@ def slow_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Request records without a readable time, as stored."""
-    return R.invalid_timestamps(_spread_table(spark, root, "request_logs"))
+    return R.invalid_timestamps(T.read_table(spark, root, "request_logs"))
 
 
 def overall_error_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +149,7 @@ def endpoint_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landing check per batch: rows, unreadable times, time range."""
-    return R.batch_row_counts(_spread_table(spark, root, "request_logs"))
+    return R.batch_row_counts(T.read_table(spark, root, "request_logs"))
 
 
 def hourly_endpoint_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +159,32 @@ def hourly_endpoint_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Rows an hourly event-time summary with a 10-minute watermark drops as late."""
-    return R.late_rows(_spread_table(spark, root, "request_logs"))
+    return R.late_rows(T.read_table(spark, root, "request_logs"))
+
+
+def method_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Error rates per HTTP method, to see whether writes fail more than reads."""
+    return B.method_error_rates(T.read_table(spark, root, "request_logs"))
+
+
+def status_class_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour and status class, to tell client from server failures."""
+    return B.status_class_trend(T.read_table(spark, root, "request_logs"))
+
+
+def client_latency_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Clients more than twice as slow on an endpoint as its mean."""
+    return B.client_latency_outliers(T.read_table(spark, root, "request_logs"))
+
+
+def endpoint_week_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Each endpoint's day beside its own preceding week."""
+    return B.endpoint_week_baseline(T.read_table(spark, root, "request_logs"))
+
+
+def endpoint_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive hours in which an alert rule fires for an endpoint."""
+    return B.endpoint_incidents(hourly_endpoint_backfill(spark, root))
 
 
 # --- stored summaries and alerts ----------------------------------------------------
@@ -227,17 +249,17 @@ def current_raw_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Records of the current raw batch files."""
-    return RF.read_raw_files(_spread_table(spark, root, "raw_log_files"))
+    return RF.read_raw_files(T.read_table(spark, root, "raw_log_files"))
 
 
 def raw_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current raw batch files that cannot be read."""
-    return RF.raw_file_quarantine(_spread_table(spark, root, "raw_log_files"))
+    return RF.raw_file_quarantine(T.read_table(spark, root, "raw_log_files"))
 
 
 def raw_files_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and endpoint summary of the current raw batch files."""
-    return R.endpoint_batch_summary(RF.read_raw_files(_spread_table(spark, root, "raw_log_files")))
+    return R.endpoint_batch_summary(RF.read_raw_files(T.read_table(spark, root, "raw_log_files")))
 
 
 # --- messages -----------------------------------------------------------------------
@@ -245,28 +267,28 @@ def raw_files_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     """One JSON message value per request record."""
-    return M.encode_messages(_spread_table(spark, root, "request_logs"))
+    return M.encode_messages(T.read_table(spark, root, "request_logs"))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decodable topic messages as records with partition and offset."""
-    return M.decode_messages(_spread_table(spark, root, "log_messages"))
+    return M.decode_messages(T.read_table(spark, root, "log_messages"))
 
 
 def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
     """Topic messages that are not one JSON object."""
-    return M.undecodable_messages(_spread_table(spark, root, "log_messages"))
+    return M.undecodable_messages(T.read_table(spark, root, "log_messages"))
 
 
 def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Request records encoded as messages and decoded again."""
-    return M.message_roundtrip(_spread_table(spark, root, "request_logs"))
+    return M.message_roundtrip(T.read_table(spark, root, "request_logs"))
 
 
 def log_publish_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish every request record to a topic folder and read back what was stored."""
     topic_dir = zone(new_run_dir(spark, "log_publish_job"), "topic")
-    publish_logs(_spread_table(spark, root, "request_logs"), path=topic_dir)
+    publish_logs(T.read_table(spark, root, "request_logs"), path=topic_dir)
     return read_topic(spark, path=topic_dir).select("key", "value", "topic")
 
 
@@ -300,7 +322,7 @@ def log_reports_job(spark: SparkSession, root: str) -> DataFrame:
 def analytics_export(spark: SparkSession, root: str) -> DataFrame:
     """The SQL analytics job over the request table."""
     return J.analytics_export(
-        _spread_table(spark, root, "request_logs"), new_run_dir(spark, "analytics_export")
+        T.read_table(spark, root, "request_logs"), new_run_dir(spark, "analytics_export")
     )
 
 
@@ -312,7 +334,7 @@ def hourly_batch_job(spark: SparkSession, root: str) -> DataFrame:
 def daily_summary_export(spark: SparkSession, root: str) -> DataFrame:
     """Per day and endpoint summary, stored partitioned by day."""
     run = new_run_dir(spark, "daily_summary_export")
-    return J.daily_summary_export(_spread_table(spark, root, "request_logs"), zone(run, "daily"))
+    return J.daily_summary_export(T.read_table(spark, root, "request_logs"), zone(run, "daily"))
 
 
 # --- streaming ----------------------------------------------------------------------

@@ -2,15 +2,13 @@
 
 Jobs that write (zones, reports, stream checkpoints) put their output under a
 working root. Unless a caller gives one, the root is the folder the cluster
-names in ``spark.checkpoint.dir``, which must be shared storage on a cluster.
-Only a local session without that setting gets a fresh temporary folder, and
-the setting is then filled in so ``DataFrame.checkpoint`` can use it too.
+names in ``spark.checkpoint.dir``, which must be shared storage on a cluster, or
+else a folder of the session's warehouse.
 
 Every run takes a new, uniquely named sub-folder, so runs never overwrite each
 other's output or stream checkpoints.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +17,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a temporary one only in local mode."""
-    root = spark.conf.get(CHECKPOINT_DIR, None)
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="reqlens-")
-    spark.conf.set(CHECKPOINT_DIR, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared checkpoint folder of the session, by default under its warehouse."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -44,27 +44,6 @@ def summary_listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "summary_listing")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions than slots.
-
-    Row-local work that is heavy per row (JSON encoding and decoding, time
-    parsing) runs in the scan's tasks. A source with few large splits would
-    run it on a few cores, so when the scan would keep at most half of the
-    session's task slots busy it is first repartitioned round-robin to the
-    default parallelism. On a large input, which has far more splits than
-    slots, this is a no-op and adds no shuffle.
-
-    Call it on a scan: counting the partitions of a plan that already
-    shuffles would run that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
-
-
 def logs_from_records(spark: SparkSession, records) -> DataFrame:
     """A raw log table from in-memory records: dicts keyed by field, or tuples in field order."""
     rows = [

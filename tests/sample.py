@@ -1,29 +1,16 @@
-"""The ten sample requests of the batch report job, and rows with odd values."""
+"""Eight made-up requests of a file service, for results that can be checked by hand."""
 
-ENDPOINTS = {
-    1: "users", 2: "products", 3: "orders", 4: "payments", 5: "auth/login",
-    6: "users", 7: "products", 8: "orders", 9: "payments", 10: "auth/login",
-}
-METHODS = {1: "GET", 2: "GET", 3: "POST", 4: "POST", 5: "POST", 6: "GET", 7: "PUT", 8: "GET", 9: "POST", 10: "POST"}
-STATUS = {1: 200, 2: 200, 3: 201, 4: 500, 5: 401, 6: 200, 7: 404, 8: 200, 9: 200, 10: 403}
-LATENCY = {1: 150, 2: 230, 3: 450, 4: 1200, 5: 80, 6: 120, 7: 90, 8: 310, 9: 980, 10: 60}
+SAMPLE_REQUESTS = [
+    ("2026-05-11T07:15:20", "/v2/health", "HEAD", 200, 5, "10.1.0.4", "req_20417"),
+    ("2026-05-11T07:41:00", "/v2/search", "GET", 200, 40, "10.1.0.1", "req_51022"),
+    ("2026-05-11T07:59:59", "/v2/upload", "PUT", 201, 300, "10.1.0.3", "req_33870"),
+    ("2026-05-11T08:00:00", "/v2/upload", "PUT", 413, 900, "10.1.0.2", "req_90125"),
+    ("2026-05-11T08:20:30", "/v2/search", "GET", 503, 620, "10.1.0.2", "req_18834"),
+    ("2026-05-11T08:30:00", "/v2/search", "GET", 200, 90, "10.1.0.1", "req_74410"),
+    ("2026-05-11T09:05:00", "/v2/health", "HEAD", 200, 7, "10.1.0.4", "req_60291"),
+    ("2026-05-11T09:06:00", "/v2/upload", "PUT", 502, 1800, "10.1.0.2", "req_42768"),
+]
 
 
-def ten_rows():
-    """Request i at 2026-03-08T10:00:0i from host 192.168.1.i."""
-    return [
-        (
-            f"2026-03-08T10:00:{i:02d}",
-            f"/api/v1/{ENDPOINTS[i]}",
-            METHODS[i],
-            STATUS[i],
-            LATENCY[i],
-            f"192.168.1.{i}",
-            f"req_{10000 + i}",
-        )
-        for i in range(1, 11)
-    ]
-
-
-def with_batch(rows, batch_id="2026-03-08-10-00"):
+def with_batch(rows, batch_id="2026-05-11-10-00"):
     return [(batch_id,) + tuple(r) for r in rows]

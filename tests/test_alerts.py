@@ -14,25 +14,22 @@ def _listing(spark, ids):
 
 
 SAMPLE = [
-    ("2026-03-08-10-00", "/api/v1/auth/login", 2, 2, 100.0, 70.0),
-    ("2026-03-08-10-00", "/api/v1/payments", 2, 1, 50.0, 1090.0),
-    ("2026-03-08-10-00", "/api/v1/products", 2, 1, 50.0, 160.0),
-    ("2026-03-08-10-00", "/api/v1/orders", 2, 0, 0.0, 380.0),
-    ("2026-03-08-10-00", "/api/v1/users", 2, 0, 0.0, 135.0),
+    ("2026-05-11-10-00", "/v2/upload", 3, 2, 66.67, 1000.0),
+    ("2026-05-11-10-00", "/v2/search", 3, 1, 33.33, 250.0),
+    ("2026-05-11-10-00", "/v2/health", 2, 0, 0.0, 6.0),
 ]
 
 
 def test_sample_alerts_and_messages(spark):
-    alerts = A.endpoint_alerts(_summaries(spark, SAMPLE), _listing(spark, ["2026-03-08-10-00", None]))
+    alerts = A.endpoint_alerts(_summaries(spark, SAMPLE), _listing(spark, ["2026-05-11-10-00", None]))
     messages = sorted(r.message for r in alerts.collect())
-    assert messages == sorted([
-        "HIGH ERROR RATE: /api/v1/auth/login has 100.0% error rate",
-        "HIGH ERROR RATE: /api/v1/payments has 50.0% error rate",
-        "SLOW ENDPOINT: /api/v1/payments avg response 1090.0ms",
-        "HIGH ERROR RATE: /api/v1/products has 50.0% error rate",
-    ])
-    health = A.health_status(_summaries(spark, SAMPLE), _listing(spark, ["2026-03-08-10-00"])).collect()
-    assert [tuple(r) for r in health] == [("2026-03-08-10-00", "alerting", 4)]
+    assert messages == [
+        "HIGH ERROR RATE: /v2/search has 33.33% error rate",
+        "HIGH ERROR RATE: /v2/upload has 66.67% error rate",
+        "SLOW ENDPOINT: /v2/upload avg response 1000.0ms",
+    ]
+    health = A.health_status(_summaries(spark, SAMPLE), _listing(spark, ["2026-05-11-10-00"])).collect()
+    assert [tuple(r) for r in health] == [("2026-05-11-10-00", "alerting", 3)]
 
 
 def test_thresholds_compare_stored_values(spark):
@@ -55,23 +52,23 @@ def test_thresholds_compare_stored_values(spark):
 
 def test_repeated_rows_count_once(spark):
     rows = [SAMPLE[0], SAMPLE[0], SAMPLE[1]]
-    listing = _listing(spark, ["2026-03-08-10-00"])
+    listing = _listing(spark, ["2026-05-11-10-00"])
     assert A.latest_batch_summary(_summaries(spark, rows), listing).count() == 2
     assert A.endpoint_alerts(_summaries(spark, rows), listing).count() == 3
 
 
 def test_empty_latest_batch_is_healthy(spark):
-    listing = _listing(spark, ["2026-03-08-10-00", "2026-03-08-11-00", None])
+    listing = _listing(spark, ["2026-05-11-10-00", "2026-05-11-11-00", None])
     summaries = _summaries(spark, SAMPLE)
     assert A.latest_batch_summary(summaries, listing).count() == 0
     assert A.endpoint_alerts(summaries, listing).count() == 0
     assert [tuple(r) for r in A.health_status(summaries, listing).collect()] == [
-        ("2026-03-08-11-00", "healthy", 0)
+        ("2026-05-11-11-00", "healthy", 0)
     ]
     history = {r.batch_id: (r.status, r.alert_count) for r in A.batch_health_history(summaries, listing).collect()}
-    assert history == {"2026-03-08-10-00": ("alerting", 4), "2026-03-08-11-00": ("healthy", 0)}
+    assert history == {"2026-05-11-10-00": ("alerting", 3), "2026-05-11-11-00": ("healthy", 0)}
     empty = [tuple(r) for r in A.empty_batches(summaries, listing).collect()]
-    assert empty == [("2026-03-08-11-00", "processed/results_2026-03-08-11-00.json", 2)]
+    assert empty == [("2026-05-11-11-00", "processed/results_2026-05-11-11-00.json", 2)]
 
 
 def test_no_batch_gives_no_data(spark):

@@ -23,7 +23,7 @@ from reqlens.functions import (
     utc_hour,
     utf8_json_variant,
 )
-from reqlens.functions.records import is_object
+from reqlens.functions.records import allow_repeated_keys, is_object
 
 
 def _half_up(numerator: int, denominator: int) -> float:
@@ -158,12 +158,18 @@ def test_record_decoding(spark):
         b'{"timestamp": "2026-03-12T02:47:53.42',
         b"\xff\xfe not json",
         "{\"endpoint\": \"/café \"}".encode("utf-8"),
+        b'{"endpoint": "/a"} xyz',
+        b'{"endpoint": "/a"}{"endpoint": "/b"}',
+        b'{"endpoint": "/a"},{"endpoint": "/b"}',
+        b'{"endpoint": "/first", "endpoint": "/last"}',
     ]
+    allow_repeated_keys(spark)
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in values], "value binary")
     v = utf8_json_variant("value")
     rows = df.select(is_object(v).alias("ok"), *record_columns(v)).collect()
-    assert [r.ok for r in rows] == [True, True, True, False, False, False, False, False, False, True]
+    assert [r.ok for r in rows] == [True, True, True, False, False, False, False, False, False, True] + [False] * 3 + [True]
     assert tuple(rows[0])[1:] == ("2026-03-01T00:00:00", "/x", "GET", 200, 12, "10.0.0.1", "req_1")
     assert tuple(rows[1])[1:] == (None,) * 7
     assert rows[2].endpoint is None
     assert rows[9].endpoint == "/café "
+    assert rows[13].endpoint == "/last"

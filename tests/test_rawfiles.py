@@ -36,6 +36,9 @@ def test_layouts(spark):
         _row("scalar", "v1", "42"),
         _row("one", "v1", json.dumps(_rec("/e"))),
         _row("pretty", "v1", json.dumps([_rec("/f")], indent=2)),
+        _row("after", "v1", json.dumps([_rec("/g")]) + " xyz"),
+        _row("two", "v1", json.dumps([_rec("/h")]) + json.dumps([_rec("/h")])),
+        _row("again", "v1", '[{"endpoint": "/i", "endpoint": "/j"}]'),
         ("s3a://bucket/raw/", "v0", T0, 0, ""),
         ("s3a://bucket/other/logs_x.json", "v1", T0, 2, "[]"),
     ]
@@ -43,9 +46,9 @@ def test_layouts(spark):
     records = {}
     for r in RF.read_raw_files(files).collect():
         records[r.batch_id] = records.get(r.batch_id, 0) + 1
-    assert records == {"array": 2, "lines": 2, "one": 1, "pretty": 1}
+    assert records == {"array": 2, "lines": 2, "one": 1, "pretty": 1, "again": 1}
     bad = sorted(r.batch_id for r in RF.raw_file_quarantine(files).collect())
-    assert bad == ["cut", "mixed", "scalar"]
+    assert bad == ["after", "cut", "mixed", "scalar", "two"]
 
 
 def test_current_version_wins(spark):

@@ -1,4 +1,4 @@
-"""Reports on the ten sample requests (hand-derived results) and on edge-case rows."""
+"""Reports on the sample requests (hand-derived results) and on edge-case rows."""
 
 import datetime as dt
 
@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from reqlens.operators import reports as R
 from reqlens.operators import sketches as S
 from reqlens.schema import RAW_LOG, REQUEST_LOGS
-from sample import ten_rows, with_batch
+from sample import SAMPLE_REQUESTS, with_batch
 
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return spark.createDataFrame(ten_rows(), RAW_LOG)
+    return spark.createDataFrame(SAMPLE_REQUESTS, RAW_LOG)
 
 
 @pytest.fixture(scope="module")
@@ -27,38 +27,35 @@ def rows(df):
 
 
 def test_endpoint_error_rates(logs):
-    got = rows(R.endpoint_error_rates(logs))
-    assert got == [
-        ("/api/v1/auth/login", 2, 2, 100.0, 70.0),
-        ("/api/v1/payments", 2, 1, 50.0, 1090.0),
-        ("/api/v1/products", 2, 1, 50.0, 160.0),
-        ("/api/v1/orders", 2, 0, 0.0, 380.0),
-        ("/api/v1/users", 2, 0, 0.0, 135.0),
+    assert rows(R.endpoint_error_rates(logs)) == [
+        ("/v2/upload", 3, 2, 66.67, 1000.0),
+        ("/v2/search", 3, 1, 33.33, 250.0),
+        ("/v2/health", 2, 0, 0.0, 6.0),
     ]
 
 
 def test_endpoint_stats_and_latency(logs):
     stats = {r[0]: r[1:] for r in rows(R.endpoint_stats(logs))}
-    assert stats["/api/v1/payments"] == (2, 1, 1090.0)
-    latency = rows(R.endpoint_latency(logs))
-    assert [r[0].rsplit("/", 1)[-1] for r in latency] == ["payments", "orders", "products", "users", "login"]
-    assert latency[0] == ("/api/v1/payments", 1090.0, 1200, 980)
+    assert stats["/v2/search"] == (3, 1, 250.0)
+    assert rows(R.endpoint_latency(logs)) == [
+        ("/v2/upload", 1000.0, 1800, 300),
+        ("/v2/search", 250.0, 620, 40),
+        ("/v2/health", 6.0, 7, 5),
+    ]
 
 
 def test_status_reports(logs):
-    assert rows(R.status_counts(logs)) == [(200, 5), (201, 1), (401, 1), (403, 1), (404, 1), (500, 1)]
-    dist = rows(R.status_distribution(logs))
-    assert dist[0] == (200, 5, 50.0) and all(r[2] == 10.0 for r in dist[1:])
+    assert rows(R.status_counts(logs)) == [(200, 4), (201, 1), (413, 1), (502, 1), (503, 1)]
+    assert rows(R.status_distribution(logs)) == [
+        (200, 4, 50.0), (201, 1, 12.5), (413, 1, 12.5), (502, 1, 12.5), (503, 1, 12.5)
+    ]
 
 
 def test_overall_traffic_clients_slow(logs):
-    assert rows(R.overall_error_rate(logs)) == [(10, 4, 40.0)]
-    assert rows(R.traffic_by_hour(logs)) == [(10, 10, 367.0)]
-    assert rows(R.top_error_clients(logs)) == [
-        ("192.168.1.10", 1, 1), ("192.168.1.4", 1, 1), ("192.168.1.5", 1, 1), ("192.168.1.7", 1, 1)
-    ]
-    slow = rows(R.slow_requests(logs))
-    assert sorted(r[4] for r in slow) == [980, 1200]
+    assert rows(R.overall_error_rate(logs)) == [(8, 3, 37.5)]
+    assert rows(R.traffic_by_hour(logs)) == [(7, 3, 115.0), (8, 3, 536.67), (9, 2, 903.5)]
+    assert rows(R.top_error_clients(logs)) == [("10.1.0.2", 3, 3)]
+    assert sorted(r[4] for r in rows(R.slow_requests(logs))) == [620, 900, 1800]
 
 
 def test_error_and_slow_boundaries(spark):

@@ -11,7 +11,7 @@ from reqlens.plans import jobs as J
 from reqlens.schema import ENDPOINT_SUMMARIES, RAW_LOG, REQUEST_LOGS
 from reqlens.sources import zones as Z
 from reqlens.sources.topic import publish_logs, read_topic
-from sample import ten_rows, with_batch
+from sample import SAMPLE_REQUESTS, with_batch
 
 # Made-up records with odd text: Unicode, white space, a long query string and nulls.
 ODD = [
@@ -23,7 +23,7 @@ ODD = [
 
 
 def _raw(spark, batch="2026-03-01-00-00"):
-    return spark.createDataFrame(with_batch(ten_rows() + ODD, batch), REQUEST_LOGS)
+    return spark.createDataFrame(with_batch(SAMPLE_REQUESTS + ODD, batch), REQUEST_LOGS)
 
 
 def test_raw_zone_roundtrip_and_rewrite(spark, scratch):
@@ -31,10 +31,10 @@ def test_raw_zone_roundtrip_and_rewrite(spark, scratch):
     back = J.raw_json_roundtrip(first, scratch)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
     # Writing one batch again replaces that batch only.
-    again = spark.createDataFrame(with_batch(ten_rows()[:2], "2026-03-01-00-01"), REQUEST_LOGS)
+    again = spark.createDataFrame(with_batch(SAMPLE_REQUESTS[:2], "2026-03-01-00-01"), REQUEST_LOGS)
     Z.write_raw_logs(again, scratch)
     counts = {r.batch_id: r["count"] for r in Z.read_raw_logs(spark, scratch).groupBy("batch_id").count().collect()}
-    assert counts == {"2026-03-01-00-00": 14, "2026-03-01-00-01": 2}
+    assert counts == {"2026-03-01-00-00": 12, "2026-03-01-00-01": 2}
 
 
 def test_summary_roundtrip_records_ids(spark, scratch):
@@ -46,16 +46,16 @@ def test_summary_roundtrip_records_ids(spark, scratch):
 
 
 def test_message_roundtrip_is_identity(spark):
-    raw = spark.createDataFrame(ten_rows() + ODD, RAW_LOG)
+    raw = spark.createDataFrame(SAMPLE_REQUESTS + ODD, RAW_LOG)
     back = M.message_roundtrip(raw)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
     values = [bytes(r.value).decode("utf-8") for r in M.encode_messages(raw).collect()]
     assert all(v.count('"request_id"') == 1 and v.startswith("{") for v in values)
-    assert '"method":null' in values[11]
+    assert '"method":null' in values[9]
 
 
 def test_publish_to_topic_folder(spark, scratch):
-    raw = spark.createDataFrame(ten_rows() + ODD, RAW_LOG)
+    raw = spark.createDataFrame(SAMPLE_REQUESTS + ODD, RAW_LOG)
     topic = os.path.join(scratch, "topic")
     publish_logs(raw, path=topic)
     messages = read_topic(spark, path=topic)
@@ -70,8 +70,8 @@ def test_publish_to_topic_folder(spark, scratch):
 def test_reports_job_overwrites(spark, scratch):
     raw = _raw(spark)
     first = {r.report: r.row_count for r in J.log_reports_job(raw, scratch).collect()}
-    assert first == {"error_rates": 9, "status_codes": 9, "slow_requests": 3}
-    smaller = spark.createDataFrame(with_batch(ten_rows()[:3]), REQUEST_LOGS)
+    assert first == {"error_rates": 7, "status_codes": 7, "slow_requests": 4}
+    smaller = spark.createDataFrame(with_batch(SAMPLE_REQUESTS[:3]), REQUEST_LOGS)
     second = {r.report: r.row_count for r in J.log_reports_job(smaller, scratch).collect()}
     assert second == {"error_rates": 3, "status_codes": 2, "slow_requests": 0}
 
@@ -80,11 +80,11 @@ def test_analytics_export_counts(spark, scratch):
     got = {r.report: r.row_count for r in J.analytics_export(_raw(spark), scratch).collect()}
     assert got == {
         "overall_error_rate": 1,
-        "endpoint_error_rates": 9,
-        "endpoint_latency": 9,
-        "status_distribution": 9,
-        "traffic_by_hour": 3,
-        "top_error_clients": 5,
+        "endpoint_error_rates": 7,
+        "endpoint_latency": 7,
+        "status_distribution": 7,
+        "traffic_by_hour": 5,
+        "top_error_clients": 2,
     }
     assert spark.sql("SELECT count(*) AS n FROM api_logs").first().n == 14
 
@@ -101,8 +101,8 @@ def test_daily_export_rerun_replaces_only_its_days(spark, scratch):
 
 
 def test_hourly_batch_job_alerts_latest_batch(spark, scratch):
-    older = spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-09-00"), REQUEST_LOGS)
-    latest = spark.createDataFrame(with_batch(ten_rows()[:3], "2026-03-08-10-00"), REQUEST_LOGS)
+    older = spark.createDataFrame(with_batch(SAMPLE_REQUESTS, "2026-03-08-09-00"), REQUEST_LOGS)
+    latest = spark.createDataFrame(with_batch(SAMPLE_REQUESTS[:3], "2026-03-08-10-00"), REQUEST_LOGS)
     alerts = J.hourly_batch_job(older.unionByName(latest), scratch).collect()
     assert alerts == []  # the latest batch has no errors and no slow endpoint
     stored = Z.read_summaries(spark, scratch)
@@ -112,9 +112,9 @@ def test_hourly_batch_job_alerts_latest_batch(spark, scratch):
 
 def test_zone_health_follows_recorded_batches(spark, scratch):
     assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [(None, "no_data", 0)]
-    alerting = spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS)
+    alerting = spark.createDataFrame(with_batch(SAMPLE_REQUESTS, "2026-03-08-10-00"), REQUEST_LOGS)
     J.hourly_batch_job(alerting, scratch)
-    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-10-00", "alerting", 4)]
+    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-10-00", "alerting", 3)]
     # A newer batch recorded with no summary rows is the latest and reads as healthy.
     Z.record_batches(spark.createDataFrame([("2026-03-08-11-00",)], "batch_id string"), scratch)
     assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-11-00", "healthy", 0)]

@@ -19,7 +19,7 @@ from reqlens.streaming.sources import (
     raw_zone_stream,
     stream_raw_logs,
 )
-from sample import ten_rows, with_batch
+from sample import SAMPLE_REQUESTS, with_batch
 
 
 def _record(ts, endpoint="/a", status=200, latency=100):
@@ -146,11 +146,11 @@ def test_raw_file_stream_takes_each_version_once(spark, scratch):
 
 def test_streams_over_a_raw_zone_folder(spark, scratch):
     zone_root = os.path.join(scratch, "zone")
-    write_raw_logs(spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
+    write_raw_logs(spark.createDataFrame(with_batch(SAMPLE_REQUESTS, "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
     landed = stream_raw_logs(spark, zone_root)
     query = landed.writeStream.format("memory").queryName("landed_rows").trigger(availableNow=True).start()
     query.awaitTermination()
-    assert spark.table("landed_rows").count() == 10
+    assert spark.table("landed_rows").count() == 8
     # Files written by the report job's JSON writer are JSON Lines; a raw-zone
     # folder of original batch files (one JSON array each) streams the same way.
     raw_dir = os.path.join(scratch, "bucket", "raw")
@@ -164,23 +164,23 @@ def test_streams_over_a_raw_zone_folder(spark, scratch):
 
 def test_incremental_run_over_the_raw_zone(spark, scratch):
     zone_root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
-    first = spark.createDataFrame(with_batch(ten_rows()[:5], "2026-03-08-10-00"), REQUEST_LOGS)
+    first = spark.createDataFrame(with_batch(SAMPLE_REQUESTS[:5], "2026-03-08-10-00"), REQUEST_LOGS)
     write_raw_logs(first, zone_root)
     alerts = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
-    assert sorted(r.endpoint for r in alerts.collect()) == ["/api/v1/auth/login", "/api/v1/payments", "/api/v1/payments"]
+    assert sorted(r.endpoint for r in alerts.collect()) == ["/v2/search", "/v2/upload", "/v2/upload"]
     # More rows for the same batch arrive later: the batch is summarised whole again.
-    more = spark.createDataFrame(with_batch(ten_rows()[5:], "2026-03-08-10-00"), REQUEST_LOGS)
+    more = spark.createDataFrame(with_batch(SAMPLE_REQUESTS[5:], "2026-03-08-10-00"), REQUEST_LOGS)
     more.write.mode("append").json(os.path.join(zone_root, "raw", "batch_id=2026-03-08-10-00"))
     again = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
-    assert len(again.collect()) == 4
+    assert len(again.collect()) == 3
     rerun = SJ.run_incremental(stream_raw_logs(spark, zone_root), zone_root, ck)
     assert sorted(map(tuple, rerun.collect())) == sorted(map(tuple, again.collect()))
 
 
 def test_incremental_run_from_file_names(spark, scratch):
     zone_root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
-    write_raw_logs(spark.createDataFrame(with_batch(ten_rows(), "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
+    write_raw_logs(spark.createDataFrame(with_batch(SAMPLE_REQUESTS, "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
     alerts = SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck)
-    assert len(alerts.collect()) == 4
+    assert len(alerts.collect()) == 3
     rerun = SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck)
-    assert len(rerun.collect()) == 4
+    assert len(rerun.collect()) == 3
