@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from reqlens.llm.storage import row_key
 
 FEATURES = 1 << 15
-SAMPLE = 6_000
+SAMPLE, MOST_OF_LABEL = 4_000, 1_000
 UNKNOWN = "und"
 PART = 1 << 20
 _letter = re.compile(r"[^\W\d_]").search
@@ -145,7 +145,7 @@ def identify_languages(
     label (0 for ``und``). Without any labelled row everything is ``und``.
 
     ``sample`` bounds the texts that the regression is fitted on; every language
-    gets an equal part of it, drawn by a hash. Everything else reads all rows.
+    gets an equal part of it, at most 1,000 texts, drawn by a hash. Everything else reads all rows.
     """
     text, label = F.col(text_col), F.col(label_col).cast("string")
     known = docs.filter(learn_from & label.isNotNull() & text.rlike(r"\p{L}"))
@@ -158,7 +158,7 @@ def identify_languages(
 
     languages = max(1, known.select("label").distinct().count())
     turn = F.row_number().over(Window.partitionBy("label").orderBy("drawn"))
-    drawn = known.withColumn("turn", turn).filter(F.col("turn") <= max(1, sample // languages))
+    drawn = known.withColumn("turn", turn).filter(F.col("turn") <= max(1, min(MOST_OF_LABEL, sample // languages)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,6 @@ from reqlens.llm.storage import row_key, stored, with_small
 BLOCK = 256
 MOST_COPIES = 3
 UNIT = ("row_key", "doc_id", "size", "whole", "part")
-_ALL = Window.partitionBy(F.lit(0))
 
 
 def word_count(text: Column) -> Column:
@@ -39,20 +38,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     share the words of all sources by weight. A source gives at most three
     times what it has; the excess goes to the others by weight.
     """
-    turn = F.row_number().over(_ALL.orderBy(F.col("source").asc_nulls_last())) - 1
+    everything = Window.partitionBy(F.lit(0))
+    turn = F.row_number().over(everything.orderBy(F.col("source").asc_nulls_last())) - 1
     table = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int")).cast("double")
     )
     # Sources reach their limit in order of limit / weight. Once the first k have, each unit of weight of
     # the others gets (all words - limits of the first k) / (their weight). The true share is the largest of these.
     ranked = table.withColumn("limit", F.col("source_size") * float(MOST_COPIES))
-    earlier = _ALL.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(
+    earlier = everything.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     before = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0.0))
-    level = (F.sum("source_size").over(_ALL) - before("limit")) / (F.sum("weight").over(_ALL) - before("weight"))
+    level = (F.sum("source_size").over(everything) - before("limit")) / (F.sum("weight").over(everything) - before("weight"))
     ranked = ranked.withColumn("level", level)
-    target = F.least("limit", F.max("level").over(_ALL) * F.col("weight"))
+    target = F.least("limit", F.max("level").over(everything) * F.col("weight"))
     return ranked.select("source", "source_size", target.alias("target"))
 
 
