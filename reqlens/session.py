@@ -18,7 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, by default under its warehouse."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    root = spark.conf.get(CHECKPOINT_DIR, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return root.rstrip("/")
 
 
