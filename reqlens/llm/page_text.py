@@ -7,14 +7,12 @@ element stay, since articles may quote each other, and lines in navigation,
 forms, notices, adverts or comments go, since some differ on every page.
 """
 
-import pickle
 import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby, islice
-from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -130,7 +128,18 @@ def common_lines(a: list[int], b: list[int]) -> set[int]:
     return found
 
 
+def _keep_first_paths(held: dict[str, tuple], path: str, page_id: int | None, marks: bytes) -> None:
+    """Keep the two smallest paths in ``held``, each with the marks of its page of the smallest id."""
+    page = (page_id is not None, page_id or 0, marks)
+    held[path] = min(held.get(path, page), page)
+    if len(held) > 2:
+        del held[max(held)]
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages as lines; at the end also, without lines, the marks of each host's first two paths."""
+    names = [field.split()[0] for field in _PAGE.split(", ")]
+    firsts: dict[tuple, dict[str, tuple]] = {}
     for batch in batches:
         marks, kinds, texts = [], [], []
         for html in batch.column(5).to_pylist():
@@ -138,18 +147,28 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marks.append(b"".join(zlib.crc32(line.text.encode()).to_bytes(4, "little") for line in lines))
             kinds.append(bytes(line.kind for line in lines))
             texts.append(zlib.compress("\n".join(line.text for line in lines if line.kind).encode(), 6))
+        for host, part, path, page, mark in zip(*(c.to_pylist() for c in batch.columns[:4]), marks, strict=True):
+            _keep_first_paths(firsts.setdefault((host, part), {}), path, page, mark)
         arrays = [*batch.columns[:5], *(pa.array(x, pa.binary()) for x in (marks, kinds, texts))]
-        yield pa.RecordBatch.from_arrays(arrays, [field.split()[0] for field in _PAGE.split(", ")])
+        yield pa.RecordBatch.from_arrays(arrays, names)
+    rows = [
+        (*of, path, page if known else None, None, marks, None, None)
+        for of, held in firsts.items()
+        for path, (known, page, marks) in held.items()
+    ]
+    if rows:
+        kinds = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.string(), *[pa.binary()] * 3]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
-def _marks(row: tuple) -> list[int]:
-    return memoryview(row[5]).cast("I").tolist()
+def _marks(packed: bytes) -> list[int]:
+    return memoryview(packed).cast("I").tolist()
 
 
 def _main_text(row: tuple, neighbour: list[int] | None) -> tuple:
     """A page's text without what it shares with its neighbour."""
-    *_, page, url, _, kinds, lines = row
-    shared = common_lines(_marks(row), neighbour) if neighbour else set()
+    *_, page, url, marks, kinds, lines = row
+    shared = common_lines(_marks(marks), neighbour) if neighbour else set()
     texts = iter(zlib.decompress(lines).decode().split("\n"))
     shown = [(next(texts), place, kind) for place, kind in enumerate(kinds) if kind]
     article = ARTICLE in kinds
@@ -157,26 +176,24 @@ def _main_text(row: tuple, neighbour: list[int] | None) -> tuple:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Main texts of pages that come sorted by host and path; a page's neighbour is the nearest one of another path."""
+    """Main texts of pages that come sorted by host and path, after the marks of their host's first paths.
+
+    A page's neighbour is the nearest one of another path: for pages of the first
+    path the second path's, for others the one before.
+    """
 
     def of_host(pages: Iterator[tuple]) -> Iterator[tuple]:
-        # Pages of the first path wait for the second path. They can be many, so they wait in a file.
-        with SpooledTemporaryFile(32 << 20) as waiting:
-            held, path, last, neighbour, first = 0, None, None, None, True
-            for row in pages:
-                if path is not None and row[2] != path:
-                    neighbour, first = last, False
-                path, last = row[2], _marks(row)
-                if first:
-                    pickle.dump(row, waiting)
-                    held += 1
-                    continue
-                waiting.seek(0)
-                yield from (_main_text(pickle.load(waiting), last) for _ in range(held))
-                held = 0
-                yield _main_text(row, neighbour)
-            waiting.seek(0)
-            yield from (_main_text(pickle.load(waiting), None) for _ in range(held))
+        firsts, path, last, neighbour = {}, None, None, None
+        for row in pages:
+            if row[6] is None:
+                _keep_first_paths(firsts, row[2], row[3], row[5])
+                continue
+            if path is None:
+                neighbour = next((_marks(marks) for other, (*_, marks) in firsts.items() if other != row[2]), None)
+            elif row[2] != path:
+                neighbour = last
+            path, last = row[2], _marks(row[5])
+            yield _main_text(row, neighbour)
 
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
     texts = (text for _, pages in groupby(rows, key=lambda row: row[:2]) for text in of_host(pages))
@@ -212,6 +229,6 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         .select("host", part.alias("part"), "path", "page_id", "url", "html")
         .mapInArrow(_read_pages, _PAGE)
         .repartition("host", "part")
-        .sortWithinPartitions("host", "part", "path", "page_id", "url")
+        .sortWithinPartitions("host", "part", F.col("kinds").isNotNull(), "path", "page_id", "url")
         .mapInArrow(_difference, "page_id long, url string, text string")
     )
