@@ -8,7 +8,6 @@ weights sparse. A temperature, fitted on a part of the sample that the training
 leaves out, then calibrates the probabilities.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ FEATURES = 1 << 15
 SAMPLE, MOST_OF_LABEL = 4_000, 1_000
 UNKNOWN = "und"
 PART = 1 << 20
-_letter = re.compile(r"[^\W\d_]").search
 
 
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +109,7 @@ def _predict(model):
         for batch in batches:
             found, scores = [], []
             for text in batch.column(0).to_pylist():
-                if not names or not text or not _letter(text):
+                if not names or not text or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -36,8 +36,8 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _near_space = re.compile(r"\s | \s").search
 
 
-def read_vocabulary(tokenizer: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE tokenizer file, whose ids are in the order of its merges.
+def read_vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and special texts of a byte-level BPE tokenizer file, with their ids, which follow its merges.
 
     The file writes printable bytes of Latin-1 as themselves and the others, in
     order, as the letters from U+0100 on.
@@ -46,18 +46,18 @@ def read_vocabulary(tokenizer: str) -> dict[bytes, int]:
     letters = {chr(b): b for b in shown}
     letters |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
     content = json.loads(tokenizer)
-    special = {token["content"] for token in content["added_tokens"]}
-    return {bytes(map(letters.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    return {bytes(map(letters.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}, special
 
 
 class SpacedWords(dict):
     """Ids of words with a space before them, as little-endian 32-bit integers, filled in as they are asked for."""
 
     def __init__(self, encoding: tiktoken.Encoding):
-        self.encode = encoding.encode_ordinary
+        self.encode = encoding.encode
 
     def ids(self, text: str) -> bytes:
-        ids = array("I", self.encode(text))
+        ids = array("I", self.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -83,9 +83,8 @@ def token_ids(tokenizer: str) -> SpacedWords:
     name = f"{__name__}-{zlib.crc32(tokenizer.encode())}"
     encoding = registry.ENCODINGS.get(name)
     if encoding is None:
-        encoding = tiktoken.Encoding(
-            name, pat_str=_SPLIT, mergeable_ranks=read_vocabulary(tokenizer), special_tokens={}
-        )
+        ranks, special = read_vocabulary(tokenizer)
+        encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         encoding.spaced_words = SpacedWords(encoding)
         registry.ENCODINGS[name] = encoding
     return encoding.spaced_words
@@ -192,7 +191,8 @@ def pack_documents(
 
     A document is its token ids and a closing id 0; a null text is empty. Only
     documents longer than a sequence are cut. ``vocabulary`` is the path of a
-    tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. Where
+    a text spells out one of its special tokens, it gets that token's id.
 
     Returns a row for each piece: ``doc_id``, ``piece``, ``start`` (the
     document's ids before it), ``length``, ``ids_crc32`` (of the ids as

@@ -116,10 +116,9 @@ def test_word_by_word_ids_match_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
     whole = Tokenizer.from_str(content)
-    whole.encode_special_tokens = True
     draw, ids = random.Random(2), packing.token_ids(content)
     for _ in range(2000):
-        text = "".join(draw.choices(" \t\n\xa0'sab1.é中<|>", k=draw.randint(0, 30)))
+        text = "".join(draw.choices([*" \t\n\xa0'sab1.é中<|>", "<|endoftext|>"], k=draw.randint(0, 30)))
         assert ids.of(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
@@ -160,7 +159,7 @@ def test_shards_are_gapless_and_grow_into_the_new_one(docs):
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(8)
     rows = [(i, " ".join(draw.choices(("ara eko", "zun wix", "foo bar")[i % 3].split(), k=9)), "abc"[i % 3]) for i in range(150)]
-    rows += [(150, None, "a"), (151, "12 !", "b"), (152, "ara eko", None)]
+    rows += [(150, None, "a"), (151, "12 ! ²½", "b"), (152, "ara eko", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.row.doc_id: r for r in language_id.identify_languages(frame, F.col("doc_id") % 4 != 2).collect()}
     assert all(got[i].lang_pred == "abc"[i % 3] and 0 <= got[i].score <= 1 for i in range(150))
