@@ -22,7 +22,6 @@ from reqlens.functions.timestamps import (
     hour_start,
     iso_text,
     parse_iso_utc,
-    parse_iso_utc_strict,
     utc_date,
     utc_hour,
 )
@@ -53,7 +52,6 @@ __all__ = [
     "json_variant",
     "mean_binary2",
     "parse_iso_utc",
-    "parse_iso_utc_strict",
     "python_float_text",
     "rate_binary2",
     "ratio_half_up",

@@ -32,16 +32,6 @@ def parse_iso_utc(text) -> Column:
     )
 
 
-def parse_iso_utc_strict(text) -> Column:
-    """As :func:`parse_iso_utc`, but an unreadable non-null text fails the query."""
-    text = _col(text)
-    parsed = parse_iso_utc(text)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unreadable request time: "), text)),
-    ).otherwise(parsed)
-
-
 def utc_hour(ts) -> Column:
     """Hour of day, 0 to 23, of a timestamp in UTC."""
     micros = F.unix_micros(_col(ts))

@@ -30,27 +30,26 @@ def publishable_messages(raw: DataFrame, topic: str = TOPIC) -> DataFrame:
     )
 
 
-def _with_record(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add ``_record`` to each message: its record, or null where the value is not one UTF-8 JSON object."""
     allow_repeated_keys(messages.sparkSession)
-    # ``_record`` is null exactly when the value is not one UTF-8 JSON object.
     return with_bound(messages, "_record", record_struct(utf8_json_variant("value")))
 
 
 def decode_messages(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
     """Decodable messages as records, timestamp kept as text, with the ``keep`` columns."""
-    parsed = _with_record(messages)
+    parsed = parse_messages(messages)
     return parsed.filter(F.col("_record").isNotNull()).select(*keep, *struct_columns("_record"))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is not one UTF-8 JSON object: partition, offset and value."""
-    parsed = _with_record(messages)
+    parsed = parse_messages(messages)
     return parsed.filter(F.col("_record").isNull()).select("partition", "offset", "value")
 
 
-def split_messages(messages: DataFrame, keep: tuple = ("partition", "offset")):
-    """Decoded records and the quarantine of undecodable messages, from one parse."""
-    parsed = _with_record(messages)
+def split_messages(parsed: DataFrame, keep: tuple = ("partition", "offset")):
+    """Decoded records and the quarantine of undecodable messages, from :func:`parse_messages`."""
     good = parsed.filter(F.col("_record").isNotNull()).select(*keep, *struct_columns("_record"))
     bad = parsed.filter(F.col("_record").isNull()).select("partition", "offset", "value")
     return good, bad

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reqlens.functions import is_error, utc_hour
+from reqlens.functions import is_error, parse_iso_utc, utc_date, utc_hour
 from reqlens.operators import reports as R
 from reqlens.operators.alerts import health_status, threshold_alerts
+from reqlens.schema import REQUEST_LOGS
 from reqlens.session import ensure_checkpoint_dir
 from reqlens.sources.zones import (
     read_batches,
     read_raw_logs,
     read_summaries,
+    write_analytics,
     write_raw_logs,
     write_report,
     write_summaries,
@@ -103,11 +105,7 @@ def analytics_export(raw: DataFrame, root: str) -> DataFrame:
     Returns each report's name and the rows stored, read back from storage.
     """
     logs = register_logs(R.api_logs(raw))
-    paths = {}
-    for name, report in analytics_reports(logs).items():
-        paths[name] = zone(root, f"analytics/{name}")
-        write_report(report, paths[name])
-    return _stored_counts(logs.sparkSession, paths)
+    return _stored_counts(logs.sparkSession, write_analytics(analytics_reports(logs), root))
 
 
 def log_reports_job(raw: DataFrame, root: str) -> DataFrame:
@@ -149,8 +147,7 @@ def hourly_batch_job(raw: DataFrame, root: str, **thresholds) -> DataFrame:
     write_summaries(summaries, root)
     # The latest id is a scalar subquery, so only its batch folder is read back.
     latest = read_batches(spark, root).agg(F.max("batch_id")).scalar()
-    stored = read_summaries(spark, root).filter(F.col("batch_id") == latest)
-    return threshold_alerts(stored, **thresholds)
+    return threshold_alerts(read_summaries(spark, root, latest), **thresholds)
 
 
 def zone_health(spark: SparkSession, root: str, **thresholds) -> DataFrame:
@@ -180,6 +177,12 @@ def parquet_report_roundtrip(raw: DataFrame, uri: str, single_file: bool = False
     return raw.sparkSession.read.parquet(uri)
 
 
+def _write_by(df: DataFrame, path: str, by: str) -> None:
+    """Write Parquet partitioned by ``by``, replacing only the partitions written; heavy ones are split over tasks."""
+    writer = df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)
+
+
 DAILY_SUMMARY = T.StructType(
     [
         T.StructField("endpoint", T.StringType()),
@@ -199,14 +202,41 @@ def daily_summary_export(raw: DataFrame, path: str) -> DataFrame:
     stored table read back.
     """
     daily = R.daily_endpoint_summary(R.parse_timestamps(raw))
-    # A day has one row per endpoint, so hashing by day spreads the folders
-    # over all task slots without a heavy task.
-    daily = daily.repartition(raw.sparkSession.sparkContext.defaultParallelism, "day")
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    _write_by(daily, path, "day")
     stored = raw.sparkSession.read.schema(DAILY_SUMMARY).parquet(path)
     return stored.select("day", "endpoint", "total_requests", "error_count", "error_rate", "avg_response_time_ms")
+
+
+CURATED = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        *(f for f in REQUEST_LOGS.fields if f.name not in ("batch_id", "timestamp")),
+    ]
+)
+
+
+def curated_requests_job(raw: DataFrame, root: str) -> DataFrame:
+    """The cleaned request table that reports should read, stored by UTC day under ``curated/``.
+
+    Rows equal in all columns are copies of a retried landing and count once.
+    Endpoints lose their query string; endpoint, method and client address lose
+    outer spaces, and methods are in upper case. Records without a readable time
+    go to ``quarantine/`` by batch, as stored. A rerun replaces the days and
+    batches that it holds, so ``raw`` should hold them whole. Returns the stored table.
+    """
+    stored = raw.select(*REQUEST_LOGS.fieldNames())
+    time = parse_iso_utc("timestamp")
+    _write_by(stored.filter(time.isNull()).dropDuplicates(), zone(root, "quarantine"), "batch_id")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    curated = stored.filter(time.isNotNull()).dropDuplicates().withColumns(
+        {
+            "timestamp": time,
+            "endpoint": F.trim(F.substring_index("endpoint", "?", 1)),
+            "method": F.translate(F.trim("method"), letters, letters.upper()),
+            "client_ip": F.trim("client_ip"),
+        }
+    )
+    _write_by(curated.withColumn("day", utc_date("timestamp")), zone(root, "curated"), "day")
+    return raw.sparkSession.read.schema(CURATED).parquet(zone(root, "curated")).select(*CURATED.fieldNames())

@@ -337,6 +337,12 @@ def daily_summary_export(spark: SparkSession, root: str) -> DataFrame:
     return J.daily_summary_export(T.read_table(spark, root, "request_logs"), zone(run, "daily"))
 
 
+def curated_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned request table, copies removed, stored by day."""
+    run = new_run_dir(spark, "curated_requests_job")
+    return J.curated_requests_job(T.read_table(spark, root, "request_logs"), run)
+
+
 # --- streaming ----------------------------------------------------------------------
 
 

@@ -2,42 +2,77 @@
 
 * ``raw/``       landed request records as JSON Lines, one folder per batch id;
 * ``processed/`` endpoint summaries as JSON, one folder per batch id, and
-  ``processed/_batches/`` with the id of every stored batch;
+  ``processed/_batches/`` with the id of every stored batch. A batch without
+  requests is stored as one row without values;
 * ``analytics/`` Parquet reports, one folder per report.
 
 Writes partitioned by batch id use dynamic partition overwrite: writing a
-batch again replaces exactly that batch's folder and leaves the others. Raw
-records are first rebalanced on the partition column (the ``rebalance``
-hint): adaptive execution hashes rows by batch, so each batch is written by
-few tasks as few files, and it splits a batch that holds a large share of the
-rows over several tasks instead of one. Summaries, which have few rows per
-batch, are hashed by batch over all task slots instead, so their many small
-folders are written in parallel. JSON Lines (not one array per file) keeps the
-files splittable.
+batch again replaces exactly that batch's folder and leaves the others. Rows are
+first rebalanced on the partition column (the ``rebalance`` hint): adaptive
+execution hashes rows by batch, so each batch is written by few tasks as few
+files, and it splits a batch that holds a large share of the rows over several
+tasks instead of one. JSON Lines (not one array per file) keeps the files
+splittable.
+
+Both zones also read files that lie flat in their folder, one JSON array per
+batch: ``raw/logs_<batch id>.json`` and ``processed/results_<batch id>.json``.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reqlens.schema import RAW_LOG, SUMMARY
+from reqlens.schema import BINARY_FILE, RAW_LOG, SUMMARY
 
 
 def zone(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON under ``path`` with ``schema``; no rows when nothing was stored there yet."""
+def _found(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame | None:
+    """Files under ``path`` with ``schema``; None when nothing was stored there yet."""
     try:
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
+    """Files under ``path`` with ``schema``; no rows when nothing was stored there yet."""
+    found = _found(spark, path, schema, fmt)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def _flat_batch(name: Column, prefix: str) -> Column:
+    """Batch id in the name of a flat file; null for other names."""
+    return F.nullif(F.regexp_extract(name, rf"(?:^|/){prefix}_([^/]+)\.json$", 1), F.lit(""))
+
+
+def _is_batch(column: Column, batch_id) -> Column:
+    if isinstance(batch_id, (str, Column)):
+        return column == batch_id
+    return column.isin(list(batch_id))
+
+
+def _read_batches_of(spark: SparkSession, path: str, fields: T.StructType, prefix: str, batch_id) -> DataFrame:
+    """Rows of a zone with their batch id, which the folder or else the file name gives."""
+    schema = T.StructType([T.StructField("batch_id", T.StringType())] + fields.fields)
+    df = _found(spark, path, schema)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    folder = F.col("batch_id")
+    if batch_id is not None:
+        # A filter on the folder's id alone, so that other batches' folders are not read.
+        df = df.filter(_is_batch(folder, batch_id) | folder.isNull())
+    df = df.withColumn("batch_id", F.coalesce(folder, _flat_batch(F.col("_metadata.file_name"), prefix)))
+    if batch_id is not None:
+        df = df.filter(_is_batch(F.col("batch_id"), batch_id))
+    return df.select("batch_id", *fields.fieldNames())
+
+
 def _with_batch(df: DataFrame, batch_id) -> DataFrame:
     if batch_id is None:
         if "batch_id" not in df.columns:
@@ -46,24 +81,13 @@ def _with_batch(df: DataFrame, batch_id) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id))
 
 
-def write_partitioned_json(
-    df: DataFrame, path: str, by: str = "batch_id", rebalance: bool = True, small_groups: bool = False
-) -> None:
+def write_partitioned_json(df: DataFrame, path: str, by: str = "batch_id", rebalance: bool = True) -> None:
     """Write JSON Lines partitioned by ``by``, replacing only the partitions written.
 
-    ``small_groups`` is for rows that are few per key (a summary has one row
-    per endpoint of a batch): they are hashed by key over all task slots, so
-    each key is one file and the many small folders are written in parallel.
-    Otherwise rows are rebalanced, which splits a heavy key over several
-    tasks. ``rebalance=False`` skips the shuffle, for input already clustered
-    by ``by``.
+    Rows are rebalanced, which splits a heavy key over several tasks.
+    ``rebalance=False`` skips the shuffle, for input already clustered by ``by``.
     """
-    if small_groups:
-        out = df.repartition(df.sparkSession.sparkContext.defaultParallelism, by)
-    elif rebalance:
-        out = df.hint("rebalance", by)
-    else:
-        out = df
+    out = df.hint("rebalance", by) if rebalance else df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -79,31 +103,30 @@ def write_raw_logs(logs: DataFrame, root: str, batch_id: str | None = None) -> N
 
 
 def read_raw_logs(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
-    """Records landed under ``raw/`` with their batch id (from the folder name).
+    """Records landed under ``raw/`` with their batch id (from the folder or file name).
 
     JSON arrays and JSON Lines both read: Spark's JSON reader flattens a
     one-line array into its elements. ``batch_id`` (one id or several) keeps
     only those batches; the filter is on the partition column, so only their
     folders are read.
     """
-    schema = T.StructType(RAW_LOG.fields + [T.StructField("batch_id", T.StringType())])
-    df = _read_json(spark, zone(root, "raw"), schema)
-    if batch_id is not None:
-        ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-        df = df.filter(F.col("batch_id").isin(ids))
-    return df.select("batch_id", *RAW_LOG.fieldNames())
+    return _read_batches_of(spark, zone(root, "raw"), RAW_LOG, "logs", batch_id)
 
 
-def write_summaries(summaries: DataFrame, root: str, batch_id: str | None = None) -> None:
+def write_summaries(
+    summaries: DataFrame, root: str, batch_id: str | None = None, batches: DataFrame | None = None
+) -> None:
     """Store endpoint summaries under ``processed/`` by batch id, then record the ids.
 
-    The ids are written after the data, so a listed id always has its summary
-    stored. A batch that must be recorded with no summary rows is named with
-    :func:`record_batches`.
+    ``batches`` names all batches that were summarised, by default those of the
+    summaries. One that has no summary rows any more loses those stored before.
+    The ids are written after the data, so a listed id always has its summary stored.
     """
     df = _with_batch(summaries, batch_id).select("batch_id", *SUMMARY.fieldNames())
-    write_partitioned_json(df, zone(root, "processed"), small_groups=True)
-    record_batches(df.select("batch_id").distinct(), root)
+    if batches is not None:
+        df = batches.select("batch_id").distinct().join(df, "batch_id", "left")
+    write_partitioned_json(df, zone(root, "processed"))
+    record_batches(df if batches is None else batches, root)
 
 
 def record_batches(batch_ids: DataFrame, root: str) -> None:
@@ -116,20 +139,21 @@ def record_batches(batch_ids: DataFrame, root: str) -> None:
     marked.write.mode("append").json(zone(root, "processed/_batches"))
 
 
-def read_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Summaries stored under ``processed/``, with their batch id."""
-    schema = T.StructType(SUMMARY.fields + [T.StructField("batch_id", T.StringType())])
+def read_summaries(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
+    """Summaries stored under ``processed/``, with their batch id; of one or several batches if given."""
     # Spark skips folders whose name starts with "_", so _batches is not read here.
-    df = _read_json(spark, zone(root, "processed"), schema)
-    return df.select("batch_id", *SUMMARY.fieldNames())
+    df = _read_batches_of(spark, zone(root, "processed"), SUMMARY, "results", batch_id)
+    return df.filter("total_requests is not null")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of the stored batches."""
+    """Ids of the stored batches, those without summary rows included."""
     schema = T.StructType(
         [T.StructField("stored", T.BooleanType()), T.StructField("batch_id", T.StringType())]
     )
-    return _read_json(spark, zone(root, "processed/_batches"), schema).select("batch_id").distinct()
+    recorded = _read(spark, zone(root, "processed/_batches"), schema).select("batch_id")
+    flat = _read(spark, zone(root, "processed/results_*.json"), BINARY_FILE, "binaryFile")
+    return recorded.union(flat.select(_flat_batch(F.col("path"), "results"))).distinct()
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -23,10 +23,10 @@ from pyspark.sql.utils import AnalysisException
 from reqlens.functions import batch_name, is_error, parse_iso_utc
 from reqlens.operators.alerts import threshold_alerts
 from reqlens.operators.binding import with_bound
-from reqlens.operators.messages import decode_messages, split_messages
+from reqlens.operators.messages import decode_messages, parse_messages, split_messages
 from reqlens.operators.rawfiles import batch_files, current_raw_versions, file_records, with_file_records
 from reqlens.operators.reports import endpoint_batch_summary, stored_summary_columns
-from reqlens.schema import LOG_FIELDS, RAW_LOG
+from reqlens.schema import LOG_FIELDS, RAW_LOG, SUMMARY
 from reqlens.sources.zones import read_raw_logs, read_summaries, write_partitioned_json, write_summaries, zone
 
 
@@ -42,14 +42,8 @@ def _run(writer, checkpoint: str, available_now: bool = True, processing_time: s
     return query
 
 
-def _overwrite_partition(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .format(fmt)
-        .save(path)
-    )
+def _overwrite_partition(df: DataFrame, path: str, *by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def _read_or_empty(spark, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -105,13 +99,13 @@ def topic_ingest(stream: DataFrame, root: str, checkpoint: str, **trigger) -> Da
     """
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = parse_messages(batch).persist()
         try:
             name = landing_batch_name(batch, epoch_id)
             if name is None:
                 return
             good, bad = split_messages(batch)
-            write_partitioned_json(good.withColumn("batch_id", F.lit(name)), zone(root, "raw"))
+            write_partitioned_json(good.withColumn("batch_id", F.lit(name)), zone(root, "raw"), rebalance=False)
             _overwrite_partition(
                 bad.withColumn("batch_id", F.lit(name)), zone(root, "quarantine"), "batch_id"
             )
@@ -190,41 +184,30 @@ _TOTALS = T.StructType(
 def streaming_endpoint_totals(stream: DataFrame, out: str, checkpoint: str, **trigger) -> DataFrame:
     """Running per-endpoint totals over the topic, updated as messages arrive.
 
-    The state store keeps one running total per endpoint. Each micro-batch
-    writes the full set of totals (complete output mode, one row per
-    endpoint) under ``snapshots/epoch=<micro-batch>`` and then records that
-    micro-batch in ``latest/``. Readers take only the recorded snapshot, so
-    reading stays one snapshot's size however long the stream has run, and a
-    replayed micro-batch rewrites the same snapshot.
+    Each micro-batch stores the totals of its own messages, one row for each
+    endpoint it saw, under ``epoch=<micro-batch>``; readers add them up. A
+    replayed micro-batch rewrites its own folder, so nothing counts twice.
     """
-    decoded = decode_messages(stream)
     rt = F.col("response_time_ms")
-    totals = decoded.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_error("status_code")).alias("errors"),
-        F.sum(rt).alias("rt_sum"),
-        F.count(rt).alias("rt_count"),
-    )
-    spark = stream.sparkSession
 
     def store(batch: DataFrame, epoch_id: int) -> None:
-        snapshot = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
-        _overwrite_partition(snapshot, zone(out, "snapshots"), "epoch")
-        marker = spark.createDataFrame([(epoch_id,)], _LATEST)
-        marker.write.mode("overwrite").json(zone(out, "latest"))
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint, **trigger)
-    return current_endpoint_totals(spark, out)
-
+        totals = batch.groupBy("endpoint").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_error("status_code")).alias("errors"),
+            F.sum(rt).alias("rt_sum"),
+            F.count(rt).alias("rt_count"),
+        )
+        _overwrite_partition(totals.withColumn("epoch", F.lit(epoch_id).cast("long")), zone(out, "totals"), "epoch")
 
-_LATEST = T.StructType([T.StructField("epoch", T.LongType())])
+    _run(decode_messages(stream).writeStream.foreachBatch(store), checkpoint, **trigger)
+    return current_endpoint_totals(stream.sparkSession, out)
 
 
 def current_endpoint_totals(spark, out: str) -> DataFrame:
-    """The latest recorded totals per endpoint, as the endpoint stats report."""
-    latest = _read_or_empty(spark, zone(out, "latest"), _LATEST, "json").agg(F.max("epoch")).scalar()
-    snapshot = _read_or_empty(spark, zone(out, "snapshots"), _TOTALS).filter(F.col("epoch") == latest)
-    return snapshot.select(
+    """Totals per endpoint over all stored micro-batches, as the endpoint stats report."""
+    stored = _read_or_empty(spark, zone(out, "totals"), _TOTALS)
+    totals = stored.groupBy("endpoint").agg(*(F.sum(c).alias(c) for c in ("n", "errors", "rt_sum", "rt_count")))
+    return totals.select(
         "endpoint",
         F.col("n").alias("total_requests"),
         F.col("errors").alias("error_count"),
@@ -275,15 +258,13 @@ _VERSIONS = T.StructType(
 )
 _FILE_SUMMARIES = T.StructType(
     [
-        T.StructField("path", T.StringType()),
-        T.StructField("version_id", T.StringType()),
         T.StructField("batch_id", T.StringType()),
+        T.StructField("file", T.StringType()),
         T.StructField("endpoint", T.StringType()),
         T.StructField("total_requests", T.LongType()),
         T.StructField("error_count", T.LongType()),
         T.StructField("error_rate", T.DoubleType()),
         T.StructField("avg_response_time_ms", T.DoubleType()),
-        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -293,11 +274,11 @@ def incremental_batch_summaries(stream: DataFrame, root: str, checkpoint: str, *
 
     Per micro-batch: the newest version of each path in it is compared with
     the versions stored by earlier micro-batches; only a newer one is taken.
-    Its records are summarised per endpoint and stored, with the version
-    seen, under ``epoch=<micro-batch>``. Readers keep the rows of each path's
-    current version, so a newer version replaces a batch's summary and a
-    version that yields no records leaves the batch without rows. Undecodable
-    versions are recorded as unreadable, which is the quarantine.
+    Its records are summarised per endpoint and stored by batch id and file, so a
+    newer version replaces the file's summary. A version that yields no records
+    is stored as one row without values. The versions seen are stored under
+    ``epoch=<micro-batch>``; undecodable ones are marked as unreadable there,
+    which is the quarantine.
     """
     spark = stream.sparkSession
     versions_path = zone(root, "processed/versions")
@@ -319,9 +300,10 @@ def incremental_batch_summaries(stream: DataFrame, root: str, checkpoint: str, *
                 "path", "batch_id", "version_id", "last_modified", "length", "readable",
                 F.lit(epoch_id).cast("long").alias("epoch"),
             )
-            records = file_records(taken, keep=("path", "version_id", "batch_id"))
-            summary = endpoint_batch_summary(records, by=("path", "version_id", "batch_id"))
-            _overwrite_partition(summary.withColumn("epoch", F.lit(epoch_id).cast("long")), summaries_path, "epoch")
+            summary = endpoint_batch_summary(file_records(taken, keep=("path", "batch_id")), by=("path", "batch_id"))
+            summary = taken.select("path", "batch_id").join(summary, ["path", "batch_id"], "left")
+            summary = summary.withColumn("file", F.hex(F.xxhash64("path"))).select(*_FILE_SUMMARIES.fieldNames())
+            _overwrite_partition(summary, summaries_path, "batch_id", "file")
             _overwrite_partition(taken_versions, versions_path, "epoch")
         finally:
             taken.unpersist()
@@ -345,11 +327,8 @@ def _current_versions(spark, root: str) -> DataFrame:
 
 def incremental_summaries(spark, root: str) -> DataFrame:
     """Stored summaries of the current version of every raw batch file."""
-    current = _current_versions(spark, root).select("path", "version_id")
     stored = _read_or_empty(spark, zone(root, "processed/summaries"), _FILE_SUMMARIES)
-    return stored.join(current, ["path", "version_id"], "left_semi").select(
-        "batch_id", "endpoint", "total_requests", "error_count", "error_rate", "avg_response_time_ms"
-    )
+    return stored.filter("total_requests is not null").drop("file").select("batch_id", *SUMMARY.fieldNames())
 
 
 def incremental_quarantine(spark, root: str) -> DataFrame:
@@ -376,33 +355,24 @@ def run_incremental(stream: DataFrame, root: str, checkpoint: str, **thresholds)
     only) or :func:`reqlens.streaming.sources.stream_raw_logs` (records). A
     micro-batch only tells which batch ids changed: their raw
     folders are read again in full (so a batch spread over several triggers
-    is summarised whole) and their summaries replace the stored ones. A
+    is summarised whole) and their summaries replace the stored ones. A batch
+    rewritten without records loses its summary and is recorded as a batch all
+    the same, if the stream tells file names, which such a file has too. A
     replayed micro-batch writes the same summaries again. Alerts are derived
     from the stored summaries on every run, so nothing stored goes stale.
     """
     spark = stream.sparkSession
 
     def summarise(batch: DataFrame, epoch_id: int) -> None:
-        # The ids touched by one trigger are a short list (at most one per new
-        # file). Passed as a literal list they prune the raw zone to those
-        # folders; a join with the micro-batch would scan every batch folder.
+        # A trigger takes a bounded number of files, so its ids are a short list.
+        # Passed as literals they prune the raw zone to those folders; a join
+        # with the micro-batch would scan every batch folder.
         changed = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
         if not changed:
             return
         summaries = endpoint_batch_summary(read_raw_logs(spark, root, batch_id=changed))
-        write_summaries(summaries.persist(), root)
-        summaries.unpersist()
+        batches = spark.createDataFrame([(batch_id,) for batch_id in changed], "batch_id string")
+        write_summaries(summaries, root, batches=batches)
 
     _run(stream.writeStream.foreachBatch(summarise), checkpoint)
     return threshold_alerts(read_summaries(spark, root), **thresholds)
-
-
-def ingest_topic(
-    spark, root: str, checkpoint: str, servers: str | None = None, topic: str = "api-logs",
-    path: str | None = None, file_name: str | None = None,
-) -> DataFrame:
-    """Stream the topic (Kafka ``servers`` or a Parquet topic folder) into ``root``'s raw zone."""
-    from reqlens.streaming.sources import message_stream
-
-    stream = message_stream(spark, servers=servers, topic=topic, path=path, file_name=file_name)
-    return topic_ingest(stream, root, checkpoint)

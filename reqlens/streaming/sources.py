@@ -12,18 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.operators.messages import TOPIC
-from reqlens.schema import MESSAGES, RAW_FILES, RAW_LOG
+from reqlens.schema import BINARY_FILE, MESSAGES, RAW_FILES, RAW_LOG
 
-
-# The fixed layout of Spark's binaryFile source.
-BINARY_FILE = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modificationTime", T.TimestampType(), False),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("content", T.BinaryType(), True),
-    ]
-)
+FILES_PER_TRIGGER = 10_000
 
 
 def message_stream(
@@ -95,7 +86,7 @@ def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def stream_raw_logs(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_raw_logs(spark: SparkSession, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Records landed under ``<root>/raw/`` (JSON by batch id folder), each new file once.
 
     The batch id comes from the folder name. The schema is declared, so a new
@@ -103,12 +94,11 @@ def stream_raw_logs(spark: SparkSession, root: str, max_files_per_trigger: int |
     """
     schema = T.StructType(RAW_LOG.fields + [T.StructField("batch_id", T.StringType())])
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(f"{root.rstrip('/')}/raw").select("batch_id", *RAW_LOG.fieldNames())
 
 
-def raw_zone_changes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_zone_changes(spark: SparkSession, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The batch id of every new file under ``<root>/raw/``, without reading the files.
 
     The ``binaryFile`` source lists new files and, since only the batch id
@@ -117,6 +107,5 @@ def raw_zone_changes(spark: SparkSession, root: str, max_files_per_trigger: int
     """
     schema = T.StructType(BINARY_FILE.fields + [T.StructField("batch_id", T.StringType())])
     reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.json")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(f"{root.rstrip('/')}/raw").select("batch_id")

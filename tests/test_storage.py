@@ -1,5 +1,6 @@
 """Round trips through the storage zones, and reruns that replace only their own batches."""
 
+import json
 import os
 
 from hypothesis import given, settings
@@ -86,7 +87,7 @@ def test_analytics_export_counts(spark, scratch):
         "traffic_by_hour": 5,
         "top_error_clients": 2,
     }
-    assert spark.sql("SELECT count(*) AS n FROM api_logs").first().n == 14
+    assert spark.sql("SELECT count(*) AS n FROM api_logs").first().n == len(SAMPLE_REQUESTS + ODD)
 
 
 def test_daily_export_rerun_replaces_only_its_days(spark, scratch):
@@ -120,6 +121,31 @@ def test_zone_health_follows_recorded_batches(spark, scratch):
     assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("2026-03-08-11-00", "healthy", 0)]
 
 
+def test_flat_files_read_with_the_batch_of_their_name(spark, scratch):
+    # Made-up files, one JSON array each.
+    request = {"endpoint": "/a", "status_code": 500, "response_time_ms": 900}
+    summary = {"endpoint": "/a", "total_requests": 1, "error_count": 1, "error_rate": 100.0, "avg_response_time_ms": 900.0}
+    files = {"raw/logs_b1": [request, request], "processed/results_b1": [summary], "processed/results_b2": []}
+    for name, rows in files.items():
+        os.makedirs(os.path.join(scratch, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(scratch, f"{name}.json"), "w", encoding="utf-8") as file:
+            json.dump(rows, file)
+    assert [(r.batch_id, r.endpoint) for r in Z.read_raw_logs(spark, scratch).collect()] == [("b1", "/a")] * 2
+    assert Z.read_raw_logs(spark, scratch, "b1").count() == 2 and Z.read_raw_logs(spark, scratch, ["b2"]).count() == 0
+    assert [(r.batch_id, r.error_count) for r in Z.read_summaries(spark, scratch).collect()] == [("b1", 1)]
+    assert [tuple(r) for r in J.zone_health(spark, scratch).collect()] == [("b2", "healthy", 0)]
+
+
+def test_curated_requests_drop_copies_and_keep_lookalikes(spark, scratch):
+    rows = [("b", "2026-03-01T10:00:00", "/a?x=1", " get", 200, 5, "h ", "r")] * 2
+    rows += [("b", "2026-03-01T10:00:00Z", "/a", "GET", 200, 5, "h", "r"), ("b", "soon", "/a", None, None, None, None, None)]
+    for _ in range(2):
+        got = J.curated_requests_job(spark.createDataFrame(rows, REQUEST_LOGS), scratch).collect()
+        assert [tuple(r)[3:] for r in got] == [("/a", "GET", 200, 5, "h", "r")] * 2
+        assert [str(r.day) for r in got] == ["2026-03-01"] * 2
+    assert [r.timestamp for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()] == ["soon"]
+
+
 _text = st.one_of(st.none(), st.text(max_size=30))
 _long = st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1))
 

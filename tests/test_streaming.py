@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reqlens.operators import reports as R
 from reqlens.operators.rawfiles import read_raw_files
+from reqlens.plans.jobs import zone_health
 from reqlens.schema import MESSAGES, RAW_FILES
 from reqlens.streaming import jobs as SJ
 from reqlens.schema import REQUEST_LOGS
@@ -184,3 +185,29 @@ def test_incremental_run_from_file_names(spark, scratch):
     assert len(alerts.collect()) == 3
     rerun = SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck)
     assert len(rerun.collect()) == 3
+
+
+def test_batch_rewritten_without_records_loses_its_alerts(spark, scratch):
+    zone_root, ck = os.path.join(scratch, "zone"), os.path.join(scratch, "ck")
+    write_raw_logs(spark.createDataFrame(with_batch(SAMPLE_REQUESTS, "2026-03-08-10-00"), REQUEST_LOGS), zone_root)
+    assert SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck).count() == 3
+    for batch in ("2026-03-08-10-00", "2026-03-08-11-00"):
+        folder = os.path.join(zone_root, "raw", f"batch_id={batch}")
+        os.makedirs(folder, exist_ok=True)
+        for name in os.listdir(folder):
+            if name.endswith(".json"):
+                os.remove(os.path.join(folder, name))
+        with open(os.path.join(folder, "rewritten.json"), "w", encoding="utf-8") as file:
+            file.write("[]")
+    assert SJ.run_incremental(raw_zone_changes(spark, zone_root), zone_root, ck).count() == 0
+    assert [tuple(r) for r in zone_health(spark, zone_root).collect()] == [("2026-03-08-11-00", "healthy", 0)]
+
+
+def test_running_totals_store_only_what_a_trigger_saw(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for n, endpoint in enumerate(("/a", "/b")):
+        _write_messages(spark, src, "part", [_record("2026-03-01T10:00:00", endpoint)], n)
+        SJ.streaming_endpoint_totals(message_stream(spark, path=src), out, ck)
+    stored = spark.read.parquet(os.path.join(out, "totals"))
+    assert sorted((r.epoch, r.endpoint, r.n) for r in stored.collect()) == [(0, "/a", 1), (1, "/b", 1)]
