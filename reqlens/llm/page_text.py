@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reqlens.llm.storage import with_small
 
-HOST_PAGES = 5_000
+HOST_PAGES = 1_000
 DROPPED, OPEN, ARTICLE = 0, 1, 2
 _PAGE = "host string, part int, path string, page_id long, url string, marks binary, kinds binary, lines binary"
 
@@ -209,7 +209,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Blocks are joined by one space. A null page has an empty text. Pages without
     a host in their URL count as one host, and a page that is alone on its host
-    is cleaned by its markup only. Hosts of more than 5,000 pages are dealt over
+    is cleaned by its markup only. Hosts of more than 1,000 pages are dealt over
     several tasks by a hash of the path.
     """
     url = F.coalesce(F.lower(F.col(url_col)), F.lit(""))
