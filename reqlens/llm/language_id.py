@@ -154,9 +154,13 @@ def identify_languages(
         counts[row.pos] = row.texts
     rarity = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
-    languages = max(1, known.select("label").distinct().count())
+    sizes = known.groupBy("label").agg(F.approx_count_distinct("drawn").alias("texts")).collect()  # a row per class
+    each = max(1, min(MOST_OF_LABEL, sample // max(1, len(sizes))))
+    # The smallest hashes are drawn. A limit on the hash lets about twice as many through, however frequent a label is.
+    limits = [(r["label"], min(2**63 - 1, (2 * each + 50) * 2**64 // max(1, r["texts"]) - 2**63)) for r in sizes]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "label string, most long"))
     turn = F.row_number().over(Window.partitionBy("label").orderBy("drawn"))
-    drawn = known.withColumn("turn", turn).filter(F.col("turn") <= max(1, min(MOST_OF_LABEL, sample // languages)))
+    drawn = known.join(limits, "label").filter("drawn <= most").withColumn("turn", turn).filter(F.col("turn") <= each)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
