@@ -310,14 +310,13 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     rounds: int = 3,
-    share: int = 12,
 ) -> DataFrame:
     """Log-probability of every text under a model learned from the rows that are not ``held_out``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and
     one end token for each text; a null text is empty. Word counts come from all
-    training rows. Each of the ``rounds`` of network training reads one in
-    ``share`` of them, others each time, so training grows with the corpus.
+    training rows, and so does the network: they are dealt over the ``rounds`` of
+    its training, and each row is read in one of them.
 
     Returns a row for every input row: ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens that training has seen), ``train_tokens``,
@@ -348,7 +347,7 @@ def score_texts(
     weights = Network.new(Vocabulary(*tables).class_counts).flat
     shared = docs.sparkSession.sparkContext.broadcast(tables)
     for turn in range(rounds):
-        part = training.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == turn).select("text")
+        part = training.filter(F.pmod("row_key", F.lit(rounds)) == turn).select("text")
         trained = part.mapInArrow(_train(shared, weights), "weights array<double>, seen long")
         mean = trained.select("seen", F.posexplode("weights")).groupBy("pos").agg(F.sum(F.col("col") * F.col("seen")) / F.sum("seen"))
         for at, value in mean.collect():  # one row for each weight of the network

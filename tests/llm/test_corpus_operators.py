@@ -127,7 +127,7 @@ def test_scores_beat_word_counts_and_base_is_exact(spark):
     kinds = [[f"{k}{n}" for n in range(12)] for k in "pq"]
     rows = [(i, " ".join(draw.choices(kinds[i % 2], k=60))) for i in range(600)]
     held_out = F.col("doc_id") % 10 == 0
-    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_out, share=3).collect()
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_out).collect()
     counts = Counter(w for i, t in rows if i % 10 for w in [*_words(t), None])
     total = sum(counts.values())
     for r in got:
@@ -138,6 +138,25 @@ def test_scores_beat_word_counts_and_base_is_exact(spark):
     assert sum(r.score for r in test) > sum(r.base_score for r in test)
 
 
+def test_network_reads_every_training_text_once(spark, monkeypatch):
+    read, train = spark.sparkContext.accumulator(0), language_model._train
+
+    def counted(tables, weights):
+        run = train(tables, weights)
+
+        def each(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return lambda batches: run(each(batches))
+
+    monkeypatch.setattr(language_model, "_train", counted)
+    frame = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", "id", F.lit("and more")).alias("text"))
+    language_model.score_texts(frame, F.col("doc_id") % 10 == 0)
+    assert read.value == 270
+
+
 def test_mix_comes_near_its_targets(docs):
     got = mixing.mix_sources(docs).collect()
     assert len(got) == len(ROWS) and all(0 <= r.copies <= 3 for r in got)
