@@ -9,7 +9,7 @@ forms, notices, adverts or comments go, since some differ on every page.
 
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby, islice
@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.storage import with_small
+from reqlens.llm.storage import shared
 
-HOST_PAGES = 1_000
+# Pages in a range, on average, and the most ranges; with more pages the ranges grow.
+RANGE, MOST_RANGES = 200, 100_000
 DROPPED, OPEN, ARTICLE = 0, 1, 2
 _PAGE = "host string, part int, path string, page_id long, url string, marks binary, kinds binary, lines binary"
 
@@ -128,37 +129,66 @@ def common_lines(a: list[int], b: list[int]) -> set[int]:
     return found
 
 
-def _keep_first_paths(held: dict[str, tuple], path: str, page_id: int | None, marks: bytes) -> None:
-    """Keep the two smallest paths in ``held``, each with the marks of its page of the smallest id."""
-    page = (page_id is not None, page_id or 0, marks)
-    held[path] = min(held.get(path, page), page)
-    if len(held) > 2:
-        del held[max(held)]
-
-
-def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages as lines; at the end also, without lines, the marks of each host's first two paths."""
-    names = [field.split()[0] for field in _PAGE.split(", ")]
-    firsts: dict[tuple, dict[str, tuple]] = {}
-    for batch in batches:
-        marks, kinds, texts = [], [], []
-        for html in batch.column(5).to_pylist():
-            lines = text_lines(html or "")
-            marks.append(b"".join(zlib.crc32(line.text.encode()).to_bytes(4, "little") for line in lines))
-            kinds.append(bytes(line.kind for line in lines))
-            texts.append(zlib.compress("\n".join(line.text for line in lines if line.kind).encode(), 6))
-        for host, part, path, page, mark in zip(*(c.to_pylist() for c in batch.columns[:4]), marks, strict=True):
-            _keep_first_paths(firsts.setdefault((host, part), {}), path, page, mark)
-        arrays = [*batch.columns[:5], *(pa.array(x, pa.binary()) for x in (marks, kinds, texts))]
-        yield pa.RecordBatch.from_arrays(arrays, names)
-    rows = [
-        (*of, path, page if known else None, None, marks, None, None)
-        for of, held in firsts.items()
-        for path, (known, page, marks) in held.items()
-    ]
-    if rows:
-        kinds = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.string(), *[pa.binary()] * 3]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+def _order(page_id: int | None, url: str | None, marks: bytes) -> tuple:
+    """A page's place among those of its path, and its marks."""
+    return page_id is not None, page_id or 0, url is not None, url or "", marks
+
+
+class Edges:
+    """The two smallest paths of some pages, each with its first page, and the largest path with its last page."""
+
+    def __init__(self):
+        self.firsts: dict[str, tuple] = {}
+        self.last: tuple[str, tuple] | None = None
+
+    def add(self, path: str, page: tuple) -> None:
+        self.firsts[path] = min(self.firsts.get(path, page), page)
+        if len(self.firsts) > 2:
+            del self.firsts[max(self.firsts)]
+        self.last = max(self.last or (path, page), (path, page))
+
+
+def _read_pages(splits):
+    """Pages as lines, each with the number of the range that holds its host and path.
+
+    At the end come, without lines, the pages that others may need as neighbours:
+    the first two paths of each host in a range, for the pages of the first one,
+    and the paths next to a border inside a host, for the range beyond it.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [field.split()[0] for field in _PAGE.split(", ")]
+        edges: dict[tuple[str, int], Edges] = {}
+        for batch in batches:
+            marks, kinds, texts = [], [], []
+            for html in batch.column(4).to_pylist():
+                lines = text_lines(html or "")
+                marks.append(b"".join(zlib.crc32(line.text.encode()).to_bytes(4, "little") for line in lines))
+                kinds.append(bytes(line.kind for line in lines))
+                texts.append(zlib.compress("\n".join(line.text for line in lines if line.kind).encode(), 6))
+            parts = []
+            for host, path, page, url, mark in zip(*(c.to_pylist() for c in batch.columns[:4]), marks, strict=True):
+                parts.append(bisect_right(splits.value, (host, path)))
+                edges.setdefault((host, parts[-1]), Edges()).add(path, _order(page, url, mark))
+            arrays = [batch.column(0), pa.array(parts, pa.int32()), *batch.columns[1:4]]
+            arrays += [pa.array(x, pa.binary()) for x in (marks, kinds, texts)]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+        rows = []
+        for (host, part), edge in edges.items():
+            firsts = sorted(edge.firsts.items())
+            sent = [(part, *first) for first in firsts]
+            if part and splits.value[part - 1][0] == host:
+                sent.append((part - 1, *firsts[0]))
+            if part < len(splits.value) and splits.value[part][0] == host:
+                sent.append((part + 1, *edge.last))
+            for to, path, (known, page, named, url, marks) in sent:
+                rows.append((host, to, path, page if known else None, url if named else None, marks, None, None))
+        if rows:
+            kinds = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.string(), *[pa.binary()] * 3]
+            columns = zip(zip(*rows, strict=True), kinds, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names)
+
+    return read
 
 
 def _marks(packed: bytes) -> list[int]:
@@ -176,20 +206,22 @@ def _main_text(row: tuple, neighbour: list[int] | None) -> tuple:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Main texts of pages that come sorted by host and path, after the marks of their host's first paths.
+    """Main texts of pages that come sorted by host and path, after the neighbours from outside their range.
 
-    A page's neighbour is the nearest one of another path: for pages of the first
-    path the second path's, for others the one before.
+    A page's neighbour is the nearest one of another path: the path before, or
+    for pages of the host's first path the one after.
     """
 
     def of_host(pages: Iterator[tuple]) -> Iterator[tuple]:
-        firsts, path, last, neighbour = {}, None, None, None
+        others, path, last, neighbour = [], None, None, None
         for row in pages:
             if row[6] is None:
-                _keep_first_paths(firsts, row[2], row[3], row[5])
+                others.append((row[2], _order(*row[3:6])))
                 continue
             if path is None:
-                neighbour = next((_marks(marks) for other, (*_, marks) in firsts.items() if other != row[2]), None)
+                before = max((other for other in others if other[0] < row[2]), default=None)
+                nearest = before or min((other for other in others if other[0] > row[2]), default=None)
+                neighbour = _marks(nearest[1][-1]) if nearest else None
             elif row[2] != path:
                 neighbour = last
             path, last = row[2], _marks(row[5])
@@ -209,8 +241,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Blocks are joined by one space. A null page has an empty text. Pages without
     a host in their URL count as one host, and a page that is alone on its host
-    is cleaned by its markup only. Hosts of more than 1,000 pages are dealt over
-    several tasks by a hash of the path.
+    is cleaned by its markup only. Tasks work on ranges of the pages sorted by host
+    and path, and each range is given the pages next to its borders.
     """
     url = F.coalesce(F.lower(F.col(url_col)), F.lit(""))
     host, path = (F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://([^/?#]*)([^?#]*)", k) for k in (1, 2))
@@ -221,14 +253,12 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         F.col(url_col).alias("url"),
         F.col(html_col).alias("html"),
     )
-    large = rows.groupBy(F.col("host").alias("of")).count().filter(F.col("count") > HOST_PAGES)
-    large = large.select("of", F.ceil(F.col("count") / HOST_PAGES).alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("path"), F.col("parts")), F.lit(0)).cast("int")
+    gap = max(RANGE, rows.count() // MOST_RANGES)
+    drawn = rows.filter(F.pmod(F.xxhash64("host", "path"), F.lit(gap)) == 0).select("host", "path").distinct()
+    splits = shared(pages, sorted(tuple(row) for row in drawn.collect()))  # at most about MOST_RANGES rows
     return (
-        with_small(rows, large, F.col("host") == F.col("of"), "left")
-        .select("host", part.alias("part"), "path", "page_id", "url", "html")
-        .mapInArrow(_read_pages, _PAGE)
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", F.col("kinds").isNotNull(), "path", "page_id", "url")
+        rows.mapInArrow(_read_pages(splits), _PAGE)
+        .repartition("part")
+        .sortWithinPartitions("part", "host", F.col("kinds").isNotNull(), "path", "page_id", "url")
         .mapInArrow(_difference, "page_id long, url string, text string")
     )

@@ -211,6 +211,14 @@ def test_page_text_drops_template_and_keeps_the_article(spark):
     assert {r.page_id: r.text for r in got} == {1: "A & B onetwo three four", 2: "first", 3: "", 4: "second", 5: "second"}
 
 
+def test_pages_of_a_large_host_meet_the_page_before(spark):
+    # Made-up pages: five at a time share a section line, which the first of them does not share with the page before.
+    pages = [(i, f"http://h/{i:04}", f"<div>Section {i // 5}</div><div>page {i}</div>") for i in range(1500)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in page_text.main_texts(frame).collect()}
+    assert got == {i: f"Section {i // 5} page {i}" if i and i % 5 == 0 else f"page {i}" for i in range(1500)}
+
+
 def test_repeated_rows_follow_their_copies(docs):
     copies = mixing.mix_sources(docs).select("row_key", "copies")
     assert repeat_rows(docs, copies).count() == copies.agg(F.sum("copies")).first()[0]
