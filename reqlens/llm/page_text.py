@@ -2,8 +2,8 @@
 
 Pages of a host that lie next to each other by URL path share a template. Their
 text lines are aligned by their longest common subsequence, and what both pages
-show is template and goes. The markup has the last word: lines of an article
-element stay, since articles may quote each other, and lines in navigation,
+show is template and goes. The markup is a check after it: shared lines of an
+article element stay, since articles may quote each other, and lines in navigation,
 forms, notices, adverts or comments go, since some differ on every page.
 """
 
@@ -201,8 +201,7 @@ def _main_text(row: tuple, neighbour: list[int] | None) -> tuple:
     shared = common_lines(_marks(marks), neighbour) if neighbour else set()
     texts = iter(zlib.decompress(lines).decode().split("\n"))
     shown = [(next(texts), place, kind) for place, kind in enumerate(kinds) if kind]
-    article = ARTICLE in kinds
-    return page, url, " ".join(t for t, place, kind in shown if kind == ARTICLE or not (article or place in shared))
+    return page, url, " ".join(t for t, place, kind in shown if kind == ARTICLE or place not in shared)
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

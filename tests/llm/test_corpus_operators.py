@@ -211,6 +211,14 @@ def test_page_text_drops_template_and_keeps_the_article(spark):
     assert {r.page_id: r.text for r in got} == {1: "A & B onetwo three four", 2: "first", 3: "", 4: "second", 5: "second"}
 
 
+def test_text_beside_an_article_element_stays(spark):
+    # Made-up pages: the body is in a div, and an article element holds a teaser only.
+    html = "<div>Our site</div><div>body {}</div><article>teaser {}</article><footer>{}</footer>"
+    pages = [(i, f"http://h/{i}", html.format(i, i, i)) for i in range(3)]
+    got = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"body {i} teaser {i}" for i in range(3)}
+
+
 def test_pages_of_a_large_host_meet_the_page_before(spark):
     # Made-up pages: five at a time share a section line, which the first of them does not share with the page before.
     pages = [(i, f"http://h/{i:04}", f"<div>Section {i // 5}</div><div>page {i}</div>") for i in range(1500)]
