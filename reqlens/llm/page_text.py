@@ -30,13 +30,13 @@ _PAGE = "host string, part int, path string, page_id long, url string, marks bin
 _RAW = "script|style|noscript|template|svg|iframe|object|title|textarea|select"
 # Elements that never hold main text.
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-# Words of a class, id or role that mark menus, notices, adverts and comments.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
+# Classes, ids and roles that mark menus, notices, adverts and comments: whole names, made of nothing but these words.
+_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
     r"|navigation|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe"
-    r"|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+    r"|contentinfo|complementary)"
 )
+_ASIDE_NAME = re.compile(rf"(?:(?:site|page|main)[_-])?{_WORD}(?:[_-]{_WORD})*", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _TOKEN = re.compile(
@@ -52,26 +52,38 @@ class Line(NamedTuple):
     kind: int
 
 
+class Place(NamedTuple):
+    """Where text stands: the number of the innermost element that marks it as template, or 0, and whether an article is open."""
+
+    aside: int = 0
+    in_article: bool = False
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _ASIDE or (name == "header" and not in_article):
         return True
-    return bool(attributes) and any(_ASIDE_NAMES.search("".join(found)) for found in _NAMED.findall(attributes))
+    names = (one for found in _NAMED.findall(attributes) for one in "".join(found).split())
+    return any(map(_ASIDE_NAME.fullmatch, names))
 
 
 def text_lines(html: str) -> list[Line]:
     """Text of every block of a page, in order, with white space made single and references decoded.
 
     A line is ``ARTICLE`` inside an article or main element, ``DROPPED`` inside
-    an element that never holds main text, and ``OPEN`` elsewhere.
+    an element that never holds main text, and ``OPEN`` elsewhere. No element that
+    holds the page's main element drops its text. Without a main element, the same
+    goes for the articles that stand in the fewest such elements.
     """
-    lines: list[Line] = []
-    stack: list[tuple[str, int]] = []
+    lines: list[tuple[str, Place]] = []
+    stack: list[tuple[str, Place]] = []
     words: list[str] = []
-    kind = OPEN
+    place = Place()
+    asides = [(0, 0)]  # for each number, the element around it and how many there are in all
+    best, holders = (True, len(html)), set[int]()
 
     def close_block() -> None:
         if text := " ".join(unescape("".join(words)).split()):
-            lines.append(Line(text, kind))
+            lines.append((text, place))
         words.clear()
 
     for token in _TOKEN.finditer(html):
@@ -89,25 +101,34 @@ def text_lines(html: str) -> list[Line]:
                 while stack[-1][0] != name:
                     stack.pop()
                 _, outer = stack.pop()
-                if outer != kind:
+                if outer != place:
                     close_block()
-                kind = outer
+                place = outer
         elif name not in _EMPTY and not token[4].endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":  # a new paragraph ends an open one
-                kind = stack.pop()[1]
-            inner = kind
-            if kind != DROPPED and name not in ("html", "body"):
-                if _is_aside(name, token[4], kind == ARTICLE):
-                    inner = DROPPED
-                elif name in ("article", "main"):
-                    inner = ARTICLE
-            if inner != kind:
+                place = stack.pop()[1]
+            inner = place
+            if name not in ("html", "body") and _is_aside(name, token[4], place.in_article):
+                inner = Place(len(asides), place.in_article)
+                asides.append((place.aside, asides[place.aside][1] + 1))
+            if name in ("article", "main"):
+                inner = Place(inner.aside, True)
+                rank = name != "main", asides[inner.aside][1]
+                if rank < best:
+                    best, holders = rank, set()
+                if rank == best:
+                    holders.add(inner.aside)
+            if inner != place:
                 close_block()
-            if inner != kind or name not in ("p", "li", "b", "i"):
-                stack.append((name, kind))
-            kind = inner
+            if inner != place or name not in ("p", "li", "b", "i"):
+                stack.append((name, place))
+            place = inner
     close_block()
-    return lines
+    for aside in list(holders):
+        while (aside := asides[aside][0]) not in holders and aside:
+            holders.add(aside)
+    holders.add(0)
+    return [Line(text, DROPPED if at.aside not in holders else ARTICLE if at.in_article else OPEN) for text, at in lines]
 
 
 def common_lines(a: list[int], b: list[int]) -> set[int]:

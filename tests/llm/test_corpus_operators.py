@@ -219,6 +219,15 @@ def test_text_beside_an_article_element_stays(spark):
     assert {r.page_id: r.text for r in got} == {i: f"body {i} teaser {i}" for i in range(3)}
 
 
+def test_names_of_wrappers_do_not_empty_a_page():
+    # Made-up pages: their text is in elements whose names or kinds could be taken for a menu or a form.
+    shown = lambda html: [line.text for line in page_text.text_lines(html) if line.kind]
+    assert shown("<div class='layout no-sidebar'>body</div><div class='wide sidebar'>menu</div>") == ["body"]
+    assert shown("<form><nav>menu</nav><article>body<div class='comments'><article>reply</article></div></article></form>") == ["body"]
+    assert shown("<div id='banner'>top<main>body</main></div><aside><article>teaser</article></aside>") == ["top", "body"]
+    assert shown("<article class='notice'>body</article><div class='cookie-notice'>consent</div>") == ["body"]
+
+
 def test_pages_of_a_large_host_meet_the_page_before(spark):
     # Made-up pages: five at a time share a section line, which the first of them does not share with the page before.
     pages = [(i, f"http://h/{i:04}", f"<div>Section {i // 5}</div><div>page {i}</div>") for i in range(1500)]
