@@ -1,9 +1,11 @@
 """Scoring texts with a gated recurrent language model.
 
 The probability of a word is factored: the recurrent network gives the
-probability of the word's class, and the counts of the whole training corpus
-give the word's probability within its class. The most frequent words are
-classes of their own; the other words share classes by their last two bytes.
+probability of the word's class, and then that of the word within its class.
+The most frequent words are classes of their own; the other words share classes
+by their last two bytes. In a shared class, the most frequent words are members
+of their own, and the rest is one member, which the counts of the whole training
+corpus divide among its words.
 
 Counts are gathered from every training document. The network is trained by
 truncated backpropagation in all tasks at once: each starts from common weights,
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from reqlens.llm.storage import row_key, stored
 from reqlens.llm.words import blocks, split_words
 
-HIDDEN, CLASSES, OWN = 16, 128, 64
+HIDDEN, CLASSES, OWN, MEMBERS = 16, 128, 64, 64
+SHARED = CLASSES - OWN
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
 END = np.uint64(1)
 LANES, WINDOW, FLUSH = 1024, 32, 4_000_000
+MEMBER_RATE = 20.0
 _SCORED = "row long, doc_id long, row_key long, held_out boolean, n_tokens long, known long, logs double, classes double, rare array<long>"
+_TRAINED = ", ".join(["at long", "seen long", *(f"w{k} double" for k in range(HIDDEN))])
 
 
 class Tokens:
@@ -103,8 +108,6 @@ class Vocabulary:
             counts[self.by_ending[ending]] += count
             types[self.by_ending[ending]] += number
         self.class_counts = counts
-        # Each class keeps room for one word that training never saw.
-        self.class_logs = np.log10(counts + SMOOTHING * (types + 1))
         order = np.argsort(frequent[:, 0])
         self.keys, self.logs = frequent[order, 0], np.log10(frequent[order, 2] + SMOOTHING)
         classes = self.by_ending[frequent[:, 1]]
@@ -112,38 +115,89 @@ class Vocabulary:
         rank = {key: n + 1 for n, key in enumerate(own[:, 0].tolist())}
         for n in range(min(len(frequent), OWN)):
             classes[n] = rank.get(int(frequent[n, 0]), classes[n])
-        self.classes = classes[order]
-
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class of every token, log10 of its smoothed count, and whether the count is known here."""
+        by_class = np.argsort(classes, kind="stable")
+        sizes = np.bincount(classes, minlength=CLASSES)
+        members = np.empty(len(classes), np.int64)
+        members[by_class] = np.arange(1, len(classes) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        members[(members >= MEMBERS) | (classes < OWN)] = 0
+        named = members > 0
+        self.member_counts = np.zeros((SHARED, MEMBERS))
+        self.member_counts[classes[named].astype(int) - OWN, members[named]] = frequent[named, 2]
+        # The rest of each class keeps room for one word that training never saw.
+        rest = counts[OWN:] - self.member_counts.sum(axis=1)
+        self.member_counts[:, 0] = rest + SMOOTHING * (types[OWN:] - (self.member_counts[:, 1:] > 0).sum(axis=1) + 1)
+        self.rest_logs = np.concatenate([np.zeros(OWN), np.log10(self.member_counts[:, 0])])
+        self.classes, self.members = classes[order], members[order].astype(np.uint8)
+
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Class and member of every token, log10 of its smoothed count, and whether the count is known here."""
         at = np.minimum(np.searchsorted(self.keys, tokens.keys), max(0, len(self.keys) - 1))
         here = self.keys[at] == tokens.keys if len(self.keys) else np.zeros(len(tokens.keys), bool)
         classes = np.where(tokens.keys == int(END), np.uint8(0), self.by_ending[tokens.endings])
-        logs = np.zeros(len(here))
-        classes[here], logs[here] = self.classes[at[here]], self.logs[at[here]]
-        return classes, logs, here
+        members, logs = np.zeros(len(here), np.uint8), np.zeros(len(here))
+        classes[here], members[here], logs[here] = self.classes[at[here]], self.members[at[here]], self.logs[at[here]]
+        return classes, members, logs, here
 
+    def counted(self, classes: np.ndarray, members: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """What to take from the tokens' ``logs`` to leave the part of their probability that counts give."""
+        return np.where((classes < OWN) | (members > 0), logs, self.rest_logs[classes])
 
-class Network:
-    """A gated recurrent unit over word classes, with a softmax over the next word's class."""
 
-    SHAPES = ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+class Blocks:
+    """Tokens of shared classes in blocks of one class each, for products with the class's own weights."""
+
+    def __init__(self, classes: np.ndarray, size: int):
+        self.at = np.flatnonzero(classes >= OWN)
+        self.at = self.at[np.argsort(classes[self.at], kind="stable")]
+        counts = np.bincount(classes[self.at].astype(int) - OWN, minlength=SHARED)
+        blocks = -(-counts // size)
+        self.owners = np.repeat(np.arange(SHARED), blocks)
+        shift = (np.cumsum(blocks) - blocks) * size - (np.cumsum(counts) - counts)
+        self.places = np.arange(len(self.at)) + np.repeat(shift, counts)
+        self.size = size
+
+    def fill(self, rows: np.ndarray) -> np.ndarray:
+        """The tokens' rows by block; places without a token are 0."""
+        out = np.zeros((len(self.owners) * self.size, rows.shape[1]), np.float32)
+        out[self.places] = rows[self.at]
+        return out.reshape(len(self.owners), self.size, rows.shape[1])
+
+
+class Network:
+    """A gated recurrent unit over word classes, with a softmax over the next word's class and one over its members."""
+
+    SHAPES = (
+        (CLASSES, 3 * HIDDEN),
+        (HIDDEN, 3 * HIDDEN),
+        (HIDDEN, CLASSES),
+        (CLASSES,),
+        (SHARED, HIDDEN, MEMBERS),
+        (SHARED, 1, MEMBERS),
+    )
 
     def __init__(self, flat: np.ndarray):
         edges = np.cumsum([0, *(int(np.prod(s)) for s in self.SHAPES)])
         self.flat = flat.astype(np.float32)
-        self.inputs, self.state, self.outputs, self.bias = (
+        self.inputs, self.state, self.outputs, self.bias, self.members, self.member_bias = (
             self.flat[a:b].reshape(s) for a, b, s in zip(edges[:-1], edges[1:], self.SHAPES, strict=True)
         )
 
     @classmethod
-    def new(cls, class_counts: np.ndarray, seed: int = 3) -> "Network":
-        """Random weights that at first give every class its share of the corpus."""
+    def new(cls, class_counts: np.ndarray, member_counts: np.ndarray, seed: int = 3) -> "Network":
+        """Random weights that at first give every class its share of the corpus, and every member its share of the class."""
         net = cls(np.random.default_rng(seed).normal(0, 0.2, sum(int(np.prod(s)) for s in cls.SHAPES)))
         net.outputs *= 0.1
         net.bias[:] = np.log((class_counts + SMOOTHING) / (class_counts + SMOOTHING).sum())
+        net.members[:] = 0
+        shares = member_counts / member_counts.sum(axis=1, keepdims=True)
+        net.member_bias[:, 0] = np.log(np.maximum(shares, 1e-30))  # members without a word stay at 0
         return net
 
+    def member_scores(self, states: np.ndarray, blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+        """States by block, and the scores of all members of their classes."""
+        states = blocks.fill(states)
+        return states, states @ self.members[blocks.owners] + self.member_bias[blocks.owners]
+
     def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
         given, kept = self.inputs[x], h @ self.state
         gates = np.tanh(0.5 * (given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])) * 0.5 + 0.5
@@ -151,8 +205,8 @@ class Network:
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
         return h + update * (new - h), update, reset, new, kept[:, 2 * HIDDEN :]
 
-    def score(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Sum of log10 probabilities of the classes of each text.
+    def score(self, classes: np.ndarray, members: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Sum of log10 probabilities of the classes and members of each text.
 
         Texts are laid end to end in lanes that run side by side. The state runs
         through a text from its first to its last token, window after window.
@@ -164,13 +218,14 @@ class Network:
         lanes.sort(key=lambda lane: (-lane[0], lane[1]))
         sizes = np.array([size for size, _, _ in lanes])
         firsts = np.cumsum(lengths) - lengths
-        grid = np.zeros((int(sizes[0]) + 1, len(lanes)), np.uint8)
+        grid, named = np.zeros((2, int(sizes[0]) + 1, len(lanes)), np.uint8)
         starts: dict[int, list[int]] = {}
         places = np.zeros((len(lengths), 2), np.int64)
         for lane, (_, _, held) in enumerate(lanes):
             at = 1
             for text in held:
                 grid[at : at + lengths[text], lane] = classes[firsts[text] : firsts[text] + lengths[text]]
+                named[at : at + lengths[text], lane] = members[firsts[text] : firsts[text] + lengths[text]]
                 places[text] = lane, at - 1
                 starts.setdefault(at - 1, []).append(lane)
                 at += int(lengths[text])
@@ -189,25 +244,37 @@ class Network:
                 right = scores[np.arange(len(scores)), grid[first + t + 1 : first + t + 5, :active].reshape(-1)[: len(scores)]]
                 np.exp(scores, out=scores)
                 logs[first + t : first + t + 4, :active] = (right - np.log(scores.sum(axis=1))).reshape(-1, active)
+            after = slice(first + 1, first + 1 + len(states))
+            blocks = Blocks(grid[after, :active].reshape(-1), 64)
+            scores = self.member_scores(states.reshape(-1, HIDDEN), blocks)[1].reshape(-1, MEMBERS)
+            right = scores[blocks.places, named[after, :active].reshape(-1)[blocks.at]]
+            np.exp(scores, out=scores)
+            within = np.zeros(len(states) * active, np.float32)
+            within[blocks.at] = right - np.log(scores.sum(axis=1))[blocks.places]
+            logs[first : first + len(states), :active] += within.reshape(-1, active)
         sums = np.vstack([np.zeros((1, len(lanes))), np.cumsum(logs, axis=0, dtype=np.float64)])
         lane, start = places.T
         return (sums[start + lengths, lane] - sums[start, lane]) / np.log(10)
 
-    def train(self, classes: np.ndarray, lanes: int = 64, window: int = 16, rate: float = 0.01) -> None:
+    def train(self, classes: np.ndarray, members: np.ndarray, lanes: int = 64, window: int = 16, rate: float = 0.01) -> None:
         """One pass over a stream of tokens by truncated backpropagation (Adam steps)."""
         lanes = max(1, min(lanes, len(classes) // (2 * window)))
         steps = (len(classes) - 1) // lanes
         xs = classes[: steps * lanes].reshape(lanes, steps).T
-        ys = classes[1 : steps * lanes + 1].reshape(lanes, steps).T
+        ys, ms = (x[1 : steps * lanes + 1].reshape(lanes, steps).T for x in (classes, members))
         h = np.zeros((lanes, HIDDEN), np.float32)
-        mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        dense = len(self.flat) - self.members.size - self.member_bias.size
+        mean, square = np.zeros((2, dense), np.float32)
         for n, first in enumerate(range(0, steps, window), 1):
-            gradient, h = self._gradient(xs[first : first + window], ys[first : first + window], h)
+            gradient, h = self._gradient(*(x[first : first + window] for x in (xs, ys, ms)), h)
+            # Most members are rare: their weights take plain steps, which do not grow while a word is away.
+            self.flat[dense:] -= MEMBER_RATE * gradient[dense:]
+            gradient = gradient[:dense]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            self.flat -= rate * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-6)
+            self.flat[:dense] -= rate * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-6)
 
-    def _gradient(self, xs: np.ndarray, ys: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gradient(self, xs: np.ndarray, ys: np.ndarray, ms: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         out = Network(np.zeros_like(self.flat))
         steps = []
         for x in xs:
@@ -217,12 +284,25 @@ class Network:
             h = after[0]
         states = np.concatenate([s[1] for s in steps])
         scores = states @ self.outputs + self.bias
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        scores /= scores.sum(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
         scores[np.arange(len(scores)), ys.reshape(-1)] -= 1
         scores /= len(scores)
         out.outputs[:], out.bias[:] = states.T @ scores, scores.sum(axis=0)
-        errors = (scores @ self.outputs.T).reshape(len(xs), -1, HIDDEN)
+        errors = scores @ self.outputs.T
+        blocks = Blocks(ys.reshape(-1), 16)
+        if len(blocks.at):
+            held, within = self.member_scores(states, blocks)
+            flat = np.exp(within, out=within).reshape(-1, MEMBERS)
+            used = np.zeros(len(flat), np.float32)
+            used[blocks.places] = 1 / len(states)
+            flat *= (used / (flat @ np.ones(MEMBERS, np.float32)))[:, None]
+            flat[blocks.places, ms.reshape(-1)[blocks.at]] -= np.float32(1 / len(states))
+            errors[blocks.at] += (within @ self.members[blocks.owners].transpose(0, 2, 1)).reshape(-1, HIDDEN)[blocks.places]
+            firsts = np.flatnonzero(np.diff(blocks.owners, prepend=-1))
+            out.members[blocks.owners[firsts]] = np.add.reduceat(held.transpose(0, 2, 1) @ within, firsts)
+            out.member_bias[blocks.owners[firsts]] = np.add.reduceat(np.ones((1, blocks.size), np.float32) @ within, firsts)
+        errors = errors.reshape(len(xs), -1, HIDDEN)
         later, given = np.zeros_like(h), [None] * len(xs)
         for t in range(len(xs) - 1, -1, -1):
             before, _, update, reset, new, kept = steps[t]
@@ -238,29 +318,28 @@ class Network:
         sorted_xs = xs.reshape(-1)[order]
         firsts = np.flatnonzero(np.diff(sorted_xs.astype(int), prepend=-1))
         out.inputs[sorted_xs[firsts]] = np.add.reduceat(np.concatenate(given)[order], firsts)
-        return np.clip(out.flat, -1, 1), h
+        return np.clip(out.flat, -1, 1, out=out.flat), h
 
 
 def _train(tables, weights: np.ndarray):
-    """Weights after a task's texts, and how many tokens it saw."""
+    """Weights after a task's texts, in rows and times the number of tokens it saw, and that number."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*tables.value)
-        net, seen, held = Network(weights), 0, [np.zeros(1, np.uint8)]
+        net, seen, held = Network(weights), 0, [np.zeros((2, 1), np.uint8)]
         for batch in batches:
             texts = _texts(batch.column(0))
-            held += [vocabulary.look_up(Tokens(texts[block]))[0] for block in blocks(texts)]
-            if sum(map(len, held)) > FLUSH:
-                net.train(stream := np.concatenate(held))
-                seen, held = seen + len(stream), [np.zeros(1, np.uint8)]
+            held += [np.stack(vocabulary.look_up(Tokens(texts[block]))[:2]) for block in blocks(texts)]
+            if sum(x.shape[1] for x in held) > FLUSH:
+                net.train(*(stream := np.concatenate(held, axis=1)))
+                seen, held = seen + stream.shape[1], [np.zeros((2, 1), np.uint8)]
         if len(held) > 1:
-            stream = np.concatenate(held)
-            net.train(stream)
-            seen += len(stream)
+            net.train(*(stream := np.concatenate(held, axis=1)))
+            seen += stream.shape[1]
         if seen:
-            values = [net.flat.astype(float)], [seen]
-            kinds = pa.list_(pa.float64()), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], ["weights", "seen"])
+            rows = net.flat.astype(float).reshape(-1, HIDDEN) * seen
+            columns = [np.arange(len(rows)), np.full(len(rows), seen), *rows.T]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [field.split()[0] for field in _TRAINED.split(", ")])
 
     return train
 
@@ -272,23 +351,23 @@ def _score(tables, weights: np.ndarray):
 
         def flush() -> pa.RecordBatch:
             columns = [pa.concat_arrays(c) for c in zip(*(h[0] for h in held), strict=True)]
-            classes, lengths = (np.concatenate([h[k] for h in held]) for k in (1, 2))
-            columns[-2] = pa.array(net.score(classes, lengths) - columns[-2].to_numpy())
+            classes, members, lengths = (np.concatenate([h[k] for h in held]) for k in (1, 2, 3))
+            columns[-2] = pa.array(net.score(classes, members, lengths) - columns[-2].to_numpy())
             return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _SCORED.split(", ")])
 
         for batch in batches:
             texts = _texts(batch.column(4))
             for block in blocks(texts):
                 tokens = Tokens(texts[block])
-                classes, logs, here = vocabulary.look_up(tokens)
+                classes, members, logs, here = vocabulary.look_up(tokens)
                 firsts = np.cumsum(tokens.lengths) - tokens.lengths
                 known = np.add.reduceat(here.astype(np.int64), firsts)
                 edges = np.concatenate([[0], np.cumsum(tokens.lengths - known)]).astype(np.int32)
                 rare = pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens.keys[~here]))
                 columns = [c[block] for c in batch.columns[:4]]
                 columns += [pa.array(tokens.lengths), pa.array(known), pa.array(np.add.reduceat(logs, firsts))]
-                columns += [pa.array(np.add.reduceat(vocabulary.class_logs[classes], firsts)), rare]
-                held.append((columns, classes, tokens.lengths))
+                columns += [pa.array(np.add.reduceat(vocabulary.counted(classes, members, logs), firsts)), rare]
+                held.append((columns, classes, members, tokens.lengths))
                 size += len(classes)
                 if size > FLUSH:
                     yield flush()
@@ -344,14 +423,15 @@ def score_texts(
     frequent = counts.filter(F.col("count") >= tokens / FREQUENT)
     endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*"))
     tables = _table(frequent), _table(endings)
-    weights = Network.new(Vocabulary(*tables).class_counts).flat
+    vocabulary = Vocabulary(*tables)
+    weights = Network.new(vocabulary.class_counts, vocabulary.member_counts).flat
     shared = docs.sparkSession.sparkContext.broadcast(tables)
     for turn in range(rounds):
         part = training.filter(F.pmod("row_key", F.lit(rounds)) == turn).select("text")
-        trained = part.mapInArrow(_train(shared, weights), "weights array<double>, seen long")
-        mean = trained.select("seen", F.posexplode("weights")).groupBy("pos").agg(F.sum(F.col("col") * F.col("seen")) / F.sum("seen"))
-        for at, value in mean.collect():  # one row for each weight of the network
-            weights[at] = value
+        trained = part.mapInArrow(_train(shared, weights), _TRAINED).groupBy("at")
+        mean = trained.agg(*(F.sum(f"w{k}") / F.sum("seen") for k in range(HIDDEN)))
+        for at, *values in mean.collect():  # the weights of the network, in rows
+            weights[at * HIDDEN : (at + 1) * HIDDEN] = values
     scored = stored(
         rows.select("row", "doc_id", "row_key", "held_out", "text").mapInArrow(_score(shared, weights), _SCORED),
         "language-model-scores",

@@ -138,6 +138,17 @@ def test_scores_beat_word_counts_and_base_is_exact(spark):
     assert sum(r.score for r in test) > sum(r.base_score for r in test)
 
 
+def test_words_of_one_class_depend_on_what_came_before(spark):
+    # Made-up texts: "mox" follows "left" and "nox" follows "right"; both end alike and are too rare for a class of their own.
+    others = " ".join(f"w{n}" for n in range(70))
+    rows = [(i, f"{others} {others} left mox right nox") for i in range(300)]
+    rows += [(1000, "left mox right nox"), (1001, "left nox right mox")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r for r in language_model.score_texts(frame, F.col("doc_id") >= 1000).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 0.01
+
+
 def test_network_reads_every_training_text_once(spark, monkeypatch):
     read, train = spark.sparkContext.accumulator(0), language_model._train
 
