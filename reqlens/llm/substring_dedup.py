@@ -1,10 +1,9 @@
-"""Removal of passages that occur earlier in the corpus, by partitioned suffix trees.
+"""Removal of passages that occur earlier in the corpus, by hashes of 20-word windows.
 
-Every word starts a suffix of its document. Two suffixes that agree in their
-first 20 words pass through the same node of the corpus's suffix tree at that
-depth, and a node with several suffixes is a repeated passage. The tree is never
-built whole: a hash of a suffix's leading words says which subtree holds it, and
-each task works on the subtrees of its own hashes.
+Every word starts a suffix of its document. No suffix tree is built: suffixes are
+grouped by a 64-bit hash of their first 20 words, called their node, and a node
+with several suffixes is a repeated passage. Equal hashes count as equal words.
+Each task works on the nodes that the hash deals to it.
 
 Most suffixes share no such node with another one and are never sent anywhere.
 Each window of 20 words is known by the smallest hash of the ten-word runs in
