@@ -33,10 +33,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    found = near_duplicates(docs).filter("kept")
-    # Documents without an id are no group, and one of those that repeat their group's id stays.
-    group = F.when(F.col("component_id").isNull(), F.col("row_key")).otherwise(F.col("component_id"))
-    kept = found.groupBy(F.col("component_id").isNull(), group).agg(F.min("row_key").alias("row_key"))
+    # The document that lends the group its id stays, and of several such rows the one with the smallest key.
+    kept = near_duplicates(docs).groupBy("component_key").agg(F.min(F.struct(~F.col("kept"), "row_key")).alias("first"))
+    kept = kept.select("first.row_key")
     return repeat_rows(docs, kept.select("row_key", F.lit(1).alias("copies")))
 
 

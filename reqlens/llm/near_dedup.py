@@ -182,8 +182,9 @@ def near_duplicates(
 
     Returns a row for every input row: ``doc_id``, ``n_shingles`` (size of the
     set), ``component_id`` (the smallest id that links reach), ``kept`` (the id
-    equals the component's) and ``row_key``, a hash of id and text. Words are runs of bytes other than ASCII white
-    space, with A-Z in lower case. A text of fewer than five words is one
+    equals the component's), ``row_key``, a hash of id and text, and
+    ``component_key``, which tells components apart whatever their ids. Words are
+    runs of bytes other than ASCII white space, with A-Z in lower case. A text of fewer than five words is one
     shingle; a null text or one without words has none and links with nothing.
     Rows without an id never lend a component their id.
     """
@@ -256,12 +257,13 @@ def near_duplicates(
     )
     return (
         sketches.select("doc_id", "row_key", "n_shingles", "node")
-        .join(named.select("node", "component_id"), "node", "left")
+        .join(named.select("node", "component", "component_id"), "node", "left")
         .select(
             "doc_id",
             "n_shingles",
             F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
             "row_key",
+            F.coalesce("component", F.col("row_key").cast("string").cast("binary")).alias("component_key"),
         )
         .select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )

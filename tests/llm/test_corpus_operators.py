@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reqlens.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, page_text, sharding
 from reqlens.llm import substring_dedup, vector_search
 from reqlens.llm.storage import repeat_rows
@@ -79,6 +80,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert _sorted(got) == _sorted((i, len(s), least[p]) for (i, s), p in zip(sets, part))
 
 
+def test_one_of_each_near_group_stays_whatever_the_ids(spark):
+    # Made-up texts: two unrelated ones share an id, and two near copies have none.
+    texts = [" ".join(f"{k}{n}" for n in range(60)) for k in "abc"]
+    rows = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, f"{texts[2]} end")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text[0] for r in kept) == ["a", "b", "c"]
+
+
 def test_repeated_windows_leave_their_first_place(docs):
     seen, expected = set(), []
     for i, t, *_ in sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None)):
