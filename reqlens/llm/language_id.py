@@ -1,6 +1,6 @@
 """Language identification by sparse logistic regression on character n-grams.
 
-Texts are TF-IDF vectors of hashed n-grams of one to three UTF-8 bytes of the
+Texts are TF-IDF vectors of hashed n-grams of one to three characters of the
 lower-case text. The document frequencies come from all training documents. A
 multinomial logistic regression is fitted on a bounded sample of each language
 with the follow-the-regularised-leader rule, whose elastic-net penalty keeps the
@@ -26,12 +26,12 @@ PART = 1 << 20
 
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of a text: distinct features and their counts. Long texts are counted in parts."""
-    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
     counts = np.zeros(FEATURES, np.int64)
     for start in range(0, len(data), PART):
-        one = data[start : start + PART + 2].astype(np.uint32)
-        two = one[:-1] * np.uint32(257) + one[1:]
-        three = two[:-1] * np.uint32(263) + one[2:]
+        one = data[start : start + PART + 2]
+        two = one[:-1] * np.uint32(16777619) + one[1:]
+        three = two[:-1] * np.uint32(16777619) + one[2:]
         for n, grams in enumerate((one[:PART], two[:PART], three[:PART])):
             slots = (grams * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(17)
             counts += np.bincount(slots, minlength=FEATURES)

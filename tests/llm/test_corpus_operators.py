@@ -205,6 +205,10 @@ def test_languages_of_held_out_texts(spark):
     assert [got[i].lang_pred for i in (150, 151, 152)] == ["und", "und", "a"]
 
 
+def test_language_features_are_runs_of_characters():
+    assert language_id.features("कखग")[1].sum() == 5 + 4 + 3  # with a space on either side
+
+
 def test_nearest_vectors_match_all_products(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, v) for i, v in enumerate(draw.normal(0, 0.3, (300, 8)).tolist())]
