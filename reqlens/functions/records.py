@@ -32,6 +32,8 @@ def _col(c) -> Column:
 
 
 END_MARK = "\u241cend of the records\u241c"
+# Spark's parser takes single quotes, NaN and Infinity by default; they are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -41,7 +43,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def _marked_elements(text: Column) -> Column:
     """Elements of a JSON array whose last one is the end mark, without it; null for any other text."""
-    parsed = F.from_json(text, "array<variant>")
+    parsed = F.from_json(text, "array<variant>", STRICT_JSON)
     last = lambda elements: F.try_variant_get(F.element_at(elements, -1), "$", "string")
     # The one-element array binds the parsed value, so the text is parsed once.
     return F.transform(

@@ -8,7 +8,7 @@ keeps repeated values under other offsets, and sets undecodable values apart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.functions import record_message_value, utf8_json_variant
+from reqlens.functions import iso_text, record_message_value, utf8_json_variant
 from reqlens.functions.records import allow_repeated_keys, record_struct, struct_columns
 from reqlens.operators.binding import with_bound
 from reqlens.schema import LOG_FIELDS
@@ -16,14 +16,21 @@ from reqlens.schema import LOG_FIELDS
 TOPIC = "api-logs"
 
 
-def encode_messages(raw: DataFrame) -> DataFrame:
-    """One keyless message value per record: UTF-8 JSON with all seven fields (nulls kept)."""
-    return raw.select(record_message_value().alias("value"))
+def with_text_time(logs: DataFrame) -> DataFrame:
+    """The records with their time as text; parsed times are written as ISO-8601 in UTC."""
+    if logs.schema["timestamp"].dataType.typeName() == "timestamp":
+        return logs.withColumn("timestamp", iso_text("timestamp"))
+    return logs
+
+
+def encode_messages(logs: DataFrame) -> DataFrame:
+    """One keyless message value per record, raw or parsed: UTF-8 JSON with all seven fields (nulls kept)."""
+    return with_text_time(logs).select(record_message_value().alias("value"))
 
 
 def publishable_messages(raw: DataFrame, topic: str = TOPIC) -> DataFrame:
     """The rows a Kafka sink takes: a null key, the JSON value and the topic name."""
-    return raw.select(
+    return with_text_time(raw).select(
         F.lit(None).cast("binary").alias("key"),
         record_message_value().alias("value"),
         F.lit(topic).alias("topic"),

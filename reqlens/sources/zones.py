@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reqlens.operators.messages import with_text_time
 from reqlens.schema import BINARY_FILE, RAW_LOG, SUMMARY
 
 
@@ -97,8 +98,8 @@ def write_partitioned_json(df: DataFrame, path: str, by: str = "batch_id", rebal
 
 
 def write_raw_logs(logs: DataFrame, root: str, batch_id: str | None = None) -> None:
-    """Land raw records as JSON under ``raw/``, one folder per batch id."""
-    df = _with_batch(logs, batch_id).select("batch_id", *RAW_LOG.fieldNames())
+    """Land records, raw or parsed, as JSON under ``raw/``, one folder per batch id."""
+    df = _with_batch(with_text_time(logs), batch_id).select("batch_id", *RAW_LOG.fieldNames())
     write_partitioned_json(df, zone(root, "raw"))
 
 

@@ -162,12 +162,15 @@ def test_record_decoding(spark):
         b'{"endpoint": "/a"}{"endpoint": "/b"}',
         b'{"endpoint": "/a"},{"endpoint": "/b"}',
         b'{"endpoint": "/first", "endpoint": "/last"}',
+        b"{'endpoint': '/a'}",
+        b'{"response_time_ms": NaN}',
+        b'{"x": -Infinity}',
     ]
     allow_repeated_keys(spark)
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in values], "value binary")
     v = utf8_json_variant("value")
     rows = df.select(is_object(v).alias("ok"), *record_columns(v)).collect()
-    assert [r.ok for r in rows] == [True, True, True, False, False, False, False, False, False, True] + [False] * 3 + [True]
+    assert [r.ok for r in rows] == [True, True, True, False, False, False, False, False, False, True] + [False] * 3 + [True] + [False] * 3
     assert tuple(rows[0])[1:] == ("2026-03-01T00:00:00", "/x", "GET", 200, 12, "10.0.0.1", "req_1")
     assert tuple(rows[1])[1:] == (None,) * 7
     assert rows[2].endpoint is None

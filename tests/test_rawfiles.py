@@ -39,6 +39,8 @@ def test_layouts(spark):
         _row("after", "v1", json.dumps([_rec("/g")]) + " xyz"),
         _row("two", "v1", json.dumps([_rec("/h")]) + json.dumps([_rec("/h")])),
         _row("again", "v1", '[{"endpoint": "/i", "endpoint": "/j"}]'),
+        _row("quotes", "v1", "[{'endpoint': '/k'}]"),
+        _row("numbers", "v1", '{"response_time_ms": Infinity}'),
         ("s3a://bucket/raw/", "v0", T0, 0, ""),
         ("s3a://bucket/other/logs_x.json", "v1", T0, 2, "[]"),
     ]
@@ -48,7 +50,7 @@ def test_layouts(spark):
         records[r.batch_id] = records.get(r.batch_id, 0) + 1
     assert records == {"array": 2, "lines": 2, "one": 1, "pretty": 1, "again": 1}
     bad = sorted(r.batch_id for r in RF.raw_file_quarantine(files).collect())
-    assert bad == ["after", "cut", "mixed", "scalar", "two"]
+    assert bad == ["after", "cut", "mixed", "numbers", "quotes", "scalar", "two"]
 
 
 def test_current_version_wins(spark):

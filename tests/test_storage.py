@@ -157,3 +157,12 @@ def test_encode_then_decode_is_identity(spark, records):
     raw = spark.createDataFrame(records, RAW_LOG)
     back = M.message_roundtrip(raw)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+
+def test_parsed_times_are_encoded_to_the_microsecond(spark, scratch):
+    parsed = R.parse_timestamps(_raw(spark))
+    assert R.parse_timestamps(M.message_roundtrip(parsed)).exceptAll(parsed.drop("batch_id")).isEmpty()
+    Z.write_raw_logs(parsed, scratch)
+    times = {r.timestamp for r in Z.read_raw_logs(spark, scratch).collect()}
+    assert "2026-03-01T00:00:00.123456" in times and None in times
+    assert R.parse_timestamps(Z.read_raw_logs(spark, scratch)).exceptAll(parsed).isEmpty()
