@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, page_text, sharding
-from reqlens.llm import substring_dedup, vector_search
+from reqlens.llm import simhash_dedup, substring_dedup, token_alignment, vector_search
 from reqlens.sources.tables import table_path
 
 
@@ -81,3 +81,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 4) == 2
     found = language_id.identify_languages(docs, ~held_out, carry=["doc_id"]).select("row.doc_id", "lang_pred", "score")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the component that close fingerprints link it to."""
+    return simhash_dedup.simhash_duplicates(_table(spark, folder, "documents")).drop("row_key")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how the tokens of two tokenizers are linked, and how common the links are."""
+    index = token_alignment.index_documents(_table(spark, folder, "documents"))
+    return token_alignment.align_documents(index).drop("row_key")
