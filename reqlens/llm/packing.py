@@ -19,11 +19,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tiktoken import registry
 
-from reqlens.llm.storage import row_key, stored
+from reqlens.llm.storage import kept, row_key, stored
 
 SEQUENCE = 2048
 PER_PARTITION = 50_000
@@ -33,6 +33,8 @@ _PIECE = "row_key long, doc_id long, piece int, start long, length long, ids_crc
 _PLACED = _PIECE + ", sequence_id long, offset long, room long, gap long"
 # How the vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 100_000
+_long_space = re.compile(rf"\s{{{LONG_SPACE}}}").search
 _near_space = re.compile(r"\s | \s").search
 
 
@@ -50,14 +52,35 @@ def read_vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(map(letters.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}, special
 
 
+class ByteLevel:
+    """Encodes texts as a byte-level BPE tokenizer file says, special tokens spelled out in them too if wanted."""
+
+    def __init__(self, tokenizer: str, special: bool = True):
+        self.content = tokenizer
+        self.ranks, self.special = read_vocabulary(tokenizer)
+        self.special = self.special if special else {}
+        name = f"{__name__}-{zlib.crc32(tokenizer.encode())}"
+        self.fast = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
+        self.slow = None
+
+    def encode(self, text: str) -> list[int]:
+        # The pattern of the fast encoder fails on hundreds of thousands of white-space characters in a row.
+        if len(text) < LONG_SPACE or not _long_space(text):
+            return self.fast.encode(text, allowed_special="all") if self.special else self.fast.encode_ordinary(text)
+        if self.slow is None:
+            self.slow = tokenizers.Tokenizer.from_str(self.content)
+            self.slow.encode_special_tokens = not self.special
+        return self.slow.encode(text, add_special_tokens=False).ids
+
+
 class SpacedWords(dict):
     """Ids of words with a space before them, as little-endian 32-bit integers, filled in as they are asked for."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: ByteLevel):
         self.encode = encoding.encode
 
     def ids(self, text: str) -> bytes:
-        ids = array("I", self.encode(text, allowed_special="all"))
+        ids = array("I", self.encode(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -80,14 +103,7 @@ class SpacedWords(dict):
 
 def token_ids(tokenizer: str) -> SpacedWords:
     """The words known to this process for a tokenizer file's content; later tasks go on with them."""
-    name = f"{__name__}-{zlib.crc32(tokenizer.encode())}"
-    encoding = registry.ENCODINGS.get(name)
-    if encoding is None:
-        ranks, special = read_vocabulary(tokenizer)
-        encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        encoding.spaced_words = SpacedWords(encoding)
-        registry.ENCODINGS[name] = encoding
-    return encoding.spaced_words
+    return kept(f"words-{zlib.crc32(tokenizer.encode())}", lambda: SpacedWords(ByteLevel(tokenizer)))
 
 
 def cut(ids: bytes, longest: int = SEQUENCE) -> Iterator[tuple[int, int, int, int]]:

@@ -1,5 +1,9 @@
 """Intermediate tables in the session's shared checkpoint folder, and bounded membership filters."""
 
+import sys
+from collections.abc import Callable, Hashable
+from types import ModuleType
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,3 +85,14 @@ def passes(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Whether each slot of :func:`filter_slot` is set."""
     at = np.asarray(slots, np.int64) - 1
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def kept(key: Hashable, make: Callable):
+    """The value that ``make`` returns, kept in this Python process for later tasks.
+
+    Tasks receive their functions by value, so a module's own variables begin anew with every task.
+    """
+    values = vars(sys.modules.setdefault("corpus_values", ModuleType("corpus_values")))
+    if key not in values:
+        values[key] = make()
+    return values[key]

@@ -16,9 +16,10 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from reqlens.llm.packing import read_vocabulary
-from reqlens.llm.storage import row_key, shared, stored
+from reqlens.llm.packing import ByteLevel
+from reqlens.llm.storage import kept, row_key, shared, stored
 
 BLOCK_BYTES = 8 << 20
 BLOCK_DOCUMENTS = 1 << 14
-KNOWN_BYTES = 64 << 20
+KNOWN_BYTES = 128 << 20
 # Bits of an id in a pair's number, and of a document's number in its block.
 _ID_BITS, _SLOT_BITS = 20, 16
 _LONGS = ("block", "doc_id", "row_key", "n_a", "n_b", "n_groups", "pair", "documents")
@@ -48,12 +48,22 @@ _word_start = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _byte_piece = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
 
 
-def common_groups(a: list[int], b: list[int]) -> list[tuple[slice, slice]]:
-    """Slices of two token lists between the offsets where tokens of both end, from the tokens' lengths."""
-    ends_a, ends_b = list(accumulate(a)), list(accumulate(b))
-    common = set(ends_a).intersection(ends_b)
-    cuts_a, cuts_b = ([0, *(i for i, end in enumerate(ends, 1) if end in common)] for ends in (ends_a, ends_b))
-    return [(slice(*x), slice(*y)) for x, y in zip(pairwise(cuts_a), pairwise(cuts_b), strict=True)]
+def common_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Bounds of the groups of two token lists, from the tokens' lengths, which add up to the same on both sides."""
+    i = j = 0
+    while i < len(a):
+        start, other, ahead = i, j, a[i] - b[j]
+        i, j = i + 1, j + 1
+        while ahead:
+            if ahead < 0:
+                ahead, i = ahead + a[i], i + 1
+            else:
+                ahead, j = ahead - b[j], j + 1
+        yield start, i, other, j
+
+
+def _counted(ids: list[int]) -> Iterable[tuple[int, int]]:
+    return Counter(ids).items() if len(ids) > 8 else [(i, 1) for i in ids]
 
 
 class Aligner:
@@ -64,10 +74,8 @@ class Aligner:
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        vocabulary, special = read_vocabulary(byte_level)
-        self.first_bytes = {i: len(t) for t, i in vocabulary.items()}
+        self.first = ByteLevel(byte_level, special=False)
+        self.first_bytes = {i: len(t) for t, i in self.first.ranks.items()}
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         self.second_bytes = [
@@ -84,52 +92,54 @@ class Aligner:
         self.times: list[bytes] = []
         self.size = 0
 
-    def number(self, word: str) -> int:
-        """Number of a word. One that begins with neither a space nor a line feed has a space before it."""
-        found = self.numbers.get(word)
-        return self._align(word) if found is None else found
-
-    def _align(self, word: str) -> int:
-        full = word if word.startswith((" ", "\n")) else f" {word}"
-        a = self.first.encode(full, add_special_tokens=False).ids
+    def learn(self, words: list[str]) -> None:
+        """Align words. One that begins with neither a space nor a line feed has a space before it."""
+        full = [word if word[0] in " \n" else f" {word}" for word in words]
         # The second tokenizer puts a space first, which is a token of its own before a line feed.
-        b = self.second.encode(full)[1:] if full.startswith("\n") else self.second.encode(full[1:])
+        seconds = self.second.encode([text if text[0] == "\n" else text[1:] for text in full], num_threads=1)
+        for word, text, b in zip(words, full, seconds, strict=True):
+            self.numbers[word] = len(self.texts)
+            self._add(text, self.first.encode(text), b[1:] if text[0] == "\n" else b)
+
+    def _add(self, text: str, a: list[int], b: list[int]) -> None:
         parts = [self.second_bytes[i] for i in b]
-        same = b"".join(parts) == full.encode()
-        groups = common_groups([self.first_bytes[i] for i in a], list(map(len, parts))) if same else []
-        text, linked = [], Counter()
-        for x, y in groups:
-            text.append(f"{','.join(map(str, a[x]))}|{','.join(map(str, b[y]))}")
-            other = Counter(b[y])
-            for i, n in Counter(a[x]).items():
-                for j, m in other.items():
-                    linked[i << _ID_BITS | j] += n * m
-        self.numbers[word] = number = len(self.texts)
-        self.texts.append(";".join(text))
+        same = b"".join(parts) == text.encode()
+        groups, linked = [], {}
+        for i, j, k, m in common_groups([self.first_bytes[i] for i in a], list(map(len, parts))) if same else ():
+            if j - i == m - k == 1:
+                groups.append(f"{a[i]}|{b[k]}")
+                pair = a[i] << _ID_BITS | b[k]
+                linked[pair] = linked.get(pair, 0) + 1
+                continue
+            groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
+            others = _counted(b[k:m])
+            for x, n in _counted(a[i:j]):
+                for y, times in others:
+                    pair = x << _ID_BITS | y
+                    linked[pair] = linked.get(pair, 0) + n * times
+        self.texts.append(";".join(groups))
         self.counts.append((len(a), len(b), len(groups), int(not same)))
-        self.pairs.append(np.array(list(linked), np.int64).tobytes())
-        self.times.append(np.array(list(linked.values()), np.int64).tobytes())
-        self.size += 100 + len(word) + len(self.texts[-1]) + 16 * len(linked)
-        return number
+        self.pairs.append(array("q", linked).tobytes())
+        self.times.append(array("q", linked.values()).tobytes())
+        self.size += 100 + len(text) + len(self.texts[-1]) + 16 * len(linked)
 
-    def words(self, text: str) -> list[int]:
-        """Numbers of the words of a text."""
-        if _odd_space(text):
-            words = _word_start.split(f" {text}")
-        else:
-            words = text.replace("\n", " \n").split(" ")
-        return list(map(self.number, words))
+    def align(self, texts: list[str | None]) -> list[list[int]]:
+        """Numbers of the words of each text."""
+        found = [split_words(text) if text else [] for text in texts]
+        self.learn(list({word for words in found for word in words}.difference(self.numbers)))
+        return [list(map(self.numbers.__getitem__, words)) for words in found]
 
 
-_aligners: dict[int, Aligner] = {}
+def split_words(text: str) -> list[str]:
+    """Parts of a text that both tokenizers encode by themselves."""
+    if _odd_space(text):
+        return _word_start.split(f" {text}")
+    return text.replace("\n", " \n").split(" ")
 
 
 def aligner(byte_level: str, pieces: bytes) -> Aligner:
     """The aligner of this process for the contents of two tokenizer files; later tasks go on with its words."""
-    key = zlib.crc32(pieces, zlib.crc32(byte_level.encode()))
-    if key not in _aligners:
-        _aligners[key] = Aligner(byte_level, pieces)
-    return _aligners[key]
+    return kept(f"aligner-{zlib.crc32(pieces, zlib.crc32(byte_level.encode()))}", lambda: Aligner(byte_level, pieces))
 
 
 def _batch(**columns) -> pa.RecordBatch:
@@ -161,7 +171,7 @@ def _bitmaps(block: int, plane: int, pairs: np.ndarray, slots: np.ndarray, size:
 def _align_block(tool: Aligner, block: int, ids: pa.Array, keys: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
     if tool.size > KNOWN_BYTES:
         tool.forget()
-    words = [tool.words(text) if text else [] for text in texts]
+    words = tool.align(texts)
     bad = {i for i, (*_, wrong) in enumerate(tool.counts) if wrong}
     words = [w if bad.isdisjoint(w) else [] for w in words]
     hashes = [hashlib.sha256(";".join([tool.texts[i] for i in w]).encode()).hexdigest() if w else "" for w in words]

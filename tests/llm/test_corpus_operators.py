@@ -1,12 +1,16 @@
 """Corpus operators on small made-up texts, against plain restatements of their results."""
 
 import hashlib
+import os
 import random
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reqlens.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, page_text, sharding
@@ -112,16 +116,21 @@ def test_packing_places_every_token_once(docs):
     for pieces in sequences.values():
         edges = [0, *np.cumsum([length for _, length in sorted(pieces)]).tolist()]
         assert [at for at, _ in sorted(pieces)] == edges[:-1] and edges[-1] <= 256
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        whole = Tokenizer.from_str(file.read())
+    expected = []
+    for doc, text, *_ in ROWS:
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        edges = [0, *range(len(ids) % 256 or 256, len(ids) + 1, 256)]
+        for n, (a, b) in enumerate(pairwise(edges)):
+            expected.append((doc, n, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())))
+    assert _sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in placed) == _sorted(expected)
     lengths = np.array([r.length for r in placed])
     assert packing.fewest_bins(lengths, 256) <= len(sequences) <= 1.05 * packing.fewest_bins(lengths, 256) + 1
     assert all(len(set(x)) == 1 for x in documents.values())
 
 
 def test_word_by_word_ids_match_the_tokenizer():
-    import os
-
-    from tokenizers import Tokenizer
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
     whole = Tokenizer.from_str(content)
@@ -129,6 +138,9 @@ def test_word_by_word_ids_match_the_tokenizer():
     for _ in range(2000):
         text = "".join(draw.choices([*" \t\n\xa0'sab1.é中<|>", "<|endoftext|>"], k=draw.randint(0, 30)))
         assert ids.of(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    # Made-up text with far more white space than the fast encoder's pattern can take.
+    text = f"a{' ' * 2_000_000}b <|endoftext|>"
+    assert ids.of(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_scores_beat_word_counts_and_base_is_exact(spark):
