@@ -79,9 +79,23 @@ def _part(totals: DataFrame, gid: int) -> DataFrame:
     return totals.filter(F.col("gid") == F.lit(gid))
 
 
+def merged_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Request totals of separate parts of the log, added up by ``keys``."""
+    return totals.groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("n", "errors", "rt_sum", "rt_count")),
+        F.max("rt_max").alias("rt_max"),
+        F.min("rt_min").alias("rt_min"),
+    )
+
+
 def analytics_reports(logs: DataFrame) -> dict:
-    """The six SQL analytics reports from one checkpointed grouped aggregate."""
-    totals = _checkpointed(grouped_totals(logs))
+    """The six SQL analytics reports from one grouped aggregate."""
+    return analytics_reports_of(grouped_totals(logs))
+
+
+def analytics_reports_of(totals: DataFrame) -> dict:
+    """:func:`analytics_reports` from :func:`grouped_totals`, which is checkpointed first."""
+    totals = _checkpointed(totals)
     endpoints = _part(totals, BY_ENDPOINT)
     statuses = _part(totals, BY_STATUS).select("status_code", F.col("n").alias("count"))
     overall = statuses.agg(

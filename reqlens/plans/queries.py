@@ -21,6 +21,7 @@ from reqlens.session import new_run_dir
 from reqlens.sources import tables as T
 from reqlens.sources.topic import publish_logs, read_topic
 from reqlens.sources.zones import zone
+from reqlens.streaming import alert_path
 from reqlens.streaming import jobs as SJ
 from reqlens.sources.zones import write_raw_logs
 from reqlens.streaming.sources import message_stream, raw_file_version_stream, raw_zone_changes
@@ -398,3 +399,9 @@ def incremental_raw_zone_alerts(spark: SparkSession, root: str) -> DataFrame:
     run, _, checkpoint = _stream_dirs(spark, "incremental_raw_zone_alerts")
     write_raw_logs(T.request_logs(spark, root), run)
     return SJ.run_incremental(raw_zone_changes(spark, run), run, checkpoint)
+
+
+def topic_to_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole path from the topic to alerts and analytics reports, with one ledger row per hourly batch."""
+    run, _, checkpoint = _stream_dirs(spark, "topic_to_alerts_job")
+    return alert_path.topic_to_alerts(_messages_stream(spark, root), run, checkpoint)

@@ -30,7 +30,8 @@ from reqlens.schema import LOG_FIELDS, RAW_LOG, SUMMARY
 from reqlens.sources.zones import read_raw_logs, read_summaries, write_partitioned_json, write_summaries, zone
 
 
-def _run(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+def run_stream(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+    """Start a stream; with ``available_now`` it takes all data there is and ends before this returns."""
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -46,7 +47,8 @@ def _overwrite_partition(df: DataFrame, path: str, *by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def _read_or_empty(spark, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def stored_or_empty(spark, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Files under ``path``; no rows when nothing was stored there yet."""
     try:
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
@@ -57,7 +59,7 @@ def _read_or_empty(spark, path: str, schema: T.StructType, fmt: str = "parquet")
 
 def _read_sink(spark, out: str, schema: T.StructType) -> DataFrame:
     """Rows committed by a file sink; empty with the stream's schema before any commit."""
-    return _read_or_empty(spark, out, schema)
+    return stored_or_empty(spark, out, schema)
 
 
 # --- topic to raw zone --------------------------------------------------------------
@@ -112,19 +114,19 @@ def topic_ingest(stream: DataFrame, root: str, checkpoint: str, **trigger) -> Da
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(land), checkpoint, **trigger)
+    run_stream(stream.writeStream.foreachBatch(land), checkpoint, **trigger)
     return landed_records(stream.sparkSession, root)
 
 
 def landed_records(spark, root: str) -> DataFrame:
     """Records the topic ingest has landed: partition, offset and the seven fields."""
-    landed = _read_or_empty(spark, zone(root, "raw"), LANDED, "json")
+    landed = stored_or_empty(spark, zone(root, "raw"), LANDED, "json")
     return landed.select("partition", "offset", *LOG_FIELDS)
 
 
 def quarantined_messages(spark, root: str) -> DataFrame:
     """Messages the topic ingest could not decode: partition, offset and value."""
-    return _read_or_empty(spark, zone(root, "quarantine"), QUARANTINE).select(
+    return stored_or_empty(spark, zone(root, "quarantine"), QUARANTINE).select(
         "partition", "offset", "value"
     )
 
@@ -155,7 +157,7 @@ def hourly_stream_summary(
         F.col("window.start").alias("window_start"), "endpoint", *stored_summary_columns()
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", out)
-    _run(writer, checkpoint, **trigger)
+    run_stream(writer, checkpoint, **trigger)
     return _read_sink(stream.sparkSession, out, rows.schema)
 
 
@@ -199,13 +201,13 @@ def streaming_endpoint_totals(stream: DataFrame, out: str, checkpoint: str, **tr
         )
         _overwrite_partition(totals.withColumn("epoch", F.lit(epoch_id).cast("long")), zone(out, "totals"), "epoch")
 
-    _run(decode_messages(stream).writeStream.foreachBatch(store), checkpoint, **trigger)
+    run_stream(decode_messages(stream).writeStream.foreachBatch(store), checkpoint, **trigger)
     return current_endpoint_totals(stream.sparkSession, out)
 
 
 def current_endpoint_totals(spark, out: str) -> DataFrame:
     """Totals per endpoint over all stored micro-batches, as the endpoint stats report."""
-    stored = _read_or_empty(spark, zone(out, "totals"), _TOTALS)
+    stored = stored_or_empty(spark, zone(out, "totals"), _TOTALS)
     totals = stored.groupBy("endpoint").agg(*(F.sum(c).alias(c) for c in ("n", "errors", "rt_sum", "rt_count")))
     return totals.select(
         "endpoint",
@@ -231,7 +233,7 @@ def slow_requests_stream(
         "status_code",
         "response_time_ms",
     )
-    _run(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
+    run_stream(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
     return _read_sink(stream.sparkSession, out, rows.schema)
 
 
@@ -241,7 +243,7 @@ def slow_requests_stream(
 def stream_raw_files(stream: DataFrame, out: str, checkpoint: str, **trigger) -> DataFrame:
     """Records of every newly landed raw batch file version, with batch and version id."""
     records = file_records(batch_files(stream), keep=("batch_id", "version_id"))
-    _run(records.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
+    run_stream(records.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **trigger)
     return _read_sink(stream.sparkSession, out, records.schema)
 
 
@@ -287,7 +289,7 @@ def incremental_batch_summaries(stream: DataFrame, root: str, checkpoint: str, *
     def process(batch: DataFrame, epoch_id: int) -> None:
         files = batch_files(batch)
         newest = current_raw_versions(files)
-        earlier = _read_or_empty(spark, versions_path, _VERSIONS).filter(F.col("epoch") < epoch_id)
+        earlier = stored_or_empty(spark, versions_path, _VERSIONS).filter(F.col("epoch") < epoch_id)
         known = earlier.groupBy("path").agg(F.max(F.struct("last_modified", "version_id")).alias("k"))
         fresh = newest.join(known, "path", "left").filter(
             F.col("k").isNull()
@@ -308,11 +310,11 @@ def incremental_batch_summaries(stream: DataFrame, root: str, checkpoint: str, *
         finally:
             taken.unpersist()
 
-    _run(stream.writeStream.foreachBatch(process), checkpoint, **trigger)
+    run_stream(stream.writeStream.foreachBatch(process), checkpoint, **trigger)
 
 
 def _current_versions(spark, root: str) -> DataFrame:
-    versions = _read_or_empty(spark, zone(root, "processed/versions"), _VERSIONS)
+    versions = stored_or_empty(spark, zone(root, "processed/versions"), _VERSIONS)
     latest = versions.groupBy("path").agg(
         F.max(F.struct("last_modified", "version_id", "batch_id", "length", "readable")).alias("v")
     )
@@ -327,7 +329,7 @@ def _current_versions(spark, root: str) -> DataFrame:
 
 def incremental_summaries(spark, root: str) -> DataFrame:
     """Stored summaries of the current version of every raw batch file."""
-    stored = _read_or_empty(spark, zone(root, "processed/summaries"), _FILE_SUMMARIES)
+    stored = stored_or_empty(spark, zone(root, "processed/summaries"), _FILE_SUMMARIES)
     return stored.filter("total_requests is not null").drop("file").select("batch_id", *SUMMARY.fieldNames())
 
 
@@ -374,5 +376,5 @@ def run_incremental(stream: DataFrame, root: str, checkpoint: str, **thresholds)
         batches = spark.createDataFrame([(batch_id,) for batch_id in changed], "batch_id string")
         write_summaries(summaries, root, batches=batches)
 
-    _run(stream.writeStream.foreachBatch(summarise), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(summarise), checkpoint)
     return threshold_alerts(read_summaries(spark, root), **thresholds)
