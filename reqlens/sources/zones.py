@@ -131,15 +131,17 @@ def write_summaries(
 
 
 def record_batches(batch_ids: DataFrame, root: str) -> None:
-    """Append stored batch ids to ``processed/_batches/``.
-
-    The record only grows: storing a batch again appends its id again, and
-    readers take distinct ids.
-    """
+    """Append stored batch ids to ``processed/_batches/``, those that are not there yet."""
     marked = batch_ids.select("batch_id").distinct().withColumn("stored", F.lit(True))
+    marked = marked.join(_recorded_batches(batch_ids.sparkSession, root), "batch_id", "left_anti")
     marked.write.mode("append").json(zone(root, "processed/_batches"))
 
 
+def _recorded_batches(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([T.StructField("stored", T.BooleanType()), T.StructField("batch_id", T.StringType())])
+    return _read(spark, zone(root, "processed/_batches"), schema).select("batch_id")
+
+
 def read_summaries(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
     """Summaries stored under ``processed/``, with their batch id; of one or several batches if given."""
     # Spark skips folders whose name starts with "_", so _batches is not read here.
@@ -149,12 +151,8 @@ def read_summaries(spark: SparkSession, root: str, batch_id=None) -> DataFrame:
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the stored batches, those without summary rows included."""
-    schema = T.StructType(
-        [T.StructField("stored", T.BooleanType()), T.StructField("batch_id", T.StringType())]
-    )
-    recorded = _read(spark, zone(root, "processed/_batches"), schema).select("batch_id")
     flat = _read(spark, zone(root, "processed/results_*.json"), BINARY_FILE, "binaryFile")
-    return recorded.union(flat.select(_flat_batch(F.col("path"), "results"))).distinct()
+    return _recorded_batches(spark, root).union(flat.select(_flat_batch(F.col("path"), "results"))).distinct()
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
