@@ -21,10 +21,10 @@ from reqlens.session import new_run_dir
 from reqlens.sources import tables as T
 from reqlens.sources.topic import publish_logs, read_topic
 from reqlens.sources.zones import zone
-from reqlens.streaming import alert_path
+from reqlens.streaming import alert_path, clients
 from reqlens.streaming import jobs as SJ
 from reqlens.sources.zones import write_raw_logs
-from reqlens.streaming.sources import message_stream, raw_file_version_stream, raw_zone_changes
+from reqlens.streaming.sources import gateway_stream, message_stream, raw_file_version_stream, raw_zone_changes
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +54,11 @@ def _files_stream(spark: SparkSession, root: str) -> DataFrame:
     return raw_file_version_stream(spark, path, file_name=file_name)
 
 
+def _gateway_stream(spark: SparkSession, root: str) -> DataFrame:
+    path, file_name = _stream_location(spark, root, "gateway_requests")
+    return gateway_stream(spark, path, file_name=file_name)
+
+
 # --- request-log reports ------------------------------------------------------------
 
 
@@ -405,3 +410,21 @@ def topic_to_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole path from the topic to alerts and analytics reports, with one ledger row per hourly batch."""
     run, _, checkpoint = _stream_dirs(spark, "topic_to_alerts_job")
     return alert_path.topic_to_alerts(_messages_stream(spark, root), run, checkpoint)
+
+
+def unique_messages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded messages of the topic without the copies that a retrying producer sends."""
+    run, _, checkpoint = _stream_dirs(spark, "unique_messages_stream")
+    return clients.unique_messages(_messages_stream(spark, root), run, checkpoint)
+
+
+def repaired_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests that the client's own retry repaired within five minutes."""
+    run, _, checkpoint = _stream_dirs(spark, "repaired_failures")
+    return clients.repaired_failures(_gateway_stream(spark, root), run, checkpoint)
+
+
+def client_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each client, with their requests and errors."""
+    run, _, checkpoint = _stream_dirs(spark, "client_sessions")
+    return clients.client_sessions(_gateway_stream(spark, root), run, checkpoint)

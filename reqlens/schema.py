@@ -111,6 +111,21 @@ ALERT_TAIL = T.StructType(
 )
 ALERTS = T.StructType([T.StructField("batch_id", T.StringType())] + ALERT_TAIL.fields)
 
+# Requests as the gateway in front of the API logs them.
+GATEWAY_REQUESTS = T.StructType(
+    [
+        T.StructField("access_id", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("status_code", T.LongType()),
+        T.StructField("response_time_ms", T.LongType()),
+        T.StructField("response_bytes", T.LongType()),
+        T.StructField("client_ip", T.StringType()),
+        T.StructField("user_agent", T.StringType()),
+    ]
+)
+
 # The tables of a log folder and their schemas.
 TABLES = {
     "request_logs": REQUEST_LOGS,
@@ -118,6 +133,7 @@ TABLES = {
     "raw_log_files": RAW_FILES,
     "endpoint_summaries": ENDPOINT_SUMMARIES,
     "summary_listing": SUMMARY_LISTING,
+    "gateway_requests": GATEWAY_REQUESTS,
 }
 
 # The fixed layout of Spark's binaryFile source.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.operators.messages import TOPIC
-from reqlens.schema import BINARY_FILE, MESSAGES, RAW_FILES, RAW_LOG
+from reqlens.schema import BINARY_FILE, GATEWAY_REQUESTS, MESSAGES, RAW_FILES, RAW_LOG
 
 FILES_PER_TRIGGER = 10_000
 
@@ -65,6 +65,18 @@ def raw_file_version_stream(
     return reader.parquet(path)
 
 
+def gateway_stream(
+    spark: SparkSession, path: str, file_name: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New requests of the gateway's log, from Parquet files."""
+    reader = spark.readStream.schema(GATEWAY_REQUESTS)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     """New files of a raw zone folder, in the layout of the raw object versions.
 

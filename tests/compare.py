@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("request_logs", "log_messages", "raw_log_files", "endpoint_summaries", "summary_listing")
+TABLES = ("request_logs", "log_messages", "raw_log_files", "endpoint_summaries", "summary_listing", "gateway_requests")
 
 
 def duckdb_rows(sql: str, folder: str):
