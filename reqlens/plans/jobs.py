@@ -191,7 +191,7 @@ def parquet_report_roundtrip(raw: DataFrame, uri: str, single_file: bool = False
     return raw.sparkSession.read.parquet(uri)
 
 
-def _write_by(df: DataFrame, path: str, by: str) -> None:
+def write_by(df: DataFrame, path: str, by: str) -> None:
     """Write Parquet partitioned by ``by``, replacing only the partitions written; heavy ones are split over tasks."""
     writer = df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by).parquet(path)
@@ -216,7 +216,7 @@ def daily_summary_export(raw: DataFrame, path: str) -> DataFrame:
     stored table read back.
     """
     daily = R.daily_endpoint_summary(R.parse_timestamps(raw))
-    _write_by(daily, path, "day")
+    write_by(daily, path, "day")
     stored = raw.sparkSession.read.schema(DAILY_SUMMARY).parquet(path)
     return stored.select("day", "endpoint", "total_requests", "error_count", "error_rate", "avg_response_time_ms")
 
@@ -242,7 +242,7 @@ def curated_requests_job(raw: DataFrame, root: str) -> DataFrame:
     """
     stored = raw.select(*REQUEST_LOGS.fieldNames())
     time = parse_iso_utc("timestamp")
-    _write_by(stored.filter(time.isNull()).dropDuplicates(), zone(root, "quarantine"), "batch_id")
+    write_by(stored.filter(time.isNull()).dropDuplicates(), zone(root, "quarantine"), "batch_id")
     letters = "abcdefghijklmnopqrstuvwxyz"
     curated = stored.filter(time.isNotNull()).dropDuplicates().withColumns(
         {
@@ -252,5 +252,5 @@ def curated_requests_job(raw: DataFrame, root: str) -> DataFrame:
             "client_ip": F.trim("client_ip"),
         }
     )
-    _write_by(curated.withColumn("day", utc_date("timestamp")), zone(root, "curated"), "day")
+    write_by(curated.withColumn("day", utc_date("timestamp")), zone(root, "curated"), "day")
     return raw.sparkSession.read.schema(CURATED).parquet(zone(root, "curated")).select(*CURATED.fieldNames())

@@ -16,7 +16,9 @@ from reqlens.operators import messages as M
 from reqlens.operators import rawfiles as RF
 from reqlens.operators import reports as R
 from reqlens.operators import sketches as S
+from reqlens.operators.known_alerts import alert_at_request as known_alerts
 from reqlens.plans import jobs as J
+from reqlens.plans import sketch_store
 from reqlens.session import new_run_dir
 from reqlens.sources import tables as T
 from reqlens.sources.topic import publish_logs, read_topic
@@ -428,3 +430,25 @@ def client_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits of each client, with their requests and errors."""
     run, _, checkpoint = _stream_dirs(spark, "client_sessions")
     return clients.client_sessions(_gateway_stream(spark, root), run, checkpoint)
+
+
+# --- stored sketches and known alerts -----------------------------------------------
+
+
+def batch_range_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Latency quantiles over the batches of each day and over all, from sketches stored by batch."""
+    path = zone(new_run_dir(spark, "batch_range_latency_quantiles"), "latencies")
+    sketch_store.store_latencies(T.request_logs(spark, root), path)
+    return sketch_store.batch_range_quantiles(spark, path)
+
+
+def failing_client_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how many clients keep failing, newly fail or have recovered."""
+    path = zone(new_run_dir(spark, "failing_client_changes"), "clients")
+    sketch_store.store_failing_clients(T.request_logs(spark, root), path)
+    return sketch_store.failing_client_changes(spark, path)
+
+
+def alert_at_request(spark: SparkSession, root: str) -> DataFrame:
+    """Every request beside the alerts known for its endpoint when it arrived."""
+    return known_alerts(T.request_logs(spark, root))
