@@ -16,6 +16,8 @@ from reqlens.operators import messages as M
 from reqlens.operators import rawfiles as RF
 from reqlens.operators import reports as R
 from reqlens.operators import sketches as S
+from reqlens.operators import latency_shifts as shifts
+from reqlens.operators import url_parts
 from reqlens.operators.known_alerts import alert_at_request as known_alerts
 from reqlens.plans import jobs as J
 from reqlens.plans import sketch_store
@@ -452,3 +454,13 @@ def failing_client_changes(spark: SparkSession, root: str) -> DataFrame:
 def alert_at_request(spark: SparkSession, root: str) -> DataFrame:
     """Every request beside the alerts known for its endpoint when it arrived."""
     return known_alerts(T.request_logs(spark, root))
+
+
+def latency_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting rises and falls of each endpoint's latency."""
+    return shifts.latency_shifts(T.read_table(spark, root, "gateway_requests"))
+
+
+def failing_url_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The parts of the URL tree where errors gather."""
+    return url_parts.failing_url_parts(T.read_table(spark, root, "gateway_requests"))
