@@ -10,7 +10,7 @@ import sys
 from collections.abc import Iterator
 from statistics import fmean, stdev
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,16 @@ BASELINE_HOURS = 24
 # In standard deviations: what an hour counts at most, what is taken off, and what a sum must exceed.
 MOST, SLACK, LIMIT = 4.0, 0.5, 5.0
 LEAST_DEVIATION = 1.0
+_FOUND = pa.schema(
+    [
+        ("endpoint", pa.string()),
+        ("detected_hour", pa.int64()),
+        ("direction", pa.string()),
+        ("started_hour", pa.int64()),
+        ("before_ms", pa.float64()),
+        ("after_ms", pa.float64()),
+    ]
+)
 
 
 def find_shifts(means: list[float]) -> Iterator[tuple[int, str, int, float]]:
@@ -48,15 +58,15 @@ def find_shifts(means: list[float]) -> Iterator[tuple[int, str, int, float]]:
             return
 
 
-def _shifts(hours: pd.DataFrame) -> pd.DataFrame:
-    hours = hours.sort_values("hour", ignore_index=True)
-    means = hours["mean"].tolist()
-    rows = [
-        (hours["endpoint"][0], hours["hour"][at], side, hours["hour"][start], before, fmean(means[start : at + 1]))
-        for at, side, start, before in find_shifts(means)
-    ]
-    names = ["endpoint", "detected_hour", "direction", "started_hour", "before_ms", "after_ms"]
-    return pd.DataFrame(rows, columns=names)
+def _shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shifts of each endpoint, from rows (endpoint, hours, means) with the hours in order."""
+    for batch in batches:
+        rows = []
+        for endpoint, hours, means in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at, side, start, before in find_shifts(means):
+                rows.append((endpoint, hours[at], side, hours[start], before, fmean(means[start : at + 1])))
+        columns = zip(*rows, strict=True) if rows else [[]] * len(_FOUND)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _FOUND, strict=True)], schema=_FOUND)
 
 
 def latency_shifts(requests: DataFrame) -> DataFrame:
@@ -71,7 +81,9 @@ def latency_shifts(requests: DataFrame) -> DataFrame:
         .agg((F.sum("response_time_ms") / F.count("*")).cast("double").alias("mean"))
     )
     # Hours travel as microseconds, so no time zone touches them.
-    found = hourly.withColumn("hour", F.unix_micros("hour")).groupBy("endpoint").applyInPandas(
+    series = hourly.groupBy("endpoint").agg(F.sort_array(F.collect_list(F.struct(F.unix_micros("hour").alias("at"), "mean"))).alias("hours"))
+    series = series.filter(F.size("hours") > BASELINE_HOURS).select("endpoint", "hours.at", "hours.mean")
+    found = series.mapInArrow(
         _shifts,
         "endpoint string, detected_hour long, direction string, started_hour long, before_ms double, after_ms double",
     )
