@@ -10,6 +10,7 @@ forms, notices, adverts or comments go, since some differ on every page.
 import re
 import zlib
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby, islice
@@ -39,9 +40,10 @@ _WORD = (
 _ASIDE_NAME = re.compile(rf"(?:(?:site|page|main)[_-])?{_WORD}(?:[_-]{_WORD})*", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Tags that never close run to the end of the page, so no tag is tried twice and reading takes linear time.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<",
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -76,6 +78,7 @@ def text_lines(html: str) -> list[Line]:
     """
     lines: list[tuple[str, Place]] = []
     stack: list[tuple[str, Place]] = []
+    opened = Counter[str]()
     words: list[str] = []
     place = Place()
     asides = [(0, 0)]  # for each number, the element around it and how many there are in all
@@ -97,16 +100,18 @@ def text_lines(html: str) -> list[Line]:
         if name not in _INLINE:
             close_block()
         if token[2]:
-            if any(open_name == name for open_name, _ in stack):
-                while stack[-1][0] != name:
-                    stack.pop()
-                _, outer = stack.pop()
+            if opened[name]:
+                inner_name = None
+                while inner_name != name:
+                    inner_name, outer = stack.pop()
+                    opened[inner_name] -= 1
                 if outer != place:
                     close_block()
                 place = outer
         elif name not in _EMPTY and not token[4].endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":  # a new paragraph ends an open one
                 place = stack.pop()[1]
+                opened["p"] -= 1
             inner = place
             if name not in ("html", "body") and _is_aside(name, token[4], place.in_article):
                 inner = Place(len(asides), place.in_article)
@@ -122,6 +127,7 @@ def text_lines(html: str) -> list[Line]:
                 close_block()
             if inner != place or name not in ("p", "li", "b", "i"):
                 stack.append((name, place))
+                opened[name] += 1
             place = inner
     close_block()
     for aside in list(holders):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -264,6 +265,16 @@ def test_names_of_wrappers_do_not_empty_a_page():
     assert shown("<article class='notice'>body</article><div class='cookie-notice'>consent</div>") == ["body"]
 
 
+def test_broken_pages_are_read_in_linear_time():
+    # Made-up pages of a megabyte, deliberately broken: tags and quotes that never close, and closing tags of nothing.
+    half = "<div>" * 100_000 + "</b>" * 125_000
+    for broken in ("<a " * 350_000, "<a <" * 250_000 + '">', "</" * 500_000, "<script " * 125_000, "<p '\"" * 200_000, half):
+        start = time.perf_counter()
+        lines = page_text.text_lines(f"<main>First words</main>{broken}")
+        assert lines[0].text == "First words" and time.perf_counter() - start < 10
+    assert [line.text for line in page_text.text_lines('<p title="a>b">One</p><p class="x>Two')] == ["One", "Two"]
+
+
 def test_pages_of_a_large_host_meet_the_page_before(spark):
     # Made-up pages: five at a time share a section line, which the first of them does not share with the page before.
     pages = [(i, f"http://h/{i:04}", f"<div>Section {i // 5}</div><div>page {i}</div>") for i in range(1500)]
