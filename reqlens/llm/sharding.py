@@ -11,7 +11,7 @@ a seeded hash. The second shuffles each bucket (Fisher-Yates) and writes it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.storage import row_key
+from reqlens.llm.storage import row_key, stored
 
 
 def shard_of(id_: Column, shards: int) -> Column:
@@ -33,7 +33,9 @@ def shuffle_into_shards(
     Returns ``shard``, ``slot`` (place in the shard, gapless from 0) and ``row``,
     a struct of all columns of ``docs``. Rows that repeat an id share a shard;
     null is an id like any other. ``bucket_bytes`` is the text that one task
-    holds while it shuffles; a longer single text is a bucket's only limit.
+    holds while it shuffles; a longer single text is a bucket's only limit. ``seed``
+    settles shards and buckets; the order within a bucket also depends on how Spark
+    deals the buckets over tasks.
     """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, round(total / bucket_bytes / shards))
@@ -62,6 +64,11 @@ def shuffle_into_shards(
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write the shuffled shards as Parquet folders ``shard=<n>``, rows in the order of their slots."""
-    shuffled = shuffle_into_shards(docs, **options)
-    shuffled.select("shard", "slot", "row.*").write.partitionBy("shard").parquet(path)
+    """Write the shuffled shards as Parquet folders ``shard=<n>``.
+
+    A shard's files, in the order of their names, hold its rows in the order of their slots.
+    """
+    rows = shuffle_into_shards(docs, **options).select("shard", "slot", "row")
+    # Stored first: sorting by range reads its input twice, and a second shuffle could give another order.
+    rows = stored(rows, "shuffled-shards").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    rows.write.partitionBy("shard").parquet(path)

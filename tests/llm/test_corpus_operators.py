@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,6 +200,36 @@ def test_mix_comes_near_its_targets(docs):
         assert abs(sum(r.copies * r.size for r in own) - target) <= max(r.size for r in own)
 
 
+def test_written_shards_are_in_order(docs, scratch):
+    sharding.write_shards(docs, f"{scratch}/shards", shards=3, bucket_bytes=5000)
+    found = []
+    for shard in range(3):
+        folder = f"{scratch}/shards/shard={shard}"
+        files = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))
+        rows = [row for name in files for row in pq.ParquetFile(f"{folder}/{name}").read().to_pylist()]
+        assert [r["slot"] for r in rows] == list(range(len(rows)))
+        found += [(r["row"]["doc_id"], r["row"]["text"]) for r in rows]
+    assert _sorted(found) == _sorted(row[:2] for row in ROWS)
+
+
+def test_pipeline_on_odd_rows(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    texts, kept = {r[0]: r[1] for r in ROWS}, {r.doc_id for r in packed}
+    # Texts without a letter have no language. Copies and near copies leave one of their group.
+    assert not {i for i, t in texts.items() if i is not None and not any(map(str.isalpha, t or ""))} & kept
+    bodies = [texts[i].lower() for i in kept if i is not None]
+    assert len(set(bodies)) == len(bodies) > 20
+    sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in map(_words, bodies)]
+    assert not any(100 * len(a & b) >= 75 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    ends = {}
+    for r in packed:
+        ends.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for pieces in ends.values():
+        edges = [0, *np.cumsum([length for _, length in sorted(pieces)]).tolist()]
+        assert [at for at, _ in sorted(pieces)] == edges[:-1] and edges[-1] <= packing.SEQUENCE
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs):
     got = sharding.shuffle_into_shards(docs, 4, bucket_bytes=5000)
     got = got.select("shard", "slot", "row.*", sharding.shard_of(F.col("row.doc_id"), 5).alias("grown")).collect()
