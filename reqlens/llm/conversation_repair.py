@@ -250,7 +250,7 @@ def _hash(rows: Iterator[tuple]) -> Iterator[tuple]:
     for conversation, group in groupby(rows, key=lambda row: row[0]):
         digest = hashlib.sha256()
         for number, (_, role, text) in enumerate(group):
-            digest.update(f"{'\n' if number else ''}{role}:{text}".encode())
+            digest.update((f"\n{role}:{text}" if number else f"{role}:{text}").encode())
         yield conversation, digest.hexdigest()
 
 
