@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions import hour_start, is_error, parse_iso_utc, ratio_half_up, utc_date
 from reqlens.operators.alerts import HIGH_ERROR_RATE, MAX_ERROR_PCT, MAX_MEAN_MS, SLOW_ENDPOINT
+from reqlens.operators.binding import with_bound
 
 
 def method_error_rates(logs: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def status_class_trend(logs: DataFrame) -> DataFrame:
     """
     hundreds = F.floor(F.col("status_code") / 100)
     status_class = F.when(hundreds.between(2, 5), F.concat(hundreds.cast("string"), F.lit("xx"))).otherwise("other")
-    hours = logs.select(hour_start(parse_iso_utc("timestamp")).alias("window_start"), status_class.alias("status_class"))
+    hours = with_bound(logs, "window_start", hour_start(parse_iso_utc("timestamp")))
+    hours = hours.select("window_start", status_class.alias("status_class"))
     return (
         hours.filter(F.col("window_start").isNotNull())
         .groupBy("window_start", "status_class")
@@ -67,7 +69,7 @@ def endpoint_week_baseline(logs: DataFrame, days: int = 7) -> DataFrame:
     Figures with nothing to divide by are null.
     """
     daily = (
-        logs.withColumn("day", utc_date(parse_iso_utc("timestamp")))
+        with_bound(logs, "day", utc_date(parse_iso_utc("timestamp")))
         .filter(F.col("day").isNotNull())
         .groupBy("day", "endpoint")
         .agg(

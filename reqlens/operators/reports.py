@@ -362,7 +362,8 @@ def late_rows(raw: DataFrame, delay_minutes: int = 10, prefix_length: int = 10)
     # A null time gives a null window end, which the comparison rejects.
     window_end = hour_start(ts) + F.expr("INTERVAL 1 HOUR")
     return (
-        raw.join(watermarks, "batch_id")
-        .filter(window_end <= F.col("watermark"))
+        with_bound(raw, "_window_end", window_end)
+        .join(watermarks, "batch_id")
+        .filter(F.col("_window_end") <= F.col("watermark"))
         .select(*raw.columns)
     )
