@@ -1,38 +1,48 @@
-"""Removal of passages that occur earlier in the corpus, by hashes of 20-word windows.
-
-Every word starts a suffix of its document. No suffix tree is built: suffixes are
-grouped by a 64-bit hash of their first 20 words, called their node, and a node
-with several suffixes is a repeated passage. Equal hashes count as equal words.
-Each task works on the nodes that the hash deals to it.
-
-Most suffixes share no such node with another one and are never sent anywhere.
-Each window of 20 words is known by the smallest hash of the ten-word runs in
-it, its anchor. Equal windows have equal anchors, and one anchor serves about
-six windows, so a first pass finds the anchors that repeat at little cost. The
-second pass looks at suffixes with such an anchor only. A task settles the
-repeats among its own documents and sends on one suffix of each node, so a
-passage that a third of all documents share stays small for its owner.
+"""Removal of passages that occur earlier in the corpus, by partitioned suffix trees.
+
+Every word starts a suffix of its document, and two suffixes that agree in 20
+words are a repeated passage: they hang below a common node of that depth. The
+trees are built over few of all suffixes, in three steps:
+
+* Most windows of 20 words occur once. Each window is known by the smallest hash
+  of the ten-word runs in it, its anchor. Equal windows have equal anchors, so a
+  window whose anchor occurs once is left out.
+* The other windows are taken in chunks, which begin at places that the words
+  decide, so copies fall into the same chunks. Of equal chunks, the first stands
+  for all; every window of the others is a repeat.
+* The suffixes that start in the remaining chunks are split by their prefixes into
+  groups of about ``GROUP``: the bounds between groups are prefixes as long as it
+  takes to part them evenly. A group's subtree is its suffixes in sorted order, cut
+  after 20 words, and a run of equal ones is a node of that depth.
+
+Hashes only choose what to compare. Chunks and suffixes are compared by their words.
+A task settles the repeats that it holds itself and sends on the first of each, so a
+passage that a third of all documents share stays small for its group.
 """
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.storage import membership_filter, passes, row_key, stored
+from reqlens.llm.storage import membership_filter, passes, row_key, shared, stored
 from reqlens.llm.words import blocks, runs_of, split_words
 
 DEPTH, RUN = 20, 10
 SPAN = DEPTH - RUN + 1
+CHUNK, LONGEST = 16, 4096
+GROUP = 500_000
 HELD = 3_000_000
+_PIECES = "array<struct<start:int,size:int>>"
 _READ = (
     "row long, doc_id long, row_key long, n_words long, kept_sha256 string, text binary, "
-    "repeats array<int>, nodes array<long>, starts array<int>"
+    f"repeats {_PIECES}, chunks {_PIECES}"
 )
+_PLACED = "row long, doc_id long, start int, size int, words binary"
 
 
 def _texts(column: pa.Array) -> list[bytes]:
@@ -62,62 +72,100 @@ def _anchor_runs(runs: np.ndarray) -> np.ndarray:
     return runs[_over_span(np.maximum, np.concatenate([edge, anchors, edge])) == runs]
 
 
-def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of a task and whether each occurs more than once in it."""
-    held, size = [], 0
+def _anchors_of(hashes: np.ndarray) -> np.ndarray:
+    return _anchor_runs(runs_of(hashes, RUN))
 
-    def flush() -> pa.RecordBatch:
-        anchors, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(anchors.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["anchor", "times"]
-        )
 
-    for batch in batches:
-        texts = _texts(batch.column(0))
-        for block in blocks(texts):
-            words = split_words(texts[block])
-            for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-                held.append(_anchor_runs(runs_of(words.hashes[start:end], RUN)))
-                size += len(held[-1])
-        if size > HELD:
+def _nodes_of(hashes: np.ndarray) -> np.ndarray:
+    return runs_of(hashes, DEPTH)
+
+
+def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
+    """Keys that a task finds in the word hashes of its texts, and whether each occurs more than once there."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            columns = [pa.array(keys.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))]
+            return pa.RecordBatch.from_arrays(columns, ["key", "times"])
+
+        for batch in batches:
+            texts = _texts(batch.column(0))
+            for block in blocks(texts):
+                words = split_words(texts[block])
+                for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+                    held.append(keys_of(words.hashes[start:end]))
+                    size += len(held[-1])
+            if size > HELD:
+                yield flush()
+                held, size = [], 0
+        if held:
             yield flush()
-            held, size = [], 0
-    if held:
-        yield flush()
+
+    return count
+
+
+def _repeated(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]):
+    """A filter on every executor that passes all keys which occur more than once in ``texts``."""
+    counts = texts.mapInArrow(_count(keys_of), "key long, times int").groupBy("key").agg(F.sum("times").alias("times"))
+    slots = counts.filter("times > 1").select((F.shiftrightunsigned("key", 38) + 1).alias("slot"))
+    return shared(texts, membership_filter(slots))
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Slots of keys in the membership filter."""
+    return (keys >> np.uint64(38)).astype(np.int64) + 1
 
 
 def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
-def _first_of_each(nodes: np.ndarray, *order: np.ndarray) -> np.ndarray:
-    """Whether each suffix is the first of its node, by the given order."""
-    by = np.lexsort((*order[::-1], nodes))
-    first = np.ones(len(nodes), bool)
-    first[by[1:]] = nodes[by[1:]] != nodes[by[:-1]]
+def _firsts(words: list[bytes], *place: np.ndarray) -> np.ndarray:
+    """Whether each entry is the first one with its words, by the given order."""
+    first, seen = np.zeros(len(words), bool), set()
+    for at in np.lexsort(place[::-1]).tolist():
+        if words[at] not in seen:
+            seen.add(words[at])
+            first[at] = True
     return first
 
 
-def _read_suffixes(repeated):
-    """Documents with the suffixes that may repeat: those settled here and those for the nodes' owners."""
+def _order(doc_ids: list[int | None]) -> np.ndarray:
+    return np.array([-(2**63) if i is None else i for i in doc_ids], np.int64)
+
+
+def _chunks(hashes: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of each chunk that holds a window with a repeated anchor."""
+    anchors = _anchors(runs_of(hashes, RUN))
+    may_repeat = np.flatnonzero(passes(repeated, _slots(anchors)))
+    if not len(may_repeat):
+        return may_repeat, may_repeat
+    cuts = hashes[: len(anchors)] % np.uint64(CHUNK) == 0
+    cuts[::LONGEST] = True
+    edges = np.append(np.flatnonzero(cuts), len(anchors))
+    held = np.unique(np.searchsorted(edges, may_repeat, "right") - 1)
+    return edges[held], edges[held + 1] - edges[held]
+
+
+def _read_chunks(repeated):
+    """Documents with the chunks that may repeat: those settled here, and those to compare with other tasks'."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, chunks, size = [], [], 0
 
         def flush() -> pa.RecordBatch:
             counts = np.array([len(h[-1]) for h in held])
-            nodes, starts = (np.concatenate([h[k] for h in held]) for k in (-2, -1))
-            ids = np.repeat([-(2**63) if h[1] is None else h[1] for h in held], counts)
-            first = _first_of_each(nodes, ids, np.repeat([h[0] for h in held], counts), starts)
-            edges = np.cumsum(counts)[:-1]
-            split = [np.split(x, edges) for x in (nodes.view(np.int64), starts.astype(np.int32), first)]
-            columns = list(zip(*(h[:6] for h in held), strict=True))
-            columns.append([s[~f] for _, s, f in zip(*split, strict=True)])
-            columns.append([n[f] for n, _, f in zip(*split, strict=True)])
-            columns.append([s[f] for _, s, f in zip(*split, strict=True)])
-            kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()] + [pa.list_(k) for k in (pa.int32(), pa.int64(), pa.int32())]
-            names = [field.split()[0] for field in _READ.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            starts, sizes = (np.concatenate([h[k] for h in held]) for k in (-2, -1))
+            first = _firsts(chunks, np.repeat(_order([h[1] for h in held]), counts), np.repeat([h[0] for h in held], counts), starts)
+            columns = [pa.array(c, k) for c, k in zip(zip(*(h[:6] for h in held), strict=True), _KINDS, strict=True)]
+            for part in (~first, first):
+                edges = np.concatenate([[0], np.cumsum(part)])[np.concatenate([[0], np.cumsum(counts)])]
+                pieces = [pa.array(x[part].astype(np.int32)) for x in (starts, sizes)]
+                columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(pieces, ["start", "size"])))
+            return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _READ.split(", ")])
 
         for batch in batches:
             rows = list(zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True))
@@ -125,38 +173,81 @@ def _read_suffixes(repeated):
             for block in blocks(texts):
                 words = split_words(texts[block])
                 for row, text, start, end in zip(rows[block], texts[block], words.bounds[:-1], words.bounds[1:], strict=True):
-                    hashes = words.hashes[start:end]
-                    anchors = _anchors(runs_of(hashes, RUN))
-                    starts = np.flatnonzero(passes(repeated.value, _slots(anchors)))
-                    nodes = runs_of(hashes, DEPTH)[starts] if len(starts) else hashes[:0]
-                    digest = None if len(starts) else _digest(text.split())
+                    starts, sizes = _chunks(words.hashes[start:end], repeated.value)
+                    parts = text.split()
+                    chunks += [b" ".join(parts[a : a + n + DEPTH - 1]) for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+                    digest = None if len(starts) else _digest(parts)
                     packed = zlib.compress(text, 1) if len(starts) else None
-                    held.append((*row, int(end - start), digest, packed, nodes, starts))
-                    size += len(starts) + len(text) // 16 * bool(len(starts)) + 1
+                    held.append((*row, int(end - start), digest, packed, starts, sizes))
+                    size += int(sizes.sum()) + len(text) // 16 * bool(len(starts)) + 1
                 if size > HELD:
                     yield flush()
-                    held, size = [], 0
+                    held, chunks, size = [], [], 0
         if held:
             yield flush()
 
     return read
 
 
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    """Slots of anchors in the membership filter."""
-    return (anchors >> np.uint64(38)).astype(np.int64) + 1
+_KINDS = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+
 
+def _placed(row: list, doc_id: list, start: list, size: list, words: list) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    columns = [pa.array(c, k) for c, k in zip((row, doc_id, start, size, words), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "start", "size", "words"])
 
-def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes that are not their node's first, from rows sorted by node and then by place in the corpus."""
-    last = None
+
+def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk of the documents with its words."""
     for batch in batches:
-        if not len(batch):
-            continue
-        nodes = batch.column(0).to_numpy()
-        again = np.concatenate([[last == nodes[0]], nodes[1:] == nodes[:-1]])
-        last = nodes[-1]
-        yield pa.RecordBatch.from_arrays([c.filter(pa.array(again)) for c in batch.columns[1:]], ["row", "start"])
+        found, size = [], 0
+        for row, doc_id, text, chunks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            parts = zlib.decompress(text).split()
+            for chunk in chunks:
+                start, n = chunk["start"], chunk["size"]
+                found.append((row, doc_id, start, n, b" ".join(parts[start : start + n + DEPTH - 1])))
+                size += n + DEPTH
+            if size > HELD:
+                yield _placed(*zip(*found, strict=True))
+                found, size = [], 0
+        if found:
+            yield _placed(*zip(*found, strict=True))
+
+
+def _suffixes(repeated):
+    """Suffixes of the chunks that may repeat, cut at the tree's depth; without words, those that this task settled."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+
+        def flush() -> pa.RecordBatch:
+            row, doc_id, start, size, words = zip(*found, strict=True)
+            first = _firsts(words, _order(doc_id), np.array(row), np.array(start))
+            return _placed(row, doc_id, start, size, [w if f else None for w, f in zip(words, first.tolist(), strict=True)])
+
+        for batch in batches:
+            rows = list(zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True))
+            texts = _texts(batch.column(3))
+            for block in blocks(texts):
+                words = split_words(texts[block])
+                for (row, doc_id, start), text, a, b in zip(rows[block], texts[block], words.bounds[:-1], words.bounds[1:], strict=True):
+                    at = np.flatnonzero(passes(repeated.value, _slots(_nodes_of(words.hashes[a:b])))).tolist()
+                    parts = text.split() if at else []
+                    found += [(row, doc_id, start + k, 1, b" ".join(parts[k : k + DEPTH])) for k in at]
+                    if len(found) > HELD // 10:
+                        yield flush()
+                        found.clear()
+        if found:
+            yield flush()
+
+    return read
+
+
+def _first_of_words() -> Column:
+    """Whether a row is the first one with its words, by its place in the corpus."""
+    place = Window.partitionBy("words").orderBy(F.col("doc_id").asc_nulls_first(), "row", "start")
+    return F.row_number().over(place) == 1
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +255,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
         for doc, key, total, text, here, later in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             change = np.zeros(total + 1, np.int64)
-            starts = np.array([*here, *(later or ())], np.int64)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + DEPTH, -1)
+            for piece in (*here, *(later or ())):
+                change[piece["start"]] += 1
+                change[piece["start"] + piece["size"] + DEPTH - 1] -= 1
             covered = np.cumsum(change)[:-1] > 0
             kept = [word for word, gone in zip(zlib.decompress(text).split(), covered.tolist(), strict=True) if not gone]
             done.append((doc, key, total, int(covered.sum()), _digest(kept), b" ".join(kept).decode()))
@@ -195,21 +286,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), id_.alias("doc_id"), row_key(id_, text).alias("row_key"), text.alias("text")
     )
-    anchors = rows.select("text").mapInArrow(_count_anchors, "anchor long, times int")
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1")
-    slots = repeated.select((F.shiftrightunsigned("anchor", 38) + 1).alias("slot"))
-    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(slots))
-    read = stored(rows.mapInArrow(_read_suffixes(wanted), _READ), "substring-dedup-suffixes")
+    read = stored(rows.mapInArrow(_read_chunks(_repeated(rows.select("text"), _anchors_of)), _READ), "substring-dedup-chunks")
+    sent = read.filter(F.size("chunks") > 0).select("row", "doc_id", "text", "chunks").mapInArrow(_chunk_words, _PLACED)
+    chunks = stored(
+        sent.withColumn("first", _first_of_words()).select("row", "doc_id", "start", "size", F.when(F.col("first"), F.col("words")).alias("words")),
+        "substring-dedup-distinct-chunks",
+    )
+    distinct = chunks.filter("words is not null")
+    nodes = _repeated(distinct.select("words"), _nodes_of)
+    suffixes = stored(distinct.select("row", "doc_id", "start", "words").mapInArrow(_suffixes(nodes), _PLACED), "substring-dedup-suffixes")
+    leaves = suffixes.filter("words is not null")
+    groups = leaves.count() // GROUP + 1
+    below = leaves.repartitionByRange(groups, "words").withColumn("first", _first_of_words()).filter("not first")
     later = (
-        read.select("row", "doc_id", F.arrays_zip("nodes", "starts").alias("suffixes"))
-        .select("row", "doc_id", F.inline("suffixes"))
-        .select(F.col("nodes").alias("node"), "doc_id", "row", F.col("starts").alias("start"))
-        .repartition("node")
-        .sortWithinPartitions("node", F.col("doc_id").asc_nulls_first(), "row", "start")
-        .select("node", "row", "start")
-        .mapInArrow(_later_suffixes, "row long, start int")
+        chunks.filter("words is null")
+        .select("row", "start", "size")
+        .unionByName(suffixes.filter("words is null").select("row", "start", "size"))
+        .unionByName(below.select("row", "start", "size"))
         .groupBy("row")
-        .agg(F.collect_list("start").alias("later"))
+        .agg(F.collect_list(F.struct("start", "size")).alias("later"))
     )
     changed = (
         read.filter("text is not null")
