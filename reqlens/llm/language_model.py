@@ -31,7 +31,7 @@ FREQUENT = 1 << 20
 SMOOTHING = 0.1
 END = np.uint64(1)
 LANES, WINDOW, FLUSH = 1024, 32, 4_000_000
-MEMBER_RATE = 20.0
+MEMBER_RATE = 40.0
 _SCORED = "row long, doc_id long, row_key long, held_out boolean, n_tokens long, known long, logs double, classes double, rare array<long>"
 _TRAINED = ", ".join(["at long", "seen long", *(f"w{k} double" for k in range(HIDDEN))])
 
@@ -256,7 +256,7 @@ class Network:
         lane, start = places.T
         return (sums[start + lengths, lane] - sums[start, lane]) / np.log(10)
 
-    def train(self, classes: np.ndarray, members: np.ndarray, lanes: int = 64, window: int = 16, rate: float = 0.01) -> None:
+    def train(self, classes: np.ndarray, members: np.ndarray, lanes: int = 256, window: int = 16, rate: float = 0.02) -> None:
         """One pass over a stream of tokens by truncated backpropagation (Adam steps)."""
         lanes = max(1, min(lanes, len(classes) // (2 * window)))
         steps = (len(classes) - 1) // lanes
@@ -290,7 +290,7 @@ class Network:
         scores /= len(scores)
         out.outputs[:], out.bias[:] = states.T @ scores, scores.sum(axis=0)
         errors = scores @ self.outputs.T
-        blocks = Blocks(ys.reshape(-1), 16)
+        blocks = Blocks(ys.reshape(-1), 64)
         if len(blocks.at):
             held, within = self.member_scores(states, blocks)
             flat = np.exp(within, out=within).reshape(-1, MEMBERS)
