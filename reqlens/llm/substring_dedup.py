@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.storage import membership_filter, passes, row_key, shared, stored
+from reqlens.llm.storage import FILTER_BITS, membership_filter, passes, row_key, shared, stored
 from reqlens.llm.words import blocks, runs_of, split_words
 
 DEPTH, RUN = 20, 10
@@ -37,6 +37,7 @@ SPAN = DEPTH - RUN + 1
 CHUNK, LONGEST = 16, 4096
 GROUP = 500_000
 HELD = 3_000_000
+SHIFTS = 0, 19, 38
 _PIECES = "array<struct<start:int,size:int>>"
 _READ = (
     "row long, doc_id long, row_key long, n_words long, kept_sha256 string, text binary, "
@@ -76,8 +77,9 @@ def _anchors_of(hashes: np.ndarray) -> np.ndarray:
     return _anchor_runs(runs_of(hashes, RUN))
 
 
-def _nodes_of(hashes: np.ndarray) -> np.ndarray:
-    return runs_of(hashes, DEPTH)
+def _nodes_below(repeated):
+    """Hashes of the windows whose anchor passes the filter."""
+    return lambda hashes: runs_of(hashes, DEPTH)[_may_repeat(repeated.value, _anchors(runs_of(hashes, RUN)))]
 
 
 def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
@@ -110,13 +112,14 @@ def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
 def _repeated(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]):
     """A filter on every executor that passes all keys which occur more than once in ``texts``."""
     counts = texts.mapInArrow(_count(keys_of), "key long, times int").groupBy("key").agg(F.sum("times").alias("times"))
-    slots = counts.filter("times > 1").select((F.shiftrightunsigned("key", 38) + 1).alias("slot"))
-    return shared(texts, membership_filter(slots))
+    slots = F.array(*(F.shiftrightunsigned("key", s).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for s in SHIFTS))
+    return shared(texts, membership_filter(counts.filter("times > 1").select(F.explode(slots).alias("slot"))))
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    """Slots of keys in the membership filter."""
-    return (keys >> np.uint64(38)).astype(np.int64) + 1
+def _may_repeat(repeated: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether all slots of each key are set in the filter."""
+    slots = ((keys >> np.uint64(s) & np.uint64(FILTER_BITS - 1)).astype(np.int64) + 1 for s in SHIFTS)
+    return np.logical_and.reduce([passes(repeated, s) for s in slots])
 
 
 def _digest(words: list[bytes]) -> str:
@@ -140,13 +143,13 @@ def _order(doc_ids: list[int | None]) -> np.ndarray:
 def _chunks(hashes: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each chunk that holds a window with a repeated anchor."""
     anchors = _anchors(runs_of(hashes, RUN))
-    may_repeat = np.flatnonzero(passes(repeated, _slots(anchors)))
-    if not len(may_repeat):
-        return may_repeat, may_repeat
+    held = np.flatnonzero(_may_repeat(repeated, anchors))
+    if not len(held):
+        return held, held
     cuts = hashes[: len(anchors)] % np.uint64(CHUNK) == 0
     cuts[::LONGEST] = True
     edges = np.append(np.flatnonzero(cuts), len(anchors))
-    held = np.unique(np.searchsorted(edges, may_repeat, "right") - 1)
+    held = np.unique(np.searchsorted(edges, held, "right") - 1)
     return edges[held], edges[held + 1] - edges[held]
 
 
@@ -232,7 +235,7 @@ def _suffixes(repeated):
             for block in blocks(texts):
                 words = split_words(texts[block])
                 for (row, doc_id, start), text, a, b in zip(rows[block], texts[block], words.bounds[:-1], words.bounds[1:], strict=True):
-                    at = np.flatnonzero(passes(repeated.value, _slots(_nodes_of(words.hashes[a:b])))).tolist()
+                    at = np.flatnonzero(_may_repeat(repeated.value, runs_of(words.hashes[a:b], DEPTH))).tolist()
                     parts = text.split() if at else []
                     found += [(row, doc_id, start + k, 1, b" ".join(parts[k : k + DEPTH])) for k in at]
                     if len(found) > HELD // 10:
@@ -286,14 +289,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), id_.alias("doc_id"), row_key(id_, text).alias("row_key"), text.alias("text")
     )
-    read = stored(rows.mapInArrow(_read_chunks(_repeated(rows.select("text"), _anchors_of)), _READ), "substring-dedup-chunks")
+    anchors = _repeated(rows.select("text"), _anchors_of)
+    read = stored(rows.mapInArrow(_read_chunks(anchors), _READ), "substring-dedup-chunks")
     sent = read.filter(F.size("chunks") > 0).select("row", "doc_id", "text", "chunks").mapInArrow(_chunk_words, _PLACED)
     chunks = stored(
         sent.withColumn("first", _first_of_words()).select("row", "doc_id", "start", "size", F.when(F.col("first"), F.col("words")).alias("words")),
         "substring-dedup-distinct-chunks",
     )
     distinct = chunks.filter("words is not null")
-    nodes = _repeated(distinct.select("words"), _nodes_of)
+    nodes = _repeated(distinct.select("words"), _nodes_below(anchors))
     suffixes = stored(distinct.select("row", "doc_id", "start", "words").mapInArrow(_suffixes(nodes), _PLACED), "substring-dedup-suffixes")
     leaves = suffixes.filter("words is not null")
     groups = leaves.count() // GROUP + 1
