@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqlens.operators import alerts as A
 from reqlens.operators import breakdowns as B
+from reqlens.operators import gateway
 from reqlens.operators import messages as M
 from reqlens.operators import rawfiles as RF
 from reqlens.operators import reports as R
@@ -27,7 +28,7 @@ from reqlens.sources.topic import publish_logs, read_topic
 from reqlens.sources.zones import zone
 from reqlens.streaming import alert_path, clients
 from reqlens.streaming import jobs as SJ
-from reqlens.sources.zones import write_raw_logs
+from reqlens.sources.zones import write_raw_logs, write_report
 from reqlens.streaming.sources import gateway_stream, message_stream, raw_file_version_stream, raw_zone_changes
 
 
@@ -464,3 +465,21 @@ def latency_shifts(spark: SparkSession, root: str) -> DataFrame:
 def failing_url_parts(spark: SparkSession, root: str) -> DataFrame:
     """The parts of the URL tree where errors gather."""
     return url_parts.failing_url_parts(T.read_table(spark, root, "gateway_requests"))
+
+
+def bytes_served(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes sent per UTC day and endpoint, with each endpoint's share of its day."""
+    return gateway.bytes_served(T.read_table(spark, root, "gateway_requests"))
+
+
+def client_type_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the batch reports split by client type; returns the stored error rates."""
+    run = new_run_dir(spark, "client_type_reports_job")
+    for name, report in gateway.client_type_reports(T.read_table(spark, root, "gateway_requests")).items():
+        write_report(report, zone(run, name))
+    return spark.read.parquet(zone(run, "error_rates"))
+
+
+def password_guessing(spark: SparkSession, root: str) -> DataFrame:
+    """Clients that fail to sign in many times in quick succession, and whether they got in."""
+    return gateway.password_guessing(T.read_table(spark, root, "gateway_requests"))
