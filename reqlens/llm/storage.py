@@ -56,11 +56,19 @@ def filter_slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
 
 
-def membership_filter(slots: DataFrame) -> np.ndarray:
-    """A bitmap of the slots in the column ``slot`` of ``slots``.
+def filter_bits(keys: int) -> int:
+    """Bits of a filter that holds ``keys`` keys in five slots each: a power of two, at least 16 for a key.
 
-    It takes 8 MiB however many keys there are. With very many keys it lets
-    more rows through; it never stops a key that it holds.
+    Such a filter passes about one of 700 other keys at most. Beyond 2**32 bits it does not grow.
+    """
+    return min(max(FILTER_BITS, 1 << (16 * keys).bit_length()), 1 << 32)
+
+
+def membership_filter(slots: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap of ``size`` bits with the slots in the column ``slot`` of ``slots``.
+
+    By default it takes 8 MiB however many keys there are. With very many keys for
+    its size it lets more rows through; it never stops a key that it holds.
     """
     rows = (
         slots.select(F.bitmap_bucket_number("slot").alias("bucket"), F.bitmap_bit_position("slot").alias("bit"))
@@ -68,7 +76,7 @@ def membership_filter(slots: DataFrame) -> np.ndarray:
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
         .collect()
     )
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = np.zeros(size // 8, np.uint8)
     for row in rows:
         part = np.frombuffer(bytes(row.bits), np.uint8)
         start = (row.bucket - 1) * 4096

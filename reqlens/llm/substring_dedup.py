@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.storage import FILTER_BITS, membership_filter, passes, row_key, shared, stored
+from reqlens.llm.storage import filter_bits, membership_filter, passes, row_key, shared, stored
 from reqlens.llm.words import blocks, runs_of, split_words
 
 DEPTH, RUN = 20, 10
@@ -37,7 +37,8 @@ SPAN = DEPTH - RUN + 1
 CHUNK, LONGEST = 16, 4096
 GROUP = 500_000
 HELD = 3_000_000
-SHIFTS = 0, 19, 38
+SHIFTS = 0, 8, 16, 24, 32
+_FIRST_SHIFT, _OTHER_SHIFTS = np.uint64(SHIFTS[0]), np.array(SHIFTS[1:], np.uint64)[:, None]
 _PIECES = "array<struct<start:int,size:int>>"
 _READ = (
     "row long, doc_id long, row_key long, n_words long, kept_sha256 string, text binary, "
@@ -110,16 +111,21 @@ def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
 
 
 def _repeated(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]):
-    """A filter on every executor that passes all keys which occur more than once in ``texts``."""
+    """A filter on every executor that passes all keys which occur more than once in ``texts``, and few others."""
     counts = texts.mapInArrow(_count(keys_of), "key long, times int").groupBy("key").agg(F.sum("times").alias("times"))
-    slots = F.array(*(F.shiftrightunsigned("key", s).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for s in SHIFTS))
-    return shared(texts, membership_filter(counts.filter("times > 1").select(F.explode(slots).alias("slot"))))
+    repeated = stored(counts.filter("times > 1").select("key"), "substring-dedup-repeated")
+    size = filter_bits(repeated.count())
+    slots = F.array(*(F.shiftrightunsigned("key", s).bitwiseAND(F.lit(size - 1)) + 1 for s in SHIFTS))
+    return shared(texts, membership_filter(repeated.select(F.explode(slots).alias("slot")), size))
 
 
 def _may_repeat(repeated: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether all slots of each key are set in the filter."""
-    slots = ((keys >> np.uint64(s) & np.uint64(FILTER_BITS - 1)).astype(np.int64) + 1 for s in SHIFTS)
-    return np.logical_and.reduce([passes(repeated, s) for s in slots])
+    last = np.uint64(8 * len(repeated) - 1)
+    held = passes(repeated, (keys >> _FIRST_SHIFT & last).astype(np.int64) + 1)
+    rest = keys[held] >> _OTHER_SHIFTS & last
+    held[held] = passes(repeated, rest.astype(np.int64) + 1).all(axis=0)
+    return held
 
 
 def _digest(words: list[bytes]) -> str:

@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reqlens.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, page_text, sharding
-from reqlens.llm import substring_dedup, vector_search
+from reqlens.llm import storage, substring_dedup, vector_search
 from reqlens.llm.storage import repeat_rows
+from reqlens.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_key string, score string"
 
@@ -109,6 +110,17 @@ def test_repeated_windows_leave_their_first_place(docs):
     assert _sorted(got) == _sorted(expected)
 
 
+def test_many_repeats_do_not_let_single_passages_through(spark, monkeypatch):
+    for module in (storage, substring_dedup):
+        monkeypatch.setattr(module, "FILTER_BITS", 1 << 10, raising=False)
+    passage = lambda name: " ".join(f"{name}-{k}" for k in range(60))
+    texts = spark.createDataFrame([(passage(i),) for i in range(300)] * 2, "text string")
+    repeated = substring_dedup._repeated(texts, substring_dedup._anchors_of).value
+    anchors = lambda names: substring_dedup._anchors_of(split_words([passage(i).encode() for i in names]).hashes)
+    assert substring_dedup._may_repeat(repeated, anchors([7])).all()
+    assert substring_dedup._may_repeat(repeated, anchors(range(300, 400))).mean() < 0.05
+
+
 def test_packing_places_every_token_once(docs):
     placed = packing.pack_documents(docs, capacity=256).collect()
     sequences, documents = {}, {}
