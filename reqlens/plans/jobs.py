@@ -231,6 +231,15 @@ CURATED = T.StructType(
 )
 
 
+def _without_copies(df: DataFrame) -> DataFrame:
+    """Rows equal in all columns once each.
+
+    They are dealt out by their columns first, so a task holds one shuffle partition's
+    rows in memory and never all rows of a large file.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
+
+
 def curated_requests_job(raw: DataFrame, root: str) -> DataFrame:
     """The cleaned request table that reports should read, stored by UTC day under ``curated/``.
 
@@ -242,9 +251,9 @@ def curated_requests_job(raw: DataFrame, root: str) -> DataFrame:
     """
     stored = raw.select(*REQUEST_LOGS.fieldNames())
     time = parse_iso_utc("timestamp")
-    write_by(stored.filter(time.isNull()).dropDuplicates(), zone(root, "quarantine"), "batch_id")
+    write_by(_without_copies(stored.filter(time.isNull())), zone(root, "quarantine"), "batch_id")
     letters = "abcdefghijklmnopqrstuvwxyz"
-    curated = stored.filter(time.isNotNull()).dropDuplicates().withColumns(
+    curated = _without_copies(stored.filter(time.isNotNull())).withColumns(
         {
             "timestamp": time,
             "endpoint": F.trim(F.substring_index("endpoint", "?", 1)),

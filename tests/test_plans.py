@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from reqlens.plans import jobs as J
 from reqlens.plans import queries as Q
+from reqlens.sources.tables import read_table
 
 BATCH_QUERIES = [
     "endpoint_error_rates", "endpoint_stats", "endpoint_latency", "endpoint_batch_summary",
@@ -64,3 +66,9 @@ def test_latest_batch_is_a_scalar_filter(spark, root):
 def test_status_total_is_a_subquery_not_a_window(spark, root):
     plan = _plan(Q.status_distribution(spark, root))
     assert "Window" not in plan and "Subquery" in plan
+
+
+def test_copies_are_dealt_out_before_they_are_held(spark, root):
+    plan = _plan(J._without_copies(read_table(spark, root, "request_logs")))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
