@@ -156,7 +156,7 @@ def hourly_batch_job(raw: DataFrame, root: str, **thresholds) -> DataFrame:
     greatest stored id; its stored summary rows are read back and alerted on.
     """
     spark = raw.sparkSession
-    write_raw_logs(raw, root)
+    write_raw_logs(raw, root, compression="gzip")
     summaries = _checkpointed(R.endpoint_batch_summary(raw))
     write_summaries(summaries, root)
     # The latest id is a scalar subquery, so only its batch folder is read back.
@@ -175,7 +175,7 @@ def zone_health(spark: SparkSession, root: str, **thresholds) -> DataFrame:
 
 def raw_json_roundtrip(raw: DataFrame, root: str) -> DataFrame:
     """Land records as JSON partitioned by batch id and read the raw zone back."""
-    write_raw_logs(raw, root)
+    write_raw_logs(raw, root, compression="gzip")
     return read_raw_logs(raw.sparkSession, root)
 
 

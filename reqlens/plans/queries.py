@@ -407,7 +407,7 @@ def incremental_batch_alerts(spark: SparkSession, root: str) -> DataFrame:
 def incremental_raw_zone_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Land every request batch in a raw zone, summarise it incrementally, alert over the store."""
     run, _, checkpoint = _stream_dirs(spark, "incremental_raw_zone_alerts")
-    write_raw_logs(T.request_logs(spark, root), run)
+    write_raw_logs(T.request_logs(spark, root), run, compression="gzip")
     return SJ.run_incremental(raw_zone_changes(spark, run), run, checkpoint)
 
 

@@ -118,6 +118,6 @@ def raw_zone_changes(spark: SparkSession, root: str, max_files_per_trigger: int
     that re-reads whole batches therefore reads each new file once.
     """
     schema = T.StructType(BINARY_FILE.fields + [T.StructField("batch_id", T.StringType())])
-    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.json")
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.json{,.gz}")
     reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(f"{root.rstrip('/')}/raw").select("batch_id")

@@ -38,6 +38,14 @@ def test_raw_zone_roundtrip_and_rewrite(spark, scratch):
     assert counts == {"2026-03-01-00-00": 12, "2026-03-01-00-01": 2}
 
 
+def test_landed_records_take_less_space_than_their_json(spark, scratch):
+    raw = spark.createDataFrame(with_batch(SAMPLE_REQUESTS * 200, "b1"), REQUEST_LOGS)
+    assert J.raw_json_roundtrip(raw, scratch).exceptAll(raw).isEmpty()
+    folder = os.path.join(scratch, "raw", "batch_id=b1")
+    stored = sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder))
+    assert stored < sum(len(line) for line in raw.drop("batch_id").toJSON().collect()) / 3
+
+
 def test_summary_roundtrip_records_ids(spark, scratch):
     rows = [("b1", "/a", 2, 1, 50.0, 0.1 + 0.2), ("b1", "/a", 2, 1, 50.0, 0.1 + 0.2), ("b2", None, 1, 0, 0.0, None)]
     df = spark.createDataFrame(rows, ENDPOINT_SUMMARIES)
